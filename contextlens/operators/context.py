@@ -127,3 +127,26 @@ def hit_counts(hits: DataFrame, symbols: DataFrame) -> DataFrame:
         F.count_if("before_known").alias("before_count"),
         F.count_if("after_known").alias("after_count"),
     )
+
+
+def target_pairs(posts: DataFrame, targets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``target, keep..., text`` for every (post row, target) where the text contains the target.
+
+    ``targets`` has one column ``target`` with distinct non-empty values. Each
+    text's distinct code points are equi-joined with the targets' first code
+    point, then the substring test runs on those candidates only: no post is
+    paired with every target, and a (post row, target) pair occurs at most once
+    because a target has exactly one first code point.
+    """
+    first = targets.select("target", F.substring("target", 1, 1).alias("_first"))
+    points = posts.select(*keep, "text", F.explode(F.array_distinct(F.split("text", ""))).alias("_first"))
+    pairs = points.join(first, "_first", "inner").drop("_first")
+    return pairs.where(F.col("text").contains(F.col("target"))).select("target", *keep, "text")
+
+
+def multi_target_hits(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Hits of each pair's own target: ``target, keep..., pos, tok_m1, tok_p1``."""
+    tokens = pairs.select("target", *keep, tokenize("text").alias("_tokens"))
+    exploded = tokens.select("*", F.posexplode_outer("_tokens").alias("pos", "_tok"))
+    hits = exploded.where(F.col("_tok") == F.col("target"))
+    return hits.select("target", *keep, F.col("pos").cast("int").alias("pos"), _cell(-1), _cell(1))
