@@ -279,3 +279,94 @@ def conversation_context_search(spark: SparkSession, data_dir: str, target: str
     symbols = symbol_set(lexicon_from_pairs(spark, [(s, s) for s in PUNCTUATION_SYMBOLS]))
     hits = target_hits(turns, target, keep=(F.col("lang").alias("role"),))
     return neighbour_counts(hits, symbols, keep=["role"])
+
+
+# ---------------------------------------------------------------- raw archive lines
+
+
+def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw archive lines parsed with the fixed post schema, one row per non-blank line."""
+    from contextlens.sources.archive import parse_post_lines, scan_table
+
+    lines = load(spark, data_dir, "archive_lines")
+    return scan_table(parse_post_lines(lines, keep=("file_name", "line_no")))
+
+
+def archive_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw archive lines parsed with a schema inferred from the lines themselves."""
+    from contextlens.sources.archive import parse_with_inferred_schema
+
+    return parse_with_inferred_schema(load(spark, data_dir, "archive_lines"), keep=("file_name", "line_no"))
+
+
+def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive line routed to posts, deletions or quarantine; the routed tables are written too."""
+    from contextlens.session import work_folder
+    from contextlens.sources.archive import route_lines
+
+    lines = load(spark, data_dir, "archive_lines")
+    return route_lines(lines, work_folder(spark, "archive-validation"))
+
+
+def posts_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live posts written as JSON-lines files and read back with the fixed schema."""
+    from contextlens.session import work_folder
+    from contextlens.sources.posts import read_posts_json
+    from contextlens.sources.sinks import write_posts_json
+
+    folder = work_folder(spark, "posts-json")
+    write_posts_json(load_live_posts(spark, data_dir), folder)
+    return flat_posts(read_posts_json(spark, folder))
+
+
+def result_csv_export(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, k: int = DEFAULT_TOP) -> DataFrame:
+    """Write the three result tables as headed CSV and read the neighbour table back."""
+    from contextlens.session import work_folder
+    from contextlens.sources.sinks import read_neighbour_csv, write_results
+
+    posts = load_live_posts(spark, data_dir)
+    symbols = load_symbols(spark, data_dir)
+    neighbours = search.top_neighbour_table(posts, symbols, target, k)
+    languages = search.language_counts(posts, target)
+    all_top = top_k(count_symbol_occurrences(posts, symbols), k)
+    folder = work_folder(spark, "result-csv")
+    paths = write_results(neighbours, languages, all_top, folder)
+    return read_neighbour_csv(spark, paths["neighbours"])
+
+
+# ---------------------------------------------------------------- deliveries and deletions
+
+
+def post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per post id among live rows (deletion notices ignored)."""
+    from contextlens.operators.dedup import latest_by_id
+
+    live = load_live_posts(spark, data_dir).withColumn("user_id", F.col("user.id"))
+    return latest_by_id(live).select(
+        "id", "text", "lang", "retweet_count", "favorite_count", "created_at", "user_id", "timestamp_ms"
+    )
+
+
+def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts with every post a notice names removed, written as the new stored table."""
+    from contextlens.operators.dedup import apply_deletions as current_posts
+    from contextlens.session import work_folder
+
+    folder = work_folder(spark, "stored-posts")
+    current_posts(load(spark, data_dir, "posts")).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def deleted_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: deletion notices, and how many name a post present in the archive."""
+    from contextlens.operators.dedup import deleted_ids
+
+    posts = load(spark, data_dir, "posts")
+    present = deleted_ids(posts.where(F.col("delete").isNull()), "id").select(F.col("id").alias("_pid"), F.lit(True).alias("_present"))
+    notices = posts.where(F.col("delete").isNotNull()).select(
+        F.col("delete.status.user_id").alias("user_id"), F.col("delete.status.id").alias("_nid")
+    )
+    flagged = notices.join(present, notices["_nid"] == present["_pid"], "left")
+    return flagged.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("notices"), F.count_if(F.coalesce("_present", F.lit(False))).alias("matched")
+    )

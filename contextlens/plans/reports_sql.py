@@ -9,7 +9,7 @@ negative index counts from the end, so every neighbour lookup is guarded.
 
 from __future__ import annotations
 
-from contextlens.functions.tokens import TOKEN_PATTERN
+from contextlens.functions.tokens import TOKEN_PATTERN, WHITESPACE_CLASS
 from contextlens.plans.reports import DEFAULT_TARGET, DEFAULT_TOP, PUNCTUATION_SYMBOLS
 
 _PAT = TOKEN_PATTERN.replace("'", "''")
@@ -297,3 +297,88 @@ from ok o join ranked r on r.target = o.target and r.rk <= o.k
 group by all
 """
 )
+
+_WS = WHITESPACE_CLASS
+
+
+def _json_int(path: str) -> str:
+    return f"case when json_type(j, '{path}') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(j, '{path}') as bigint) end"
+
+
+def _json_str(path: str) -> str:
+    return (
+        f"case when json_type(j, '{path}') = 'VARCHAR' then json_extract_string(j, '{path}') "
+        f"when json_type(j, '{path}') = 'NULL' then null else json_extract(j, '{path}')::varchar end"
+    )
+
+
+def _json_num(path: str) -> str:
+    return (
+        f"case when json_type(j, '{path}') in ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"then try_cast(json_extract(j, '{path}') as double) end"
+    )
+
+
+ARCHIVE_SCAN_SQL = f"""
+with l as (
+  select file_name, line_no, line,
+         coalesce(case when json_valid(line) then json_type(line) = 'OBJECT' else false end, false) as ok,
+         case when coalesce(case when json_valid(line) then json_type(line) = 'OBJECT' else false end, false) then line else '{{}}' end as j
+  from archive_lines where not regexp_matches(line, '^[{_WS}]*$')
+),
+l2 as (select *, coalesce(json_type(j, '$.delete') = 'OBJECT', false) as notice from l)
+select file_name, line_no,
+  case when ok and not notice then {_json_int('$.id')} end as id,
+  case when ok and not notice then {_json_str('$.text')} end as text,
+  case when ok and not notice then {_json_str('$.lang')} end as lang,
+  case when ok and not notice then {_json_int('$.retweet_count')} end as retweet_count,
+  case when ok and not notice then {_json_int('$.favorite_count')} end as favorite_count,
+  case when ok and not notice then {_json_str('$.created_at')} end as created_at,
+  case when ok and not notice and json_type(j, '$.geo') = 'OBJECT' then {_json_str('$.geo.type')} end as geo_type,
+  case when ok and not notice and json_type(j, '$.geo') = 'OBJECT' and json_type(j, '$.geo.coordinates') = 'ARRAY'
+       then {_json_num('$.geo.coordinates[0]')} end as latitude,
+  case when ok and not notice and json_type(j, '$.geo') = 'OBJECT' and json_type(j, '$.geo.coordinates') = 'ARRAY'
+       then {_json_num('$.geo.coordinates[1]')} end as longitude,
+  case when ok and notice then {_json_int('$.delete.status.id')} end as delete_id,
+  case when ok and notice then {_json_int('$.delete.status.user_id')} end as delete_user_id
+from l2
+"""
+
+ARCHIVE_VALIDATION_SQL = f"""
+with l as (
+  select file_name, line_no, line,
+         regexp_matches(line, '^[{_WS}]*$') as blank,
+         coalesce(case when json_valid(line) then json_type(line) = 'OBJECT' else false end, false) as ok,
+         case when coalesce(case when json_valid(line) then json_type(line) = 'OBJECT' else false end, false) then line else '{{}}' end as j
+  from archive_lines
+),
+t as (
+  select *,
+    case when not ok then null else (
+      (json_type(j, '$.id') not in ('BIGINT', 'UBIGINT', 'NULL'))
+      or (json_type(j, '$.retweet_count') not in ('BIGINT', 'UBIGINT', 'NULL'))
+      or (json_type(j, '$.favorite_count') not in ('BIGINT', 'UBIGINT', 'NULL'))
+      or (json_type(j, '$.id_str') not in ('VARCHAR', 'NULL'))
+      or (json_type(j, '$.text') not in ('VARCHAR', 'NULL'))
+      or (json_type(j, '$.lang') not in ('VARCHAR', 'NULL'))
+      or (json_type(j, '$.created_at') not in ('VARCHAR', 'NULL'))
+      or (json_type(j, '$.timestamp_ms') not in ('VARCHAR', 'NULL'))
+      or (json_type(j, '$.geo') not in ('OBJECT', 'NULL'))
+      or (json_type(j, '$.user') not in ('OBJECT', 'NULL'))
+      or (json_type(j, '$.geo.coordinates') not in ('ARRAY', 'NULL'))
+      or (json_type(j, '$.geo.coordinates') = 'ARRAY' and exists (
+            select 1 from unnest(range(json_array_length(j, '$.geo.coordinates')::bigint)) as r(i)
+            where json_type(j, '$.geo.coordinates[' || i || ']') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')))
+    ) end as bad
+  from l
+)
+select file_name, line_no,
+  case when blank then 'blank' when not ok then 'malformed'
+       when coalesce(json_type(j, '$.delete') = 'OBJECT', false) then 'deletion'
+       when coalesce(bad, false) then 'bad_type' else 'post' end as status,
+  case when blank or not ok then null
+       when coalesce(json_type(j, '$.delete') = 'OBJECT', false) then {_json_int('$.delete.status.id')}
+       when coalesce(bad, false) then null
+       else {_json_int('$.id')} end as post_id
+from t
+"""

@@ -52,3 +52,29 @@ def test_report_matches_sql(spark, folder, name):
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"{name}: missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+ARCHIVE_CASES = {
+    "archive_scan": (reports.archive_scan, reports_sql.ARCHIVE_SCAN_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ARCHIVE_CASES))
+def test_archive_report_matches_sql(spark, folder, name):
+    fn, sql = ARCHIVE_CASES[name]
+    got, want = compare(fn(spark, folder), duck(folder), sql)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, f"{name}: missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+
+
+def test_archive_validation_matches_sql(spark, folder):
+    from contextlens.sources.archive import line_status
+    from tests.oracle import rows_of
+
+    lines = spark.read.parquet(f"{folder}/archive_lines.parquet")
+    got = rows_of(tuple(r) for r in line_status(lines).select("file_name", "line_no", "status", "post_id").collect())
+    want = rows_of(duck(folder).sql(reports_sql.ARCHIVE_VALIDATION_SQL).fetchall())
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
