@@ -370,3 +370,16 @@ def deleted_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("notices"), F.count_if(F.coalesce("_present", F.lit(False))).alias("matched")
     )
+
+
+def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts (deletions applied) with the archive files merged in; merging twice changes nothing."""
+    from contextlens.plans.upsert import merge_files, read_store, start_store
+    from contextlens.session import work_folder
+
+    store = work_folder(spark, "post-store")
+    start_store(spark, store, load(spark, data_dir, "posts"))
+    lines = load(spark, data_dir, "archive_lines")
+    merge_files(spark, store, lines)
+    merge_files(spark, store, lines)
+    return read_store(spark, store)
