@@ -382,3 +382,42 @@ select file_name, line_no,
        else {_json_int('$.id')} end as post_id
 from t
 """
+
+RESULT_CSV_EXPORT_SQL = f"select symbol as emoji, count_before, count_after from ({NEIGHBOUR_TABLE_SQL})"
+
+_ARCHIVE_RECORDS = f"rec as ({ARCHIVE_SCAN_SQL})"
+
+ARCHIVE_CONTEXT_SEARCH_SQL = f"""
+with {_ARCHIVE_RECORDS},
+live as (select * from rec where delete_id is null),
+tok as (select text, regexp_extract_all(text, '{_PAT}', 0) as toks from live where contains(text, '{_T}')),
+ix as (select toks, unnest(generate_series(1, len(toks))) as i from tok),
+hits as (select case when i > 1 then toks[i - 1] else '' end as m1, coalesce(toks[i + 1], '') as p1 from ix where toks[i] = '{_T}'),
+sym as (select distinct symbol from lexicon where symbol is not null)
+select (select count(*) from live) as total_count,
+       (select count(*) from live where contains(text, '{_T}')) as tweet_count,
+       count(*) as match_count,
+       count(*) filter (where m1 in (select symbol from sym)) as before_count,
+       count(*) filter (where p1 in (select symbol from sym)) as after_count
+from hits
+"""
+
+SEARCH_RESTART_SQL = f"""
+with {_ARCHIVE_RECORDS},
+live as (select * from rec where delete_id is null),
+tok as (select regexp_extract_all(text, '{_PAT}', 0) as toks from live where contains(text, '{_T}')),
+ix as (select toks, unnest(generate_series(1, len(toks))) as i from tok),
+hits as (select case when i > 1 then toks[i - 1] else '' end as m1, coalesce(toks[i + 1], '') as p1 from ix where toks[i] = '{_T}'),
+sym as (select distinct symbol from lexicon where symbol is not null),
+s as (select m1 as symbol, 1 as b, 0 as a from hits union all select p1, 0, 1 from hits)
+select symbol, sum(b)::bigint as count_before, sum(a)::bigint as count_after
+from s where symbol in (select symbol from sym) group by 1
+"""
+
+INCREMENTAL_SEARCH_SQL = f"""
+with {_ARCHIVE_RECORDS},
+texts as (select text from posts where delete is null union all select text from rec where delete_id is null),
+sym as (select distinct symbol from lexicon where symbol is not null),
+cp as (select unnest(regexp_extract_all(text, '(?s).', 0)) as symbol from texts)
+select symbol, count(*) as count from cp where symbol in (select symbol from sym) group by 1
+"""
