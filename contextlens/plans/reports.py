@@ -174,8 +174,7 @@ def context_search(
     spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, window: int = 1, k: int = DEFAULT_TOP
 ) -> DataFrame:
     """The whole search as ``section, item, rank, value`` rows."""
-    result = search.context_search(load_live_posts(spark, data_dir), load_symbols(spark, data_dir), target, window, k)
-    return result.as_table()
+    return search.context_search_table(load_live_posts(spark, data_dir), load_symbols(spark, data_dir), target, window, k)
 
 
 def presence_search(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, k: int = DEFAULT_TOP) -> DataFrame:

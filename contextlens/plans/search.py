@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contextlens.operators.context import count_symbols, hit_counts, neighbour_sides, target_hits
@@ -157,3 +157,122 @@ def context_search(posts: DataFrame, symbols: DataFrame, target: str, window: in
     after = top_k(per_side.where(F.col("side") == "after").select("symbol", "count"), top)
     all_top = top_k(symbol_counts(posts, symbols), top)
     return SearchResult(summary, before, after, all_top, language_counts(posts, target))
+
+
+_SECTION = "section string, item string, rank int, value bigint"
+
+
+def _side_sections(hits: DataFrame, symbols: DataFrame, k: int) -> DataFrame:
+    """Summary hit counts and the top-k before / after lists from one aggregate over the hits.
+
+    The hits are unpivoted into (side, symbol) rows ('match' rows carry no
+    symbol), reduced by one grouped count, and both the per-side totals and the
+    ranks come from windows over that small result, so the posts are scanned
+    and tokenized exactly once. Seed rows of count 0 make every total exist
+    even when there is no hit; they rank after every real symbol.
+    """
+    spark = hits.sparkSession
+    unpivoted = hits.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("match").alias("side"), F.lit(None).cast("string").alias("symbol")),
+                F.struct(F.lit("before").alias("side"), F.col("tok_m1").alias("symbol")),
+                F.struct(F.lit("after").alias("side"), F.col("tok_p1").alias("symbol")),
+            )
+        )
+    )
+    flagged = unpivoted.join(
+        symbols.select(F.col("symbol").alias("_known"), F.lit(True).alias("_is_symbol")),
+        F.col("symbol") == F.col("_known"),
+        "left",
+    )
+    kept = flagged.where((F.col("side") == "match") | F.col("_is_symbol").isNotNull())
+    per_side = kept.groupBy("side", "symbol").agg(F.count(F.lit(1)).alias("count"))
+    seeds = spark.createDataFrame([(s, None, 0) for s in ("match", "before", "after")], "side string, symbol string, count bigint")
+    per_side = per_side.unionByName(seeds)
+    order = Window.partitionBy("side").orderBy(F.col("count").desc(), F.col("symbol").asc_nulls_last())
+    ranked = per_side.select(
+        "side",
+        "symbol",
+        "count",
+        F.row_number().over(order).alias("_rank"),
+        F.sum("count").over(Window.partitionBy("side")).alias("_total"),
+    )
+    listed = (F.col("side") != "match") & F.col("symbol").isNotNull() & (F.col("_rank") <= k)
+    rows = ranked.select(
+        F.inline(
+            F.array(
+                F.when(
+                    listed,
+                    F.struct(
+                        F.col("side").alias("section"),
+                        F.col("symbol").alias("item"),
+                        F.col("_rank").cast("int").alias("rank"),
+                        F.col("count").alias("value"),
+                    ),
+                ),
+                F.when(
+                    F.col("_rank") == 1,
+                    F.struct(
+                        F.lit("summary").alias("section"),
+                        F.concat(F.col("side"), F.lit("_count")).alias("item"),
+                        F.lit(None).cast("int").alias("rank"),
+                        F.col("_total").cast("bigint").alias("value"),
+                    ),
+                ),
+            )
+        )
+    )
+    return rows.where(F.col("section").isNotNull())
+
+
+def _section_row(section, item, value, rank=None):
+    """One output row of the search table as a struct."""
+    rank_col = F.lit(None).cast("int") if rank is None else rank.cast("int")
+    return F.struct(
+        section.alias("section"), item.cast("string").alias("item"), rank_col.alias("rank"), value.cast("bigint").alias("value")
+    )
+
+
+def _post_sections(posts: DataFrame, target: str) -> DataFrame:
+    """``total_count``, ``tweet_count`` and the per-language rows from one aggregate by language."""
+    spark = posts.sparkSession
+    hit = F.coalesce(F.col("text").contains(F.lit(target)), F.lit(False))
+    by_lang = posts.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"), F.count_if(hit).alias("matching"))
+    by_lang = by_lang.unionByName(spark.createDataFrame([(None, 0, 0)], "lang string, posts bigint, matching bigint"))
+    whole = Window.partitionBy(F.lit(1))
+    totals = by_lang.select(
+        "lang",
+        "matching",
+        F.sum("posts").over(whole).alias("_total"),
+        F.sum("matching").over(whole).alias("_tweets"),
+        F.row_number().over(whole.orderBy(F.col("posts").asc(), F.col("lang").asc_nulls_first())).alias("_first"),
+    )
+    first = F.col("_first") == 1
+    rows = totals.select(
+        F.inline(
+            F.array(
+                F.when(F.col("matching") > 0, _section_row(F.lit("lang"), F.col("lang"), F.col("matching"))),
+                F.when(first, _section_row(F.lit("summary"), F.lit("total_count"), F.col("_total"))),
+                F.when(first, _section_row(F.lit("summary"), F.lit("tweet_count"), F.col("_tweets"))),
+            )
+        )
+    )
+    return rows.where(F.col("section").isNotNull())
+
+
+def context_search_table(posts: DataFrame, symbols: DataFrame, target: str, window: int = 1, top: int = DEFAULT_TOP) -> DataFrame:
+    """The whole search as ``section, item, rank, value`` rows, reading the posts in three scans.
+
+    Sections: 'summary' (five counts), 'before' / 'after' (top ``top``
+    neighbour symbols), 'all' (top ``top`` symbols over all live texts),
+    'lang' (posts containing the target per language). Each scan feeds one
+    aggregate, and each aggregate one chain of operators: nothing is computed twice.
+    """
+    if window < 1:
+        raise ValueError(f"window must be at least 1, got {window}")
+    hits = target_hits(posts, target, offsets=(-1, 1), keep=())
+    all_top = top_k(symbol_counts(posts, symbols), top).select(
+        F.lit("all").alias("section"), F.col("symbol").alias("item"), "rank", F.col("count").alias("value")
+    )
+    return _side_sections(hits, symbols, top).unionByName(_post_sections(posts, target)).unionByName(all_top)

@@ -20,9 +20,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session's parallelism over more tasks.
+
+    A large archive is read as many splits and is returned unchanged. A
+    small table stored as one unsplittable file (one row group, a gzip file)
+    would otherwise run every per-row step (parsing, tokenizing) in a single
+    task; a round-robin repartition then costs one small shuffle and lets all
+    cores work. Filters and column pruning still reach the scan below it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of an archive folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table of an archive folder (spread over the session's cores when it is a single split)."""
+    return spread_input(spark.read.parquet(table_path(data_dir, name)))
 
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +57,4 @@ def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lexicon symbols, marked for broadcast after a size check."""
-    return symbol_set(load_lexicon(spark, data_dir))
+    return symbol_set(spark.read.parquet(table_path(data_dir, "lexicon")).select("symbol"))

@@ -56,3 +56,25 @@ def test_multi_code_point_target(spark, fixture_symbols):
     posts = spark.createDataFrame([post_row(id=1, text=f"I {heart} it")], POST_SCHEMA)
     row = search_summary(posts, fixture_symbols, heart).collect()[0]
     assert (row["tweet_count"], row["match_count"]) == (1, 0)
+
+
+def test_context_search_table_matches_parts(fixture_posts, fixture_symbols):
+    from contextlens.plans.search import context_search_table
+
+    parts = context_search(fixture_posts, fixture_symbols, SMILE, window=1, top=2).as_table().collect()
+    whole = context_search_table(fixture_posts, fixture_symbols, SMILE, window=1, top=2).collect()
+    assert sorted(map(tuple, parts), key=repr) == sorted(map(tuple, whole), key=repr)
+
+
+def test_context_search_table_without_hits(spark, fixture_symbols):
+    from contextlens.plans.search import context_search_table
+
+    posts = spark.createDataFrame([post_row(id=1, text="nothing here", lang="en")], POST_SCHEMA)
+    table = {(r["section"], r["item"]): r["value"] for r in context_search_table(posts, fixture_symbols, SMILE).collect()}
+    assert table == {
+        ("summary", "total_count"): 1,
+        ("summary", "tweet_count"): 0,
+        ("summary", "match_count"): 0,
+        ("summary", "before_count"): 0,
+        ("summary", "after_count"): 0,
+    }
