@@ -264,3 +264,29 @@ from s where symbol in (select symbol from sym) group by 1
 """
 
 LEXICON_LOAD_SQL = "select (row_number() over () - 1)::int as ord, symbol, en as name from lexicon"
+
+_ON_TIME = f"""
+ev as (
+  select *, {_CREATED} as created,
+         {_CREATED} is null or (timestamp_ms::bigint - epoch_ms({_CREATED})) > 600000 as late
+  from live
+)
+"""
+
+STREAM_WINDOWED_TARGET_COUNTS_SQL = f"""
+with {_LIVE}, {_ON_TIME}
+select date_trunc('hour', created)::timestamp as window_start,
+       (date_trunc('hour', created) + interval 1 hour)::timestamp as window_end, count(*) as posts
+from ev where not late and contains(text, '{_T}') group by 1, 2
+"""
+
+STREAM_USER_SESSIONS_SQL = f"""
+with {_LIVE}, {_ON_TIME},
+o as (select "user".id as user_id, created::timestamp as created from ev where not late and "user".id is not null),
+g as (select *, case when lag(created) over (partition by user_id order by created) is null
+                       or created - lag(created) over (partition by user_id order by created) > interval 30 minute
+                     then 1 else 0 end as brk from o),
+s as (select *, sum(brk) over (partition by user_id order by created rows unbounded preceding) as sid from g)
+select user_id, min(created) as session_start, max(created) + interval 30 minute as session_end, count(*) as posts
+from s group by user_id, sid
+"""
