@@ -129,18 +129,38 @@ def hit_counts(hits: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
+# Most distinct first code points a target list may have for the prefilter class.
+MAX_TARGET_STARTS = 10_000
+
+
+def first_point_class(targets: DataFrame) -> str | None:
+    """Regex class of the targets' first code points, or None when there are too many.
+
+    The targets are a small, size-checked table (search requests); their
+    distinct first code points are gathered as one short string.
+    """
+    starts = targets.select(F.substring("target", 1, 1).alias("c")).distinct()
+    rows = starts.limit(MAX_TARGET_STARTS + 1).collect()
+    if not rows or len(rows) > MAX_TARGET_STARTS:
+        return None
+    return "[" + "".join(f"\\x{{{ord(r['c']):X}}}" for r in rows if r["c"]) + "]"
+
+
 def target_pairs(posts: DataFrame, targets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``target, keep..., text`` for every (post row, target) where the text contains the target.
 
-    ``targets`` has one column ``target`` with distinct non-empty values. Each
-    text's distinct code points are equi-joined with the targets' first code
-    point, then the substring test runs on those candidates only: no post is
-    paired with every target, and a (post row, target) pair occurs at most once
+    ``targets`` has one column ``target`` with distinct non-empty values. Only
+    the code points of a text that start some target are extracted (one regex
+    pass with a small class), equi-joined with the targets' first code point,
+    and the substring test runs on those candidates only: no post is paired
+    with every target, and a (post row, target) pair occurs at most once
     because a target has exactly one first code point.
     """
     first = targets.select("target", F.substring("target", 1, 1).alias("_first"))
-    points = posts.select(*keep, "text", F.explode(F.array_distinct(F.split("text", ""))).alias("_first"))
-    pairs = points.join(first, "_first", "inner").drop("_first")
+    pattern = first_point_class(targets)
+    points = F.regexp_extract_all("text", F.lit(pattern), 0) if pattern else F.split("text", "")
+    candidates = posts.select(*keep, "text", F.explode(F.array_distinct(points)).alias("_first"))
+    pairs = candidates.join(first, "_first", "inner").drop("_first")
     return pairs.where(F.col("text").contains(F.col("target"))).select("target", *keep, "text")
 
 
@@ -150,3 +170,50 @@ def multi_target_hits(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     exploded = tokens.select("*", F.posexplode_outer("_tokens").alias("pos", "_tok"))
     hits = exploded.where(F.col("_tok") == F.col("target"))
     return hits.select("target", *keep, F.col("pos").cast("int").alias("pos"), _cell(-1), _cell(1))
+
+
+# Most targets searched at once through a per-row list; beyond it targets are joined.
+MAX_LISTED_TARGETS = 1_000
+
+
+def listed_targets(targets: DataFrame) -> list[str] | None:
+    """The distinct targets as a Python list when there are at most MAX_LISTED_TARGETS, else None."""
+    rows = targets.select("target").distinct().limit(MAX_LISTED_TARGETS + 1).collect()
+    if len(rows) > MAX_LISTED_TARGETS:
+        return None
+    return sorted(r["target"] for r in rows if r["target"])
+
+
+def multi_target_rows(posts: DataFrame, targets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per hit and one per (post row, contained target): ``target, keep..., kind, pos, tok_m1, tok_p1``.
+
+    ``kind`` is 'tweet' for a (post row, target) where the text contains the
+    target (cells null), 'match' for a token equal to a target. Each text is
+    tested against the short target list with literal substring tests and
+    tokenized once, however many targets it holds. With more targets than
+    MAX_LISTED_TARGETS, the texts are paired with targets through an equi-join
+    instead (:func:`target_pairs`).
+    """
+    listed = listed_targets(targets)
+    if listed is None:
+        pairs = target_pairs(posts, targets, keep)
+        tweets = pairs.select("target", *keep, F.lit("tweet").alias("kind"), *[F.lit(None).cast(t).alias(c) for c, t in (("pos", "int"), ("tok_m1", "string"), ("tok_p1", "string"))])
+        hits = multi_target_hits(pairs, keep).select("target", *keep, F.lit("match").alias("kind"), "pos", "tok_m1", "tok_p1")
+        return tweets.unionByName(hits)
+    candidates = F.array(*[F.lit(t) for t in listed]) if listed else F.array().cast("array<string>")
+    contained = F.filter(candidates, lambda t: F.col("text").contains(t))
+    rows = posts.select(*keep, contained.alias("_ts"), "text").where(F.size("_ts") > 0)
+    tokens = rows.select(*keep, "_ts", tokenize("text").alias("_tokens"))
+    # negative positions stand for the contained targets, the others for tokens
+    positions = tokens.select("*", F.explode(F.sequence(-F.size("_ts"), F.size("_tokens") - 1)).alias("pos"))
+    is_token = F.col("pos") >= 0
+    token = F.get(F.col("_tokens"), F.col("pos"))
+    kept = positions.where(~is_token | F.array_contains(F.col("_ts"), token))
+    return kept.select(
+        F.when(is_token, token).otherwise(F.get(F.col("_ts"), -F.col("pos") - 1)).alias("target"),
+        *keep,
+        F.when(is_token, "match").otherwise("tweet").alias("kind"),
+        F.when(is_token, F.col("pos")).cast("int").alias("pos"),
+        F.when(is_token, _cell(-1)).alias("tok_m1"),
+        F.when(is_token, _cell(1)).alias("tok_p1"),
+    )

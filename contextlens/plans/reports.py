@@ -15,12 +15,11 @@ from contextlens.operators.context import (
     context_windows,
     count_symbols,
     hit_counts,
-    multi_target_hits,
+    multi_target_rows,
     neighbour_counts,
     neighbour_sides,
     neighbours_at,
     target_hits,
-    target_pairs,
 )
 from contextlens.operators.symbols import (
     symbol_counts as count_symbol_occurrences,
@@ -206,27 +205,32 @@ def multi_target_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search request with its resolved symbol, status and summary counts.
 
     All requested targets are searched in one pass over the posts: texts are
-    paired with the targets they contain through an equi-join on code points,
-    tokenized once per pair, and every count is a grouped aggregate by target.
+    paired with the targets they contain, each pair is tokenized once, and a
+    single explode emits one 'tweet' row per pair plus one 'match', 'before'
+    and 'after' row per hit; one aggregate by (target, side) then yields every
+    count.
     """
     posts = load_live_posts(spark, data_dir)
     symbols = load_symbols(spark, data_dir)
     requests = _requests_with_status(spark, data_dir)
     targets = _target_frame(requests)
-    pairs = target_pairs(posts, targets)
-    tweets = pairs.groupBy("target").agg(F.count(F.lit(1)).alias("tweet_count"))
-    hits = multi_target_hits(pairs)
-    sides = neighbour_sides(hits, symbols, keep=["target"])
-    hit_totals = hits.groupBy("target").agg(F.count(F.lit(1)).alias("match_count"))
-    side_totals = sides.groupBy("target").agg(
-        F.count_if(F.col("side") == "before").alias("before_count"),
-        F.count_if(F.col("side") == "after").alias("after_count"),
-    )
-    per_target = (
-        targets.join(tweets, "target", "left")
-        .join(hit_totals, "target", "left")
-        .join(side_totals, "target", "left")
-        .na.fill(0, ["tweet_count", "match_count", "before_count", "after_count"])
+    rows = multi_target_rows(posts, targets)
+    is_hit = F.col("kind") == "match"
+    sides = rows.select(
+        "target",
+        F.inline(
+            F.array(
+                F.struct(F.col("kind").alias("side"), F.lit(None).cast("string").alias("symbol")),
+                F.when(is_hit, F.struct(F.lit("before").alias("side"), F.col("tok_m1").alias("symbol"))),
+                F.when(is_hit, F.struct(F.lit("after").alias("side"), F.col("tok_p1").alias("symbol"))),
+            )
+        ),
+    ).where(F.col("side").isNotNull())
+    flags = symbols.select(F.col("symbol").alias("_known"), F.lit(True).alias("_is_symbol"))
+    flagged = sides.join(flags, F.col("symbol") == F.col("_known"), "left")
+    counted = flagged.where(F.col("side").isin("tweet", "match") | F.col("_is_symbol").isNotNull())
+    per_target = counted.groupBy("target").agg(
+        *[F.count_if(F.col("side") == side).alias(f"{side}_count") for side in ("tweet", "match", "before", "after")]
     )
     total = posts.agg(F.count(F.lit(1)).alias("total_count"))
     ok = F.col("status") == "ok"
@@ -236,7 +240,7 @@ def multi_target_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol",
         "status",
         *[
-            F.when(ok, F.col(c)).cast("bigint").alias(c)
+            F.when(ok, F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
             for c in ("total_count", "tweet_count", "match_count", "before_count", "after_count")
         ],
     )
@@ -251,7 +255,7 @@ def multi_target_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests_with_status(spark, data_dir).where(F.col("status") == "ok")
     requests = requests.select("request_id", F.col("symbol").alias("target"), F.coalesce("top", F.lit(DEFAULT_TOP)).alias("k"))
     targets = _target_frame(requests.select(F.col("target").alias("symbol"), F.lit("ok").alias("status")))
-    hits = multi_target_hits(target_pairs(posts, targets))
+    hits = multi_target_rows(posts, targets).where(F.col("kind") == "match")
     side_counts = neighbour_sides(hits, symbols, keep=["target"]).groupBy("target", "side", "symbol").agg(
         F.count(F.lit(1)).alias("count")
     )
