@@ -42,43 +42,53 @@ def connected_components(edges: DataFrame, max_steps: int = 1000) -> DataFrame:
     return labels.drop("_changed")
 
 
+# PageRank steps chained in one plan between two checkpoints.
+STEPS_PER_CHECKPOINT = 10
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_steps: int = 10_000) -> DataFrame:
     """``node, rank``: stationary PageRank of a weighted directed graph (ranks sum to 1).
 
-    ``edges`` has ``src, dst, weight``. Rank mass of nodes without out-edges
-    is spread evenly over all nodes. Iterates until the total absolute change
-    of the ranks is below ``tolerance``.
+    ``edges`` has ``src, dst, weight``. The rank of nodes without out-edges is
+    spread evenly over all nodes. Because that spread equals the uniform
+    teleport, the ranks are the normalised solution of ``x = (1 - d) / n + d * P'x``
+    where ``P'`` only holds the real edges (dangling mass simply leaves the
+    system). A step is therefore one join and one aggregate with no global sum,
+    several steps chain in one plan between checkpoints, and one final sum
+    normalises. Stops when the total absolute change over a chain of steps is
+    below ``tolerance``.
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    nodes = nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").na.fill(
-        False, ["has_out"]
-    )
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")).checkpoint(
-        eager=True
-    )
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_old"))
-    ranks = ranks.checkpoint(eager=True)
-    for _ in range(max_steps):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
-        flow = (
-            transitions.join(ranks.select("node", "rank"), transitions["src"] == ranks["node"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        )
-        base = F.lit((1.0 - damping) / n)
-        new_rank = base + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n))
-        ranks = (
-            ranks.join(flow, ranks["node"] == flow["dst"], "left")
-            .crossJoin(dangling)
-            .select("node", "has_out", new_rank.alias("rank"), F.col("rank").alias("_old"))
-            .checkpoint(eager=True)
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
+    moves = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
+    moves = moves.groupBy("src", "dst").agg(F.sum("p").alias("p")).checkpoint(eager=True)
+    zeros = nodes.select("node", F.lit(0.0).alias("c"))
+    base = (1.0 - damping) / n
+
+    def step(x: DataFrame) -> DataFrame:
+        inflow = moves.join(x, moves["src"] == x["node"]).select(F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("c"))
+        summed = inflow.unionByName(zeros).groupBy("node").agg(F.sum("c").alias("c"))
+        return summed.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"))
+
+    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
+    done = 0
+    while done < max_steps:
+        chained = x
+        for _ in range(min(STEPS_PER_CHECKPOINT, max_steps - done)):
+            chained = step(chained)
+        chained = chained.checkpoint(eager=True)
+        done += STEPS_PER_CHECKPOINT
+        change = (
+            chained.join(x.withColumnRenamed("x", "_old"), "node")
+            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("c"))
+            .collect()[0]["c"]
         )
-        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("c")).collect()[0]["c"]
+        x = chained
         if change < tolerance:
             break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("x").alias("t")).collect()[0]["t"]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
