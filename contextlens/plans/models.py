@@ -96,9 +96,11 @@ def emoji_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a post's most used lexicon symbol from its words alone.
 
     Label: the lexicon symbol with the most code point occurrences in the
-    post (ties to the smaller symbol). Features: the post's word tokens only
-    (hashed unigrams and bigrams). Trained on posts whose id is not divisible by
-    10, evaluated on the rest. Columns: ``id, symbol, symbol_pred``.
+    post (ties to the smaller symbol). Features: the post's hashed word tokens
+    only. Every post that uses a lexicon symbol gets a prediction; the model is
+    trained on the posts whose id is not divisible by 10, and ``held_out`` marks
+    the others, so accuracy on held-out posts measures it fairly.
+    Columns: ``id, symbol, symbol_pred, held_out``.
     """
     from contextlens.operators.symbols import symbol_occurrences
 
@@ -121,6 +123,6 @@ def emoji_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     model = pipeline.fit(indexer.transform(train))
-    scored = model.transform(data.where(held_out))
+    scored = model.transform(data.withColumn("held_out", held_out))
     out = IndexToString(inputCol="prediction", outputCol="symbol_pred", labels=list(indexer.labelsArray[0])).transform(scored)
-    return out.select("id", "symbol", "symbol_pred")
+    return out.select("id", "symbol", "symbol_pred", "held_out")
