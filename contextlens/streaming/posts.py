@@ -1,53 +1,130 @@
 """Maintaining post tables while posts and deletion notices arrive as a stream.
 
-Each micro-batch ``b`` reads store version ``b + 1`` and writes version
-``b + 2`` (version 1 is an empty table created on first use). A batch depends
-only on its own rows and the previous version, so replaying it after a failure
-rewrites the same version.
+The stored table lives in ``<root>/rows``, split into id-range buckets
+(``bucket = id >> bucket_bits``). Post ids grow with creation time, so a
+bucket holds the posts of one stretch of time: new posts land in the newest
+buckets, and a re-delivery or a notice touches only the bucket of its id. A
+micro-batch reads only the buckets its ids fall in, merges its rows into them
+with one grouped aggregate (partial maxima are combined before the shuffle by
+id) and replaces exactly those buckets by dynamic partition overwrite. The
+work per batch grows with the batch and the buckets it touches, not with the
+stored table.
+
+A deletion notice is stored as a tombstone row of its id, so a notice that
+arrives before its post still removes the post when it comes, and a touched
+bucket never ends up empty (an empty result would leave its old files in
+place). A merge is idempotent: replaying a batch after a failure, whether or
+not its first attempt already replaced the buckets, gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from contextlens.operators.dedup import earliest_by_id
-from contextlens.plans.store import current_version, read_part, write_version
-from contextlens.plans.upsert import STORED_COLUMNS, merge_records, start_empty_store
+from contextlens.plans.upsert import STORED_COLUMNS
 from contextlens.streaming.runner import run_available
 
+# 2**44 ids: about 70 minutes of creation time per bucket for time-ordered (snowflake) post ids.
+BUCKET_BITS = 44
 
-def _ensure_store(spark: SparkSession, root: str) -> None:
-    if current_version(spark, root) is None:
-        start_empty_store(spark, root)
+_TYPES = {
+    "id": LongType(),
+    "retweet_count": LongType(),
+    "favorite_count": LongType(),
+    "user_id": LongType(),
+}
+ROW_SCHEMA = StructType(
+    [StructField(c, _TYPES.get(c, StringType())) for c in STORED_COLUMNS]
+    + [StructField("deleted", BooleanType()), StructField("bucket", LongType())]
+)
 
 
-def maintain_current_posts(spark: SparkSession, posts_stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Upsert arriving posts by id and delete ids named by arriving notices; returns the current table.
+def _rows_path(root: str) -> str:
+    return f"{root}/rows"
+
+
+def _ensure_table(spark: SparkSession, root: str) -> None:
+    """Create the (empty) bucketed table folder on first use."""
+    try:
+        spark.read.schema(ROW_SCHEMA).parquet(_rows_path(root)).schema
+    except Exception:  # the folder does not exist yet
+        spark.createDataFrame([], ROW_SCHEMA).write.partitionBy("bucket").parquet(_rows_path(root))
+
+
+def stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row, tombstones included, with its ``bucket``."""
+    return spark.read.schema(ROW_SCHEMA).parquet(_rows_path(root))
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored posts (tombstones left out), one row per id."""
+    return stored_rows(spark, root).where(~F.col("deleted")).select(*STORED_COLUMNS)
+
+
+def incoming_rows(records: DataFrame, with_notices: bool, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Post records (post schema) as table rows: deliveries, and tombstones for notices when asked."""
+    arrivals = records.where(F.col("id").isNotNull() & F.col("delete").isNull()).select(
+        *[F.col("user.id").alias(c) if c == "user_id" else F.col(c) for c in STORED_COLUMNS], F.lit(False).alias("deleted")
+    )
+    rows = arrivals
+    if with_notices:
+        notices = records.where(F.col("delete").isNotNull()).select(
+            F.col("delete.status.id").alias("id"),
+            *[F.lit(None).cast(ROW_SCHEMA[c].dataType).alias(c) for c in STORED_COLUMNS if c != "id"],
+            F.lit(True).alias("deleted"),
+        )
+        rows = rows.unionByName(notices.where(F.col("id").isNotNull()))
+    return rows.withColumn("bucket", F.shiftright("id", bucket_bits))
+
 
-    Notices are remembered in the store, so a notice that arrives before its
-    post still removes the post when it comes.
+def merge_into_buckets(spark: SparkSession, root: str, incoming: DataFrame, keep: str = "latest") -> None:
+    """Merge table rows into the buckets they fall in and replace those buckets.
+
+    ``keep='latest'``: per id a tombstone wins, else the delivery with the
+    greatest capture time, then retweet and favourite counts (nulls lowest),
+    then the other values. ``keep='first'``: per id the delivery with the least
+    capture time, then the other values. The touched bucket numbers are
+    gathered on the Spark driver: at most one per stretch of time the batch covers.
     """
-    _ensure_store(spark, root)
+    buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    stored = stored_rows(spark, root).where(F.col("bucket").isin(buckets))
+    rows = stored.unionByName(incoming)
+    ts = F.col("timestamp_ms").cast("bigint").alias("_ts")
+    rest = [c for c in STORED_COLUMNS if c not in ("id", "retweet_count", "favorite_count", "timestamp_ms")]
+    if keep == "latest":
+        best = F.max(F.struct("deleted", ts, "retweet_count", "favorite_count", "timestamp_ms", *rest))
+    elif keep == "first":
+        best = F.min(F.struct(ts, "timestamp_ms", "retweet_count", "favorite_count", *rest, "deleted"))
+    else:
+        raise ValueError(f"keep must be 'latest' or 'first', got {keep!r}")
+    merged = rows.groupBy("bucket", "id").agg(best.alias("_r"))
+    out = merged.select(*[F.col(f"_r.{c}").alias(c) if c != "id" else F.col("id") for c in STORED_COLUMNS], "_r.deleted", "bucket")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(_rows_path(root))
+
+
+def _merge_stream(spark: SparkSession, posts_stream: DataFrame, root: str, checkpoint: str, keep: str, with_notices: bool) -> DataFrame:
+    _ensure_table(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_records(spark, root, batch_id + 1, batch_id + 2, batch)
+        incoming = incoming_rows(batch, with_notices).persist()
+        try:
+            merge_into_buckets(spark, root, incoming, keep)
+        finally:
+            incoming.unpersist()
 
     run_available(posts_stream, checkpoint, handle)
-    return read_part(spark, root, "posts", current_version(spark, root))
+    return current_table(spark, root)
 
 
-def first_deliveries(spark: SparkSession, posts_stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Keep each post id once, with the values of its first delivery; returns the table so far."""
-    _ensure_store(spark, root)
+def maintain_current_posts(spark: SparkSession, posts_stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Upsert arriving posts by id and delete ids named by arriving notices; returns the current table."""
+    return _merge_stream(spark, posts_stream, root, checkpoint, "latest", with_notices=True)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.where(F.col("delete").isNull()).select(
-            *[F.col("user.id").alias(c) if c == "user_id" else F.col(c) for c in STORED_COLUMNS]
-        )
-        base = read_part(spark, root, "posts", batch_id + 1)
-        firsts = earliest_by_id(base.unionByName(arrivals)).select(*STORED_COLUMNS)
-        write_version(spark, root, batch_id + 2, {"posts": firsts, "deletions": read_part(spark, root, "deletions", batch_id + 1)})
 
-    run_available(posts_stream, checkpoint, handle)
-    return read_part(spark, root, "posts", current_version(spark, root))
+def first_deliveries(spark: SparkSession, posts_stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Keep each post id once, with the values of its first delivery; returns the table so far."""
+    return _merge_stream(spark, posts_stream, root, checkpoint, "first", with_notices=False)

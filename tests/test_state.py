@@ -156,3 +156,67 @@ def test_stream_current_posts(spark, scratch_dir):
         stream = spark.readStream.schema(POST_SCHEMA).parquet(source)
         current = post_streams.maintain_current_posts(spark, stream, root, checkpoint)
     assert {(r["id"], r["retweet_count"]) for r in current.collect()} == {(1, 4)}
+
+
+def _notice(post_id, ts):
+    return post_row(delete={"status": {"id": post_id, "id_str": str(post_id), "user_id": 7, "user_id_str": "7"}}, timestamp_ms=ts)
+
+
+def _stream_chunks(spark, chunks, run, scratch_dir):
+    source, root, checkpoint = (os.path.join(scratch_dir, n) for n in ("src", "store", "cp"))
+    result = None
+    for chunk in chunks:
+        _posts(spark, chunk).write.mode("append").parquet(source)
+        result = run(spark.readStream.schema(POST_SCHEMA).parquet(source), root, checkpoint)
+    return result, root
+
+
+def test_stream_notice_empties_a_bucket(spark, scratch_dir):
+    far = 1 << 50  # an id in a bucket of its own
+    chunks = [
+        [post_row(id=1, text="a", timestamp_ms="1"), post_row(id=far, text="z", timestamp_ms="1")],
+        [_notice(1, "2")],
+        [post_row(id=1, text="a again", timestamp_ms="3")],
+    ]
+    run = lambda s, r, c: post_streams.maintain_current_posts(spark, s, r, c)
+    current, _ = _stream_chunks(spark, chunks, run, scratch_dir)
+    assert {(r["id"], r["text"]) for r in current.collect()} == {(far, "z")}
+
+
+def test_stream_only_touched_buckets_are_rewritten(spark, scratch_dir):
+    far = 1 << 50
+    chunks = [
+        [post_row(id=1, text="a", timestamp_ms="1"), post_row(id=far, text="z", timestamp_ms="1")],
+        [post_row(id=2, text="b", timestamp_ms="2")],
+    ]
+    run = lambda s, r, c: post_streams.maintain_current_posts(spark, s, r, c)
+    source, root, checkpoint = (os.path.join(scratch_dir, n) for n in ("src", "store", "cp"))
+    far_bucket = os.path.join(root, "rows", f"bucket={far >> post_streams.BUCKET_BITS}")
+    _posts(spark, chunks[0]).write.mode("append").parquet(source)
+    run(spark.readStream.schema(POST_SCHEMA).parquet(source), root, checkpoint)
+    before = sorted(os.listdir(far_bucket))
+    _posts(spark, chunks[1]).write.mode("append").parquet(source)
+    current = run(spark.readStream.schema(POST_SCHEMA).parquet(source), root, checkpoint)
+    assert sorted(os.listdir(far_bucket)) == before
+    assert {r["id"] for r in current.collect()} == {1, 2, far}
+
+
+def test_stream_first_deliveries_match_brute_force(spark, scratch_dir):
+    rows = [
+        post_row(id=1, text="first", retweet_count=0, timestamp_ms="5"),
+        post_row(id=2, text="two", timestamp_ms="6"),
+        post_row(id=None, text="no id", timestamp_ms="6"),
+        _notice(2, "7"),
+        post_row(id=1, text="later", retweet_count=9, timestamp_ms="8"),
+        post_row(id=3, text="three", timestamp_ms="9"),
+        post_row(id=2, text="two again", timestamp_ms="10"),
+    ]
+    chunks = [rows[:3], rows[3:5], rows[5:]]
+    run = lambda s, r, c: post_streams.first_deliveries(spark, s, r, c)
+    current, _ = _stream_chunks(spark, chunks, run, scratch_dir)
+    firsts = {}
+    for r in sorted((r for r in rows if r[POST_SCHEMA.names.index("delete")] is None), key=lambda r: int(r[POST_SCHEMA.names.index("timestamp_ms")])):
+        post_id = r[POST_SCHEMA.names.index("id")]
+        if post_id is not None:
+            firsts.setdefault(post_id, r[POST_SCHEMA.names.index("text")])
+    assert {(r["id"], r["text"]) for r in current.collect()} == set(firsts.items())
