@@ -20,17 +20,35 @@ from contextlens.functions.tokens import code_points
 from contextlens.sources.lexicon import broadcast_if, lexicon_is_small
 
 
+def candidate_points(text: Column | str, symbols: DataFrame) -> Column:
+    """Code points of ``text`` that may be lexicon symbols, in text order.
+
+    ASCII code points that are not lexicon symbols (most characters of most
+    texts) are removed by one regex pass before the split, so the explode and
+    the semi-join see only the rest (a fifth of the code points on the test
+    archives). The lexicon's ASCII symbols, at most 128, are gathered on the
+    Spark driver as the pattern's exceptions. Removing letters and marks of
+    other scripts as well was measured slower: Unicode property classes cost
+    more per character than the explode they save.
+    """
+    one_ascii = symbols.select("symbol").where((F.length("symbol") == 1) & (F.ascii("symbol") < 128)).distinct()
+    kept = "".join(f"\\x{{{ord(r['symbol']):X}}}" for r in one_ascii.collect())
+    pattern = r"[\x00-\x7F&&[^" + kept + "]]+" if kept else r"[\x00-\x7F]+"
+    col = F.col(text) if isinstance(text, str) else text
+    return code_points(F.regexp_replace(col, F.lit(pattern), F.lit("")))
+
+
 def symbol_occurrences(posts: DataFrame, symbols: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """One row per code point of a text that is a lexicon symbol: ``keep..., symbol``."""
     keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
-    points = posts.select(*keep_cols, F.explode(code_points("text")).alias("symbol"))
+    points = posts.select(*keep_cols, F.explode(candidate_points("text", symbols)).alias("symbol"))
     return points.join(symbols, "symbol", "left_semi")
 
 
 def symbol_presence(posts: DataFrame, symbols: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """One row per (post row, distinct lexicon symbol in its text)."""
     keep_cols = [F.col(k) if isinstance(k, str) else k for k in keep]
-    points = posts.select(*keep_cols, F.explode(F.array_distinct(code_points("text"))).alias("symbol"))
+    points = posts.select(*keep_cols, F.explode(F.array_distinct(candidate_points("text", symbols))).alias("symbol"))
     return points.join(symbols, "symbol", "left_semi")
 
 

@@ -77,3 +77,24 @@ def test_bad_position(fixture_posts, fixture_symbols):
         neighbours_at(windows, fixture_symbols, 2, 1)
     with pytest.raises(ValueError):
         neighbours_at(windows, fixture_symbols, 0, 1)
+
+
+def test_symbol_counts_with_ascii_symbols(spark):
+    from contextlens.sources.lexicon import lexicon_from_pairs, symbol_set
+    from contextlens.sources.posts import POST_SCHEMA
+    from tests.conftest import post_row
+
+    # ASCII entries, regex metacharacters among them, next to emoji and a two-character entry
+    # a letter-class emoji (U+2139), a combining mark (U+0301) and a space character (U+3000) as entries
+    pairs = [("#", "hash"), ("]", "bracket"), ("\\", "backslash"), ("^", "caret"), ("©", "c"), (SMILE, "s"), ("a\n", "two")]
+    pairs += [("\u2139", "info"), ("\u0301", "acute"), ("\u3000", "wide space")]
+    texts = ["#tag ] \\ ^x ©", f"a\nb {SMILE}{SMILE}#", "", None, "plain words only", "]]]^^"]
+    texts += ["\u2139\ufe0f info e\u0301t\u00e9 \u3000\u65e5\u672c", "\u0410\u0411 \u2139\u2139"]
+    posts = spark.createDataFrame([post_row(id=i, text=t) for i, t in enumerate(texts)], POST_SCHEMA)
+    symbols = symbol_set(lexicon_from_pairs(spark, pairs))
+    known = {p for p, _ in pairs}
+    want = Counter(c for t in texts if t for c in t if c in known)
+    got = {r["symbol"]: r["count"] for r in symbol_counts(posts, symbols).collect()}
+    assert got == dict(want)
+    presence = {r["symbol"]: r["posts"] for r in symbol_presence_counts(posts, symbols).collect()}
+    assert presence == dict(Counter(c for t in texts if t for c in set(t) if c in known))
