@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from contextlens.functions.tokens import TOKEN_PATTERN, WHITESPACE_CLASS
 from contextlens.plans.reports import DEFAULT_TARGET, DEFAULT_TOP
+from contextlens.plans.reports_sql import _WS, _json_int, _json_str
 
 _PAT = TOKEN_PATTERN.replace("'", "''")
 _T = DEFAULT_TARGET
@@ -290,3 +291,43 @@ s as (select *, sum(brk) over (partition by user_id order by created rows unboun
 select user_id, min(created) as session_start, max(created) + interval 30 minute as session_end, count(*) as posts
 from s group by user_id, sid
 """
+
+# Stored posts after merging the archive files: the deletions-applied start table and the
+# parsed archive posts compete per id; every id named by a notice in either table is removed.
+ARCHIVE_UPSERT_SQL = f"""
+with {_CURRENT},
+start as (
+  select id, text, lang, retweet_count, favorite_count, created_at, "user".id as user_id, timestamp_ms from cur
+  where id not in (select delete.status.id from posts where delete is not null and delete.status.id is not null)
+),
+l as (
+  select line,
+         coalesce(case when json_valid(line) then json_type(line) = 'OBJECT' else false end, false) as ok,
+         case when coalesce(case when json_valid(line) then json_type(line) = 'OBJECT' else false end, false) then line else '{{}}' end as j
+  from archive_lines where not regexp_matches(line, '^[{_WS}]*$')
+),
+l2 as (select *, coalesce(json_type(j, '$.delete') = 'OBJECT', false) as notice from l where ok),
+arrived as (
+  select {_json_int('$.id')} as id, {_json_str('$.text')} as text, {_json_str('$.lang')} as lang,
+         {_json_int('$.retweet_count')} as retweet_count, {_json_int('$.favorite_count')} as favorite_count,
+         {_json_str('$.created_at')} as created_at,
+         case when json_type(j, '$.user') = 'OBJECT' then {_json_int('$.user.id')} end as user_id,
+         {_json_str('$.timestamp_ms')} as timestamp_ms
+  from l2 where not notice
+),
+gone as (
+  select {_json_int('$.delete.status.id')} as id from l2 where notice
+  union all
+  select delete.status.id from posts where delete is not null
+),
+both_rows as (select * from start union all select * from arrived where id is not null),
+ranked as (
+  select *, row_number() over (partition by id order by timestamp_ms::bigint desc nulls last,
+                               retweet_count desc nulls last, favorite_count desc nulls last,
+                               text desc nulls last, lang desc nulls last, created_at desc nulls last,
+                               user_id desc nulls last) as rn
+  from both_rows
+)
+select id, text, lang, retweet_count, favorite_count, created_at, user_id, timestamp_ms from ranked
+where rn = 1 and id not in (select id from gone where id is not null)
+"""

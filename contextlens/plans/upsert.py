@@ -1,12 +1,14 @@
 """Merging newly arrived archive files into a stored post table.
 
-The store keeps three parts per version: ``posts`` (one current row per id),
-``deletions`` (every id a notice ever named, so a post arriving after its
-notice stays deleted) and ``files`` (archive files already merged). A merge
+The store folder holds the bucketed post table (:mod:`contextlens.plans.post_table`:
+one current row per id, plus a tombstone per id a notice ever named, so a
+post arriving after its notice stays deleted), ``files/`` (archive files
+already merged) and ``quarantine/`` (unparsable lines, per file). A merge
 reads only lines of files not merged before, parses them, lets stored and new
 deliveries of an id compete (greatest capture time, then counts), removes
-deleted ids, and commits a new version. Merging the same files again changes
-nothing. Unparsable lines are kept aside in ``quarantine/``.
+deleted ids, and rewrites only the id-range buckets the new records fall in.
+The merged file names are recorded last, so a merge interrupted before that
+is simply repeated; merging the same files again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,83 +16,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contextlens.operators.dedup import apply_deletions, deleted_ids, latest_by_id, remove_deleted
-from contextlens.plans.store import current_version, read_part, write_version
+from contextlens.plans.post_table import STORED_COLUMNS, current_table, incoming_rows, merge_into_buckets, write_table
 from contextlens.sources.archive import line_status, parse_post_lines
 
-STORED_COLUMNS = ["id", "text", "lang", "retweet_count", "favorite_count", "created_at", "user_id", "timestamp_ms"]
+__all__ = ["STORED_COLUMNS", "merge_files", "read_store", "start_store"]
 
 
-def start_store(spark: SparkSession, root: str, posts: DataFrame) -> int:
-    """Create version 1 from a post table (deletions applied). Returns the version number."""
-    current = apply_deletions(posts).select(*STORED_COLUMNS)
-    notices = deleted_ids(posts.where(F.col("delete").isNotNull()))
-    files = spark.createDataFrame([], "file_name string")
-    write_version(spark, root, 1, {"posts": current, "deletions": notices, "files": files})
-    return 1
+def _files_path(root: str) -> str:
+    return f"{root}/files"
+
+
+def start_store(spark: SparkSession, root: str, posts: DataFrame) -> None:
+    """Create (or replace) the stored table from a post table, deletions applied, with no file merged yet."""
+    write_table(spark, root, incoming_rows(posts, with_notices=True))
+    spark.createDataFrame([], "file_name string").write.mode("overwrite").parquet(_files_path(root))
+
+
+def merged_files(spark: SparkSession, root: str) -> DataFrame:
+    """Names of the archive files merged so far."""
+    return spark.read.schema("file_name string").parquet(_files_path(root))
 
 
 def merge_files(spark: SparkSession, root: str, lines: DataFrame) -> int:
-    """Merge archive lines (``file_name, line_no, line``) of files not merged yet; returns the current version."""
-    version = current_version(spark, root)
-    if version is None:
-        raise ValueError(f"no stored table at {root}; call start_store first")
-    stored = read_part(spark, root, "posts", version)
-    deletions = read_part(spark, root, "deletions", version)
-    merged = read_part(spark, root, "files", version)
-    new_lines = lines.join(merged, "file_name", "left_anti")
+    """Merge archive lines (``file_name, line_no, line``) of files not merged yet.
+
+    Returns the number of files merged into the store so far.
+    """
+    done = merged_files(spark, root)
+    new_lines = lines.join(done.distinct(), "file_name", "left_anti")
     new_files = new_lines.select("file_name").distinct()
     if new_files.isEmpty():
-        return version
+        return done.distinct().count()
     status = line_status(new_lines)
-    status.where(F.col("status").isin("malformed", "bad_type")).select("file_name", "line_no", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/quarantine/v={version + 1}")
+    bad = status.where(F.col("status").isin("malformed", "bad_type")).select("file_name", "line_no", "line", "reason")
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{root}/quarantine")
     records = parse_post_lines(new_lines, keep=("file_name",))
-    files = merged.unionByName(new_files).distinct()
-    merge_records(spark, root, version, version + 1, records, {"files": files})
-    return version + 1
-
-
-def merge_records(
-    spark: SparkSession,
-    root: str,
-    base: int,
-    version: int,
-    records: DataFrame,
-    extra_parts: dict[str, DataFrame] | None = None,
-) -> None:
-    """Write ``version`` = version ``base`` with post records (POST_SCHEMA rows) merged in.
-
-    Deliveries upsert by id, notices delete by id and are remembered, so a
-    notice that arrives before its post still removes it. Depends only on
-    ``base`` and ``records``: writing the same version again gives the same table.
-    """
-    stored = read_part(spark, root, "posts", base)
-    deletions = read_part(spark, root, "deletions", base)
-    arrivals = records.where(F.col("id").isNotNull() & F.col("delete").isNull()).select(
-        *[F.col("user.id").alias(c) if c == "user_id" else F.col(c) for c in STORED_COLUMNS]
-    )
-    all_deletions = deletions.unionByName(deleted_ids(records.where(F.col("delete").isNotNull()))).distinct()
-    current = remove_deleted(latest_by_id(stored.unionByName(arrivals)), all_deletions).select(*STORED_COLUMNS)
-    parts = {"posts": current, "deletions": all_deletions}
-    parts.update(extra_parts or {})
-    write_version(spark, root, version, parts)
-
-
-def start_empty_store(spark: SparkSession, root: str) -> None:
-    """Create version 1 with no posts and no deletions."""
-    empty_posts = spark.createDataFrame(
-        [],
-        "id bigint, text string, lang string, retweet_count bigint, favorite_count bigint, "
-        "created_at string, user_id bigint, timestamp_ms string",
-    )
-    write_version(spark, root, 1, {"posts": empty_posts, "deletions": spark.createDataFrame([], "id bigint")})
+    merge_into_buckets(spark, root, incoming_rows(records, with_notices=True))
+    new_files.write.mode("append").parquet(_files_path(root))
+    return merged_files(spark, root).distinct().count()
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """The current stored post table."""
-    version = current_version(spark, root)
-    if version is None:
-        raise ValueError(f"no stored table at {root}")
-    return read_part(spark, root, "posts", version)
+    return current_table(spark, root)

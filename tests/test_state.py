@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from contextlens.operators.dedup import apply_deletions, earliest_by_id, latest_by_id
 from contextlens.operators.symbols import symbol_counts
 from contextlens.plans.search import neighbour_table
+from contextlens.plans.post_table import BUCKET_BITS
 from contextlens.plans.upsert import merge_files, read_store, start_store
 from contextlens.sources.lexicon import lexicon_from_pairs, read_lexicon_json, resolve_names, resolve_symbol, symbol_set
 from contextlens.sources.posts import POST_SCHEMA
@@ -191,7 +192,7 @@ def test_stream_only_touched_buckets_are_rewritten(spark, scratch_dir):
     ]
     run = lambda s, r, c: post_streams.maintain_current_posts(spark, s, r, c)
     source, root, checkpoint = (os.path.join(scratch_dir, n) for n in ("src", "store", "cp"))
-    far_bucket = os.path.join(root, "rows", f"bucket={far >> post_streams.BUCKET_BITS}")
+    far_bucket = os.path.join(root, "rows", f"bucket={far >> BUCKET_BITS}")
     _posts(spark, chunks[0]).write.mode("append").parquet(source)
     run(spark.readStream.schema(POST_SCHEMA).parquet(source), root, checkpoint)
     before = sorted(os.listdir(far_bucket))
