@@ -30,6 +30,7 @@ CASES = {
     "engagement_by_symbol": (profiles.engagement_by_symbol, profiles_sql.ENGAGEMENT_BY_SYMBOL_SQL),
     "neighbour_lift": (profiles.neighbour_lift, profiles_sql.NEIGHBOUR_LIFT_SQL),
     "deleted_post_counts": (reports.deleted_post_counts, profiles_sql.DELETED_POST_COUNTS_SQL),
+    "archive_upsert": (reports.archive_upsert, profiles_sql.ARCHIVE_UPSERT_SQL),
     "symbol_adjacency_pairs": (symbol_graph.symbol_adjacency_pairs, profiles_sql.SYMBOL_ADJACENCY_PAIRS_SQL),
     "symbol_post_cooccurrence": (symbol_graph.symbol_post_cooccurrence, profiles_sql.SYMBOL_POST_COOCCURRENCE_SQL),
     "symbol_sequences": (symbol_graph.symbol_sequences, profiles_sql.SYMBOL_SEQUENCES_SQL),
