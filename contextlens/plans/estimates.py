@@ -9,6 +9,7 @@ from contextlens.functions.tokens import tokenize
 from contextlens.operators.symbols import symbol_counts, symbol_presence
 from contextlens.plans.reports import DEFAULT_TARGET
 from contextlens.plans.tables import load_live_posts, load_symbols
+from contextlens.operators.totals import with_totals
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
@@ -22,7 +23,7 @@ def approx_symbol_heavy_hitters(spark: SparkSession, data_dir: str, share: float
     """
     counts = symbol_counts(load_live_posts(spark, data_dir), load_symbols(spark, data_dir))
     total = counts.agg(F.sum("count").alias("_n"))
-    return counts.crossJoin(total).where(F.col("count") >= F.lit(share) * F.col("_n")).select(
+    return with_totals(counts, total).where(F.col("count") >= F.lit(share) * F.col("_n")).select(
         "symbol", F.col("count").alias("est_count")
     )
 

@@ -18,6 +18,7 @@ from contextlens.operators.symbols import symbol_counts as count_symbols_by, top
 from contextlens.plans.reports import DEFAULT_TARGET, DEFAULT_TOP
 from contextlens.plans.tables import load, load_live_posts, load_symbols
 from contextlens.sources.posts import posts_containing
+from contextlens.operators.totals import with_totals
 
 WORD_START = r"^['#@]?[\p{L}\p{N}_]"
 
@@ -102,7 +103,7 @@ def top_authors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     total = posts.agg(F.count(F.lit(1)).alias("_all"))
     best = per_author.orderBy(F.col("posts").desc(), F.col("user_id").asc()).limit(k)
     order = Window.orderBy(F.col("posts").desc(), F.col("user_id").asc())
-    return best.crossJoin(total).select(
+    return with_totals(best, total).select(
         F.row_number().over(order).cast("int").alias("rank"),
         "user_id",
         "screen_name",
@@ -229,7 +230,7 @@ def neighbour_lift(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
     hits = target_hits(posts, target, keep=())
     near = neighbour_counts(hits, symbols).select("symbol", (F.col("count_before") + F.col("count_after")).alias("neighbours"))
     overall = count_symbols_by(posts, symbols)
-    totals = near.agg(F.sum("neighbours").alias("_m")).crossJoin(overall.agg(F.sum("count").alias("_n")))
-    joined = near.join(overall, "symbol", "left").crossJoin(totals)
+    joined = with_totals(near.join(overall, "symbol", "left"), near.agg(F.sum("neighbours").alias("_m")))
+    joined = with_totals(joined, overall.agg(F.sum("count").alias("_n")))
     lift = (F.col("neighbours") / F.col("_m")) / (F.col("count") / F.col("_n"))
     return joined.select("symbol", "neighbours", F.when(F.col("count") > 0, lift).cast("double").alias("lift"))

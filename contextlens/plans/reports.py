@@ -32,6 +32,7 @@ from contextlens.plans import search
 from contextlens.plans.tables import load, load_lexicon, load_live_posts, load_symbols
 from contextlens.sources.lexicon import broadcast_if, lexicon_from_pairs, lexicon_is_small, resolve_names, symbol_set
 from contextlens.sources.posts import as_posts, flat_posts, posts_containing
+from contextlens.operators.totals import with_totals
 
 # The archive's most used symbol (U+1F394), searched when no target is given.
 DEFAULT_TARGET = "\U0001f394"
@@ -234,7 +235,7 @@ def multi_target_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     total = posts.agg(F.count(F.lit(1)).alias("total_count"))
     ok = F.col("status") == "ok"
-    out = requests.join(per_target, requests["symbol"] == per_target["target"], "left").crossJoin(total)
+    out = with_totals(requests.join(per_target, requests["symbol"] == per_target["target"], "left"), total)
     return out.select(
         "request_id",
         "symbol",

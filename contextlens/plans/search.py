@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from contextlens.operators.context import count_symbols, hit_counts, neighbour_sides, target_hits
 from contextlens.operators.symbols import symbol_counts, top_k
 from contextlens.sources.posts import posts_containing
+from contextlens.operators.totals import with_totals
 
 DEFAULT_TOP = 15
 
@@ -41,7 +42,7 @@ def search_summary(posts: DataFrame, symbols: DataFrame, target: str) -> DataFra
     """One row of the five summary counts."""
     hits = target_hits(posts, target, offsets=(-1, 1), keep=())
     counts = hit_counts(hits, symbols)
-    return post_counts(posts, target).crossJoin(counts).select(
+    return with_totals(post_counts(posts, target), counts).select(
         "total_count", "tweet_count", "match_count", "before_count", "after_count"
     )
 
@@ -152,7 +153,7 @@ def context_search(posts: DataFrame, symbols: DataFrame, target: str, window: in
         F.sum(F.when(F.col("side") == "before", F.col("count")).otherwise(0)).cast("bigint").alias("before_count"),
         F.sum(F.when(F.col("side") == "after", F.col("count")).otherwise(0)).cast("bigint").alias("after_count"),
     )
-    summary = post_counts(posts, target).crossJoin(hit_summary)
+    summary = with_totals(post_counts(posts, target), hit_summary)
     before = top_k(per_side.where(F.col("side") == "before").select("symbol", "count"), top)
     after = top_k(per_side.where(F.col("side") == "after").select("symbol", "count"), top)
     all_top = top_k(symbol_counts(posts, symbols), top)
