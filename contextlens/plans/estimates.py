@@ -28,11 +28,29 @@ def approx_symbol_heavy_hitters(spark: SparkSession, data_dir: str, share: float
     )
 
 
-def approx_distinct_users_per_symbol(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per lexicon symbol (HyperLogLog++, relative standard deviation ``rsd``)."""
+# Below this estimate a symbol's authors are counted exactly.
+EXACT_BELOW = 1000
+
+
+def approx_distinct_users_per_symbol(
+    spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Distinct authors per lexicon symbol: HyperLogLog++ sketches, exact where the count is small.
+
+    One sketch per symbol (relative standard deviation ``rsd``) is merged
+    across tasks in bounded memory. For small counts the sketch can be off by
+    one when two authors share a register, which is a large relative error, so
+    symbols whose estimate is below ``exact_below`` are recounted exactly from
+    their distinct (symbol, author) pairs: at most ``exact_below`` authors for
+    each of them, and the estimated symbols are bounded by the lexicon size.
+    """
     posts = load_live_posts(spark, data_dir).select(F.col("user.id").alias("user_id"), "text")
     presence = symbol_presence(posts, load_symbols(spark, data_dir), keep=["user_id"])
-    return presence.groupBy("symbol").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    estimated = presence.groupBy("symbol").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    small = estimated.where(F.col("users") < exact_below).select("symbol")
+    pairs = presence.join(small, "symbol", "left_semi").select("symbol", "user_id").distinct()
+    exact = pairs.groupBy("symbol").agg(F.count("user_id").alias("users"))
+    return estimated.where(F.col("users") >= exact_below).unionByName(exact)
 
 
 def approx_tokens_per_post_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
