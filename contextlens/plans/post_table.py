@@ -94,7 +94,10 @@ def merged_rows(rows: DataFrame, keep: str = "latest") -> DataFrame:
         best = F.min(F.struct(ts, "timestamp_ms", "retweet_count", "favorite_count", *rest, "deleted"))
     else:
         raise ValueError(f"keep must be 'latest' or 'first', got {keep!r}")
-    merged = rows.groupBy("bucket", "id").agg(best.alias("_r"))
+    # Range partitioning on (bucket, id) gives each task a contiguous stretch of one or two
+    # buckets (a hot bucket is split by id), so a bucket is written by few tasks, not all of
+    # them; the aggregate by (bucket, id) reuses this partitioning.
+    merged = rows.repartitionByRange("bucket", "id").groupBy("bucket", "id").agg(best.alias("_r"))
     return merged.select(*[F.col(f"_r.{c}").alias(c) if c != "id" else F.col("id") for c in STORED_COLUMNS], "_r.deleted", "bucket")
 
 
