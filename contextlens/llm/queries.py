@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from contextlens.llm import fingerprints as prints
-from contextlens.llm import language, mixing, neighbours, packing, pages, quality, toxicity
+from contextlens.llm import jaccard, language, mixing, neighbours, packing, pages, quality, toxicity
 from contextlens.llm.blocks import saved
 
 
@@ -56,3 +56,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = saved(neighbours.usable(_table(spark, data_dir, "embeddings")), "vectors")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return jaccard.near_duplicates(_table(spark, data_dir, "documents"))

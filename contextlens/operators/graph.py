@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_steps: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` where component is the smallest node of its connected component.
 
     ``edges`` has columns ``a, b`` (undirected). Labels start as the node
-    itself and repeatedly take the smallest label among neighbours until no
+    itself. Each step takes the smallest label among neighbours, then the label
+    of that label, so that even long chains need few steps. It ends when no
     label changes.
     """
     both = (
@@ -27,19 +28,20 @@ def connected_components(edges: DataFrame, max_steps: int = 1000) -> DataFrame:
         .distinct()
         .checkpoint(eager=True)
     )
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = labels.withColumn("_changed", F.lit(True)).checkpoint(eager=True)
-    for _ in range(max_steps):
-        offers = both.join(labels, both["src"] == labels["node"]).groupBy("dst").agg(F.min("component").alias("offer"))
-        updated = labels.join(offers, labels["node"] == offers["dst"], "left").select(
-            "node",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce("offer", "component") < F.col("component")).alias("_changed"),
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("component"))
+    labels = labels.checkpoint(eager=True)
+    while True:
+        offers = both.join(labels, both["dst"] == labels["node"]).groupBy("src").agg(F.min("component").alias("offer"))
+        nearer = labels.join(offers, labels["node"] == offers["src"]).select(
+            "node", F.col("component").alias("_old"), F.least("component", "offer").alias("_via")
         )
-        labels = updated.checkpoint(eager=True)
+        jumps = labels.select(F.col("node").alias("_via"), F.col("component").alias("_next"))
+        jumped = nearer.join(jumps, "_via").select(
+            "node", F.least("_via", "_next").alias("component"), (F.least("_via", "_next") < F.col("_old")).alias("_changed")
+        )
+        labels = jumped.checkpoint(eager=True)
         if labels.where("_changed").isEmpty():
-            break
-    return labels.drop("_changed")
+            return labels.select("node", "component")
 
 
 # PageRank steps chained in one plan between two checkpoints.
