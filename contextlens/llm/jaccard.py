@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contextlens.llm.blocks import mixed, saved, shingle_sets, text_slices
+from contextlens.llm.blocks import WORD, mixed, saved, shingle_sets, text_slices
 from contextlens.operators.graph import connected_components
 
 #: Cells of the table of shingle counts, 4 bytes each; it only decides the order, so hashes may share a cell.
@@ -133,12 +133,13 @@ def _near_size(a: Column, b: Column, threshold: int) -> Column:
 
 
 def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, set_id`` for every document.
+    """``doc_id, n_shingles, component_id, text_id, group_id`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the document's own included.
     Documents link when 100 times the common shingles are at least ``threshold`` times all shingles
     of both. Texts that are null, empty or blank have no shingles and link with nothing. Repeated rows are documents
     with equal texts. A null id is no smallest id unless the component has no other. Other columns are ignored.
+    ``text_id`` is the xxhash64 of the text; ``group_id`` is the same for all linked texts and null without shingles.
     """
     spark = docs.sparkSession
     counts = shingle_counts(docs)
@@ -184,7 +185,22 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     smallest = Window.partitionBy("component")
     ids = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc"))
     ids = labelled(whole).select("set_id", "component").join(ids, "set_id")
-    ids = ids.select("set_id", F.min("doc").over(smallest).alias("component_id"))
-    joined = rows.select("doc_id", "n", "set_id").join(ids, "set_id", "left")
+    ids = ids.select("set_id", F.min("doc").over(smallest).alias("component_id"), F.col("component").alias("group_id"))
+    joined = rows.select("doc_id", "text_id", "n", F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")).join(ids, "set_id", "left")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return joined.select("doc_id", F.col("n").cast("long").alias("n_shingles"), own.alias("component_id"), "set_id")
+    return joined.select("doc_id", F.col("n").cast("long").alias("n_shingles"), own.alias("component_id"), "text_id", "group_id")
+
+
+def one_of_each_group(docs: DataFrame, threshold: int = 80) -> DataFrame:
+    """The documents without near copies: of each group of linked texts the one with the smallest id stays.
+
+    Documents without words link with nothing and stay.
+    """
+    groups = near_duplicates(docs, threshold).where("group_id is not null")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")
+    best = groups.groupBy("group_id").agg(F.min(rank).alias("_best")).select("_best.doc_id", F.col("_best.text_id").alias("_text_id"))
+    keyed = docs.withColumn("_text_id", F.xxhash64("text"))
+    worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    same = (keyed["_text_id"] == best["_text_id"]) & keyed["doc_id"].eqNullSafe(best["doc_id"])
+    kept = keyed.where(worded).join(best, same, "left_semi").dropDuplicates(["doc_id", "_text_id"])
+    return kept.drop("_text_id").unionByName(docs.where(~worded))

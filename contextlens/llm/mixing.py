@@ -102,16 +102,16 @@ def apportioned(shards: DataFrame, block: int) -> DataFrame:
 def mix_sources(
     docs: DataFrame, block: int = 16, max_repeats: int = 3, shard_tokens: int = 2_000_000, seed: int = 7
 ) -> DataFrame:
-    """One row per document: ``doc_id, source, size, source_size, target, taken``.
+    """One row per document: ``doc_id, source, size, source_size, target, taken, text_id``.
 
     ``size`` counts the words of ``text`` (0 for null and blank texts, which take nothing). ``taken``
     is the number of words the mix takes from the document, repeats counted, at most ``max_repeats``
-    times its size. A null source is a source of its own. Repeated rows count as documents of their
+    times its size. ``text_id`` is the xxhash64 of the text. A null source is a source of its own. Repeated rows count as documents of their
     own. An empty table gives an empty result. Other columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    order = F.xxhash64(F.lit(seed), "doc_id", F.coalesce(F.length("text"), F.lit(-1)))
-    sizes = saved(docs.select("doc_id", "source", size.alias("size"), order.alias("_order")), "mix-sizes")
+    sizes = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_id"))
+    sizes = saved(sizes.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "text_id")), "mix-sizes")
 
     sources = saved(capped_targets(saved(source_weights(sizes), "mix-weights"), max_repeats), "mix-targets")
     count = F.greatest(F.lit(1), F.ceil(F.col("source_size") / F.lit(shard_tokens)))
@@ -137,5 +137,24 @@ def mix_sources(
     rest = F.col("_quota") - passes * F.col("shard_size")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_before")))
     return dealt.withColumn("_before", before).select(
-        "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), "text_id"
     )
+
+
+def mixed_documents(docs: DataFrame, block: int = 16, max_repeats: int = 3) -> DataFrame:
+    """The documents of the mix: one row for each time that a document is taken, the columns as in ``docs``.
+
+    A document that the mix takes in part has only its first words in one of its rows. Documents of
+    which nothing is taken, those without words among them, are left out.
+    """
+    mix = mix_sources(docs, block, max_repeats).groupBy("doc_id", "text_id").agg(F.sum("taken").alias("_taken"), F.first("size").alias("_size"))
+    mix = mix.where("_taken > 0").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text_id"), "_taken", "_size")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text_id"))
+    rows = docs.join(mix, same).dropDuplicates(["_doc", "_text_id"])
+    rest = (F.col("_taken") % F.col("_size")).cast("int")
+    full = F.array_repeat(F.lit(0), F.floor(F.col("_taken") / F.col("_size")).cast("int"))
+    rows = rows.withColumn("_words", F.explode(F.when(rest > 0, F.concat(full, F.array(rest))).otherwise(full)))
+    # A split before each word keeps the white space as it was.
+    pieces = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    text = F.when(F.col("_words") > 0, F.array_join(F.slice(pieces, F.lit(1), F.greatest(F.lit(1), F.col("_words"))), "")).otherwise(F.col("text"))
+    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

@@ -222,3 +222,9 @@ def document_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5)
     rows = docs.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "text")
     scored = score(rows, learned_quality(docs, labels)).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents whose score is at least ``threshold``, with their own columns only."""
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "text")
+    return score(rows, learned_quality(docs, labels)).where(F.col("score") >= threshold).select("_row.*")

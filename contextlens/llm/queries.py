@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contextlens.llm import fingerprints as prints
-from contextlens.llm import jaccard, language, mixing, neighbours, packing, pages, quality, toxicity
+from contextlens.llm import jaccard, language, mixing, neighbours, packing, pages, quality, repeats, toxicity
 from contextlens.llm.blocks import saved
 
 
@@ -15,6 +16,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def token_ranks() -> dict[bytes, int]:
+    """The vocabulary of the byte-level tokenizer in the folder named by ``TOKENIZER_DIR``."""
+    return packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, predicted from its text alone."""
     return language.document_languages(_table(spark, data_dir, "documents"))
@@ -38,8 +44,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048 tokens."""
-    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return packing.pack_documents(_table(spark, data_dir, "documents"), ranks)
+    return packing.pack_documents(_table(spark, data_dir, "documents"), token_ranks())
 
 
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +63,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that earlier documents have."""
+    cut = repeats.without_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return jaccard.near_duplicates(_table(spark, data_dir, "documents"))
