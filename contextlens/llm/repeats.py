@@ -11,6 +11,9 @@ its size, so suffixes are sorted in two levels, as in induced sorting:
 2. Where unequal pieces share their smallest gram, the suffixes inside them are
    sorted one by one.
 
+Pieces meet in a shard by their smallest gram. Grams that stand in very many
+different pieces are known beforehand; their pieces are dealt out by content.
+
 Texts travel in compressed blocks. They are stored once, bucketed by block, so that
 what the shards find is joined to them without moving the texts again.
 """
@@ -30,11 +33,13 @@ from contextlens.llm.blocks import WORD, mixed, saved, span_hashes, utf8
 from contextlens.session import work_folder
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Bytes of text for which a shard sorts the sampled suffixes, about one for every 15 bytes.
 SHARD_BYTES = 8 << 20
 #: Suffixes looked at at once, so that temporary arrays stay small.
-SLICE = 1 << 20
+SLICE = 1 << 19
+#: Blocks in which frequent grams are looked for, and the different pieces there that make a gram frequent.
+SAMPLE_BLOCKS, FREQUENT = 128, 32
 
 _SENT = "shard int, block long, keys binary, tags binary, docs binary, marks binary"
 _ANSWER = "block long, seen binary, open binary"
@@ -129,25 +134,32 @@ def _distinct_pieces(data: np.ndarray, places: np.ndarray, ids: np.ndarray, leng
     return first, last, tags, keys, at, which, owner, owner > owner[at][which]
 
 
-def _sent(block: int, shards: int, spread: np.ndarray, keys: np.ndarray, tags: np.ndarray, docs: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that gets any of the suffixes."""
+def _sent(
+    block: int, shards: int, spread: np.ndarray, keys: np.ndarray, tags: np.ndarray, docs: np.ndarray, marks: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each shard that gets any of the suffixes. ``marks`` are ascending numbers, sent as steps."""
     shard = (spread % np.uint64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
     begins = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    steps = np.diff(marks[order], prepend=0)
+    steps[begins] = marks[order][begins]
     columns = [
-        [x.tobytes() for x in np.split(values[order], begins[1:])] if len(begins) else []
-        for values in (keys, (tags >> np.uint64(32)).astype(np.uint32), docs, marks.astype(np.uint32))
+        [x.tobytes() for x in np.split(values, begins[1:])] if len(begins) else []
+        for values in (keys[order], tags[order], docs[order], steps.astype(np.uint32))
     ]
     arrays = [pa.array(shard[order][begins], pa.int32()), pa.array([block] * len(begins), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)]
     return pa.RecordBatch.from_arrays(arrays, names=["shard", "block", "keys", "tags", "docs", "marks"])
 
 
 def _sort_shard(rows: pa.Table) -> pa.Table:
-    """For each block the marks of suffixes that a smaller id has too, and of those that lead their kind while others share their tag."""
-    keys, tags, docs, marks = (
+    """For each block the marks of suffixes that a smaller id has too, and of the others whose tag several kinds share."""
+    keys, tags, docs, steps = (
         np.frombuffer(b"".join(rows.column(c).to_pylist()), kind)
         for c, kind in (("keys", np.uint64), ("tags", np.uint32), ("docs", np.int64), ("marks", np.uint32))
     )
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in rows.column("keys")])
+    sums = np.cumsum(steps, dtype=np.int64)
+    marks = (sums - np.repeat(np.concatenate([[0], sums[ends[:-1] - 1]]), np.diff(ends, prepend=0))).astype(np.uint32)
     order = np.argsort(keys, kind="stable")
     begins = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
     kind = np.empty(len(keys), np.int64)
@@ -155,15 +167,31 @@ def _sort_shard(rows: pa.Table) -> pa.Table:
     smallest = np.minimum.reduceat(docs[order], begins)
     seen = docs > smallest[kind]
     _, which, count = np.unique(tags[order][begins], return_inverse=True, return_counts=True)
-    open_ = ~seen & (count[which] > 1)[kind]
-    ends = np.cumsum([len(x.as_buffer()) // 8 for x in rows.column("keys")])[:-1]
+    open_ = ~seen & (tags > 0) & (count[which] > 1)[kind]
     blocks = rows.column("block").to_pylist()
-    parts = [(b, m[s].tobytes(), m[o].tobytes()) for b, m, s, o in zip(blocks, *(np.split(x, ends) for x in (marks, seen, open_)), strict=True)]
+    parts = [(b, m[s].tobytes(), m[o].tobytes()) for b, m, s, o in zip(blocks, *(np.split(x, ends[:-1]) for x in (marks, seen, open_)), strict=True)]
     parts = [p for p in parts if p[1] or p[2]]
     arrays = [pa.array([p[i] for p in parts], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
     return pa.Table.from_arrays(arrays, names=["block", "seen", "open"])
 
 
+def _frequent_grams(blocks: DataFrame, length: int, gram: int) -> np.ndarray:
+    """Hashes of grams that are the smallest of many different pieces in the given blocks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batch.column("rows"):
+                _, data, places, _ = _opened(rows)
+                _, _, tags, keys = _pieces(data, places, length, gram)
+                _, at = np.unique(keys, return_index=True)
+                found, times = np.unique(tags[at], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"tag": found[times > 1].view(np.int64), "n": times[times > 1]})
+
+    counted = blocks.select("rows").mapInArrow(count, "tag long, n long").groupBy("tag").agg(F.sum("n").alias("n"))
+    # No more than the pieces of the sampled blocks divided by FREQUENT.
+    return counted.where(F.col("n") >= FREQUENT).toPandas()["tag"].to_numpy(np.int64).view(np.uint64)
+
+
 def _numbers(parts: pa.Scalar) -> np.ndarray:
     """All numbers of a list of byte strings."""
     return np.frombuffer(b"".join(parts.as_py() or []), np.uint32).astype(np.int64)
@@ -206,14 +234,20 @@ def without_repeats(
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     shards = max(4 * partitions, total // SHARD_BYTES)
 
+    share = max(1, blocks.count() // SAMPLE_BLOCKS)
+    frequent = _frequent_grams(blocks.where(F.pmod(F.xxhash64("block"), F.lit(share)) == 0), length, gram)
+    known = spark.sparkContext.broadcast(frequent)
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
                 _, data, places, ids = _opened(rows)
                 _, _, tags, keys, at, _, owner, _ = _distinct_pieces(data, places, ids, length, gram)
                 at = np.sort(at)
-                numbers = np.arange(len(at))
-                yield _sent(block, shards, tags[at], keys[at], tags[at], owner[at], numbers)
+                keys, tags = keys[at], tags[at]
+                spread = np.where(np.isin(tags, known.value), keys, tags)
+                short = (tags >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                yield _sent(block, shards, spread, keys, short, owner[at], np.arange(len(at)))
 
     def answers(sent: DataFrame) -> DataFrame:
         found = sent.groupBy("shard").applyInArrow(_sort_shard, _ANSWER)
@@ -224,7 +258,7 @@ def without_repeats(
         for batch in batches:
             for block, rows, seen, open_ in zip(batch.column("block").to_pylist(), *(batch.column(c) for c in ("rows", "seen", "open")), strict=True):
                 _, data, places, ids = _opened(rows)
-                first, last, _, _, at, which, owner, later = _distinct_pieces(data, places, ids, length, gram)
+                first, last, tags, _, at, which, owner, later = _distinct_pieces(data, places, ids, length, gram)
                 turn = np.empty(len(at), np.int64)
                 turn[np.argsort(at)] = np.arange(len(at))
                 state = np.zeros(len(at), np.int8)
@@ -232,20 +266,26 @@ def without_repeats(
                 state[_numbers(open_)] = 2
                 state = state[turn][which]
                 gone = later | (state == 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([-1], pa.int32()), pa.array([block], pa.int64()), *(pa.array([x[gone].astype(np.uint32).tobytes()], pa.binary()) for x in (first, last)), *[pa.array([None], pa.binary())] * 2],
-                    names=["shard", "block", "keys", "tags", "docs", "marks"],
-                )
-                single = ~gone & (state == 2)
+                settled = [(first[gone], last[gone])]
+                single = ~gone & ((state == 2) | np.isin(tags, known.value))
                 count = (last - first + 1)[single]
                 at = np.repeat(first[single] - np.cumsum(count) + count, count) + np.arange(count.sum())
                 docs_, low = np.repeat(owner[single], count), 0
                 while low < len(at):
                     high = int(np.searchsorted(at, at[low] + SLICE))
                     begin = at[low]
-                    keys = span_hashes(data[begin : at[high - 1] + length], at[low:high] - begin, at[low:high] - begin + length)
-                    yield _sent(block, shards, keys, keys, np.zeros(high - low, np.uint64), docs_[low:high], at[low:high])
+                    part, doc = at[low:high], docs_[low:high]
+                    keys = span_hashes(data[begin : part[-1] + length], part - begin, part - begin + length)
+                    _, lead, which = np.unique(keys, return_index=True, return_inverse=True)
+                    more = doc > doc[lead][which]
+                    settled.append((part[more], part[more]))
+                    keys = keys[~more]
+                    yield _sent(block, shards, keys, keys, np.zeros(len(keys), np.uint32), doc[~more], part[~more])
                     low = high
+                first, last = (pa.array([np.concatenate(x).astype(np.uint32).tobytes()], pa.binary()) for x in zip(*settled, strict=True))
+                none = pa.array([None], pa.binary())
+                row = [pa.array([-1], pa.int32()), pa.array([block], pa.int64()), first, last, none, none]
+                yield pa.RecordBatch.from_arrays(row, names=["shard", "block", "keys", "tags", "docs", "marks"])
 
     level = saved(blocks.drop("n_bytes").join(answers(blocks.mapInArrow(sample, _SENT)), "block", "left").mapInArrow(settle, _SENT), "suffixes")
     pieces = level.where("shard = -1").select("block", F.col("keys").alias("first"), F.col("tags").alias("last"))
