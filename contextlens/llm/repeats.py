@@ -2,14 +2,14 @@
 
 Every string of ``length`` bytes that also starts in a document with a smaller
 id is removed. Sorting all suffixes of a large collection would move many times
-its size, so suffixes are sorted in two levels, as in induced sorting:
+its size. As in induced sorting, few suffixes are sorted and settle the others:
 
 1. A text is cut into pieces: runs of neighbouring suffixes whose first
    ``length`` bytes share their smallest gram. Only one suffix per piece is
-   sorted, in shards that Spark spreads over the cluster. Two equal pieces settle
-   all suffixes inside them at once.
-2. Where unequal pieces share their smallest gram, the suffixes inside them are
-   sorted one by one.
+   sorted, in shards that Spark spreads over the cluster. Equal pieces settle all
+   suffixes inside them at once; so does a gram that no other piece has.
+2. Where unequal pieces share their smallest gram, the same is done again with the
+   suffixes inside them and a longer gram, in the end with every suffix on its own.
 
 Pieces meet in a shard by their smallest gram. Grams that stand in very many
 different pieces are known beforehand; their pieces are dealt out by content.
@@ -38,9 +38,13 @@ BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
 #: Suffixes looked at at once, so that temporary arrays stay small.
 SLICE = 1 << 19
+#: Lengths of the grams, one after another, for strings of 50 bytes; the last is the string itself.
+GRAMS = (24, 38, 50)
 #: Blocks in which frequent grams are looked for, and the different pieces there that make a gram frequent.
 SAMPLE_BLOCKS, FREQUENT = 128, 32
 
+#: What is known of a block: ranges of suffixes to remove and of suffixes still open.
+_STATE = "block long, gone_first binary, gone_last binary, open_first binary, open_last binary"
 _SENT = "shard int, block long, keys binary, tags binary, docs binary, marks binary"
 _ANSWER = "block long, seen binary, open binary"
 
@@ -99,41 +103,50 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _pieces(data: np.ndarray, places: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+def _ranges(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each run of marks."""
+    edges = np.diff(np.concatenate([[0], marked.view(np.int8), [0]]))
+    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+
+
+def _marked(size: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Marks for the places in any of the ranges."""
+    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(last + 1, minlength=size + 1))[:size] > 0
+
+
+def _whole(places: np.ndarray, length: int) -> np.ndarray:
+    """Marks the suffixes with at least ``length`` bytes left in their text."""
+    enough = np.diff(places) >= length
+    return _marked(places[-1], places[:-1][enough], places[1:][enough] - length)
+
+
+def _pieces(data: np.ndarray, inside: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """First and last suffix of each piece, the hash of its smallest gram and that of all its bytes.
 
-    Suffixes with fewer than ``length`` bytes left in their text belong to no piece.
+    Only suffixes marked ``inside`` count. With grams of ``length`` bytes every suffix is a piece.
     """
-    steps = np.zeros(len(data) + 1, np.int8)
-    long_enough = np.diff(places) >= length
-    steps[places[:-1][long_enough]] += 1
-    steps[places[1:][long_enough] - length + 1] -= 1
-    inside = np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
-    found = []
+    found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2]
     for low in range(0, len(data) - length + 1, SLICE):
         part = data[low : low + SLICE + length - 1]
+        own = inside[low : low + len(part) - length + 1]
+        if not own.any():
+            continue
+        if gram == length:
+            first = last = np.flatnonzero(own)
+            keys = span_hashes(part, first, first + length)
+            found.append((first + low, first + low, keys, keys))
+            continue
         n = len(part) - gram + 1
         least = _least(span_hashes(part, slice(0, n), slice(gram, n + gram)), length - gram + 1)
-        own = inside[low : low + len(least)]
         begins, ends = own.copy(), own.copy()
         change = least[1:] != least[:-1]
         begins[1:] &= change | ~own[:-1]
         ends[:-1] &= change | ~own[1:]
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
         found.append((first + low, last + low, mixed(least[first]), span_hashes(part, first, last + length)))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _distinct_pieces(data: np.ndarray, places: np.ndarray, ids: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The pieces; which different one each is; of these the first place and id; whether a smaller id of the block has the piece."""
-    first, last, tags, keys = _pieces(data, places, length, gram)
-    _, at, which = np.unique(keys, return_index=True, return_inverse=True)
-    owner = ids[np.searchsorted(places, first, "right") - 1] if len(first) else np.zeros(0, np.int64)
-    return first, last, tags, keys, at, which, owner, owner > owner[at][which]
-
-
 def _sent(
     block: int, shards: int, spread: np.ndarray, keys: np.ndarray, tags: np.ndarray, docs: np.ndarray, marks: np.ndarray
 ) -> pa.RecordBatch:
@@ -175,32 +188,82 @@ def _sort_shard(rows: pa.Table) -> pa.Table:
     return pa.Table.from_arrays(arrays, names=["block", "seen", "open"])
 
 
+def _numbers(value: pa.Scalar) -> np.ndarray:
+    """The numbers of a byte string or of a list of them; none for null."""
+    value = value.as_py() or b""
+    return np.frombuffer(value if isinstance(value, bytes) else b"".join(value), np.uint32).astype(np.int64)
+
+
+class _Open:
+    """A block whose open suffixes are to be compared: its pieces, ``at`` (the first of each different one) and ``which`` one each is."""
+
+    def __init__(self, row: dict[str, pa.Scalar], length: int, gram: int) -> None:
+        _, self.data, self.places, ids = _opened(row["rows"])
+        if "open_first" in row:
+            self.inside = _marked(len(self.data), _numbers(row["open_first"]), _numbers(row["open_last"]))
+        else:
+            self.inside = _whole(self.places, length)
+        self.first, self.last, self.tags, self.keys = _pieces(self.data, self.inside, length, gram)
+        self.docs = ids[np.searchsorted(self.places, self.first, "right") - 1]
+        _, at, which = np.unique(self.keys, return_index=True, return_inverse=True)
+        turn = np.argsort(at)
+        self.at = at[turn]
+        place = np.empty(len(at), np.int64)
+        place[turn] = np.arange(len(at))
+        self.which = place[which]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(name)[i] for name in batch.schema.names}
+
+
 def _frequent_grams(blocks: DataFrame, length: int, gram: int) -> np.ndarray:
     """Hashes of grams that are the smallest of many different pieces in the given blocks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in batch.column("rows"):
-                _, data, places, _ = _opened(rows)
-                _, _, tags, keys = _pieces(data, places, length, gram)
-                _, at = np.unique(keys, return_index=True)
-                found, times = np.unique(tags[at], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"tag": found[times > 1].view(np.int64), "n": times[times > 1]})
-
-    counted = blocks.select("rows").mapInArrow(count, "tag long, n long").groupBy("tag").agg(F.sum("n").alias("n"))
+        for row in _rows(batches):
+            own = _Open(row, length, gram)
+            found, times = np.unique(own.tags[own.at], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"tag": found[times > 1].view(np.int64), "n": times[times > 1]})
+
+    counted = blocks.mapInArrow(count, "tag long, n long").groupBy("tag").agg(F.sum("n").alias("n"))
     # No more than the pieces of the sampled blocks divided by FREQUENT.
     return counted.where(F.col("n") >= FREQUENT).toPandas()["tag"].to_numpy(np.int64).view(np.uint64)
 
 
-def _numbers(parts: pa.Scalar) -> np.ndarray:
-    """All numbers of a list of byte strings."""
-    return np.frombuffer(b"".join(parts.as_py() or []), np.uint32).astype(np.int64)
+def _compared(blocks: DataFrame, sampled: DataFrame, shards: int, length: int, gram: int) -> DataFrame:
+    """The state of each block after its open suffixes are compared by pieces of the given gram length."""
+    final = gram == length
+    frequent = np.zeros(0, np.uint64) if final else _frequent_grams(sampled, length, gram)
+    known = blocks.sparkSession.sparkContext.broadcast(frequent)
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            own = _Open(row, length, gram)
+            keys, tags = own.keys[own.at], own.tags[own.at]
+            spread = np.where(np.isin(tags, known.value), keys, tags)
+            short = np.zeros(len(tags), np.uint32) if final else (tags >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+            yield _sent(row["block"].as_py(), shards, spread, keys, short, own.docs[own.at], np.arange(len(keys)))
 
-def _covered(size: int, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
-    """Marks the bytes of all suffix beginnings of ``length`` bytes from ``first`` to ``last``."""
-    steps = np.bincount(first, minlength=size + 1) - np.bincount(last + length, minlength=size + 1)
-    return np.cumsum(steps[:-1]) > 0
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            own = _Open(row, length, gram)
+            seen, shared = np.zeros(len(own.at), bool), np.isin(own.tags[own.at], known.value)
+            seen[_numbers(row["seen"])] = True
+            shared[_numbers(row["open"])] = True
+            gone = seen[own.which] | (own.docs > own.docs[own.at][own.which])
+            left = ~gone & shared[own.which]
+            before = (_numbers(row[c]) for c in ("gone_first", "gone_last")) if "gone_first" in row else (own.first[:0],) * 2
+            first, last = (np.concatenate([x, y[gone]]) for x, y in zip(before, (own.first, own.last), strict=True))
+            ranges = [*_ranges(_marked(len(own.data), first, last)), *_ranges(_marked(len(own.data), own.first[left], own.last[left]))]
+            arrays = [pa.array([x.astype(np.uint32).tobytes()], pa.binary()) for x in ranges]
+            yield pa.RecordBatch.from_arrays([pa.array([row["block"].as_py()], pa.int64()), *arrays], names=["block", "gone_first", "gone_last", "open_first", "open_last"])
+
+    answers = blocks.mapInArrow(send, _SENT).groupBy("shard").applyInArrow(_sort_shard, _ANSWER)
+    answers = answers.groupBy("block").agg(F.collect_list("seen").alias("seen"), F.collect_list("open").alias("open"))
+    return saved(blocks.join(answers, "block", "left").mapInArrow(settle, _STATE), "suffixes")
 
 
 def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -212,7 +275,7 @@ def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def without_repeats(
-    docs: DataFrame, length: int = 50, gram: int = 24, whole_characters: bool = False, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, length: int = 50, grams: tuple[int, ...] = GRAMS, whole_characters: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Each row of ``docs`` with ``kept`` (bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
 
@@ -220,8 +283,8 @@ def without_repeats(
     it also starts in a document with a smaller ``doc_id``; a string never runs from one document into
     the next. Rows with the same id never remove each other's text. A null id counts as larger than
     all others. With ``whole_characters`` a character goes as a whole if any of its bytes does, so that
-    ``kept`` is valid text. Columns of the four names are replaced; all others stay, ``text``
-    unchanged. An empty table stays empty.
+    ``kept`` is valid text. ``grams`` ascend to ``length``; they change the work, not the result.
+    Columns of the four names are replaced; all others stay, ``text`` unchanged. An empty table stays empty.
     """
     spark = docs.sparkSession
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
@@ -230,93 +293,39 @@ def without_repeats(
     name, path = f"text_blocks_{uuid.uuid4().hex}", work_folder(spark, "text-blocks")
     writer = _blocks(docs, block_bytes).write.option("path", path).option("compression", "none")
     writer.bucketBy(partitions, "block").saveAsTable(name)
-    blocks = spark.table(name)
-    total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    shards = max(4 * partitions, total // SHARD_BYTES)
-
-    share = max(1, blocks.count() // SAMPLE_BLOCKS)
-    frequent = _frequent_grams(blocks.where(F.pmod(F.xxhash64("block"), F.lit(share)) == 0), length, gram)
-    known = spark.sparkContext.broadcast(frequent)
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
-                _, data, places, ids = _opened(rows)
-                _, _, tags, keys, at, _, owner, _ = _distinct_pieces(data, places, ids, length, gram)
-                at = np.sort(at)
-                keys, tags = keys[at], tags[at]
-                spread = np.where(np.isin(tags, known.value), keys, tags)
-                short = (tags >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                yield _sent(block, shards, spread, keys, short, owner[at], np.arange(len(at)))
-
-    def answers(sent: DataFrame) -> DataFrame:
-        found = sent.groupBy("shard").applyInArrow(_sort_shard, _ANSWER)
-        return found.groupBy("block").agg(F.collect_list("seen").alias("seen"), F.collect_list("open").alias("open"))
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Row with shard -1: the suffixes that are settled. Other rows: suffixes to sort one by one."""
-        for batch in batches:
-            for block, rows, seen, open_ in zip(batch.column("block").to_pylist(), *(batch.column(c) for c in ("rows", "seen", "open")), strict=True):
-                _, data, places, ids = _opened(rows)
-                first, last, tags, _, at, which, owner, later = _distinct_pieces(data, places, ids, length, gram)
-                turn = np.empty(len(at), np.int64)
-                turn[np.argsort(at)] = np.arange(len(at))
-                state = np.zeros(len(at), np.int8)
-                state[_numbers(seen)] = 1
-                state[_numbers(open_)] = 2
-                state = state[turn][which]
-                gone = later | (state == 1)
-                settled = [(first[gone], last[gone])]
-                single = ~gone & ((state == 2) | np.isin(tags, known.value))
-                count = (last - first + 1)[single]
-                at = np.repeat(first[single] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                docs_, low = np.repeat(owner[single], count), 0
-                while low < len(at):
-                    high = int(np.searchsorted(at, at[low] + SLICE))
-                    begin = at[low]
-                    part, doc = at[low:high], docs_[low:high]
-                    keys = span_hashes(data[begin : part[-1] + length], part - begin, part - begin + length)
-                    _, lead, which = np.unique(keys, return_index=True, return_inverse=True)
-                    more = doc > doc[lead][which]
-                    settled.append((part[more], part[more]))
-                    keys = keys[~more]
-                    yield _sent(block, shards, keys, keys, np.zeros(len(keys), np.uint32), doc[~more], part[~more])
-                    low = high
-                first, last = (pa.array([np.concatenate(x).astype(np.uint32).tobytes()], pa.binary()) for x in zip(*settled, strict=True))
-                none = pa.array([None], pa.binary())
-                row = [pa.array([-1], pa.int32()), pa.array([block], pa.int64()), first, last, none, none]
-                yield pa.RecordBatch.from_arrays(row, names=["shard", "block", "keys", "tags", "docs", "marks"])
-
-    level = saved(blocks.drop("n_bytes").join(answers(blocks.mapInArrow(sample, _SENT)), "block", "left").mapInArrow(settle, _SENT), "suffixes")
-    pieces = level.where("shard = -1").select("block", F.col("keys").alias("first"), F.col("tags").alias("last"))
-    singles = answers(level.where("shard >= 0")).select("block", "seen")
+    stored = spark.table(name)
+    total, count = stored.agg(F.sum("n_bytes"), F.count("*")).first()
+    blocks = stored.select("block", "rows")
+    sampled = F.pmod(F.xxhash64("block"), F.lit(max(1, count // SAMPLE_BLOCKS))) == 0
+    state = None
+    for gram in grams:
+        open_ = blocks if state is None else blocks.join(state, "block")
+        state = _compared(open_, open_.where(sampled), max(4 * partitions, (total or 0) // SHARD_BYTES), length, gram)
 
     zero = F.lit(0).cast("long")
     kept_schema = docs.withColumns({"kept": F.lit(b""), "n_bytes": zero, "n_removed": zero, "n_spans": zero}).schema
     new_names = kept_schema.names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, first, last, seen in zip(*(batch.column(c) for c in ("rows", "first", "last", "seen")), strict=True):
-                table, data, places, _ = _opened(rows)
-                alone = _numbers(seen)
-                first, last = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64), alone]) for x in (first, last))
-                gone = _covered(len(data), first, last, length)
-                gone = _whole_characters(gone, data) if whole_characters else gone
-                begins = gone.copy()
-                begins[1:] &= ~gone[:-1]
-                inner = places[:-1][places[:-1] < len(data)]
-                begins[inner] = gone[inner]
-                removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[places]) for x in (gone, begins))
-                left = np.concatenate([[0], np.cumsum(~gone)])[places]
-                kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[~gone])])
-                columns = [table.column(c).combine_chunks() for c in names]
-                columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns]
-                whole = pa.RecordBatch.from_arrays([*columns, kept.cast(pa.binary()), pa.array(np.diff(places)), pa.array(removed), pa.array(spans)], names=new_names)
-                for low in range(0, whole.num_rows, 1000):
-                    yield whole.slice(low, 1000)
-
-    return blocks.drop("n_bytes").join(pieces, "block").join(singles, "block", "left").mapInArrow(cut, kept_schema)
+        for row in _rows(batches):
+            table, data, places, _ = _opened(row["rows"])
+            gone = _marked(len(data), _numbers(row["gone_first"]), _numbers(row["gone_last"]) + length - 1)
+            gone = _whole_characters(gone, data) if whole_characters else gone
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            inner = places[:-1][places[:-1] < len(data)]
+            begins[inner] = gone[inner]
+            removed, spans, left = (np.diff(np.concatenate([[0], np.cumsum(x)])[places], prepend=0) for x in (gone, begins, ~gone))
+            ends = pa.py_buffer(np.cumsum(left))
+            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places) - 1, [None, ends, pa.py_buffer(data[~gone])])
+            columns = [table.column(c).combine_chunks() for c in names]
+            columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns]
+            counts = (pa.array(x) for x in (np.diff(places), removed[1:], spans[1:]))
+            whole = pa.RecordBatch.from_arrays([*columns, kept.cast(pa.binary()), *counts], names=new_names)
+            for low in range(0, whole.num_rows, 1000):
+                yield whole.slice(low, 1000)
+
+    return blocks.join(state.select("block", "gone_first", "gone_last"), "block").mapInArrow(cut, kept_schema)
 
 
 def texts_without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
