@@ -151,13 +151,12 @@ def _ascend(gradient, start: np.ndarray, steps: int, rate: float = 0.1) -> np.nd
     return x
 
 
-def train(labelled: DataFrame, sample: int = 6000, steps: int = 150) -> QualityModel | None:
-    """Fit on ``text`` and ``quality`` (1 good, 0 bad) of up to ``sample`` documents, chosen by a hash of their text.
+def train(labelled: DataFrame, most: int = 6000, steps: int = 150) -> QualityModel | None:
+    """Fit on ``text`` and ``quality`` (1 good, 0 bad) of a sample of documents, of which no more than ``most`` are read.
 
     Rows with a null in either column are left out. None if nothing is left.
     """
-    known = labelled.select("text", "quality").where("text is not null and quality is not null")
-    rows = known.orderBy(F.xxhash64(F.lit(1), "text"), "quality").limit(sample).toPandas()
+    rows = labelled.select("text", "quality").where("text is not null and quality is not null").limit(most).toPandas()
     if not len(rows):
         return None
     parts = [line_table(pa.array([t])) for t in rows["text"]]
@@ -209,12 +208,13 @@ def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     return kept.mapInArrow(run, schema)
 
 
-def learned_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """The model of the documents that have a quality label and that crc32 of ``doc_id`` doesn't hold out (a third is)."""
+def learned_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> QualityModel | None:
+    """The model of up to ``sample`` labelled ids, chosen by hash, that crc32 of ``doc_id`` doesn't hold out (a third is)."""
     known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"), 3, 1)).groupBy("doc_id").agg(
         F.max("quality").alias("quality")
     )
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    chosen = known.orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(sample)
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), 2 * sample)
 
 
 def document_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
