@@ -87,9 +87,10 @@ def _prefixes(docs: DataFrame, ranks: Broadcast, threshold: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Of the pairs ``a, b`` of sets those that are similar enough, compared in full."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("text_id").alias(f"text_{side}")), side)
     pairs = saved(pairs, "pairs")
-    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    needed = saved(needed.join(sets.select("set_id", "text_id"), "set_id"), "compared-sets")
+    needed = pairs.select(F.col("text_a").alias("text_id")).union(pairs.select("text_b")).distinct()
     bit = F.pmod("text_id", F.lit(_FILTER_BITS))
     maps = needed.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     wanted = np.zeros((_FILTER_BITS // 32768 + 1, 4096), np.uint8)
@@ -109,8 +110,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, threshold: int)
                 yield pa.RecordBatch.from_arrays([part.column("text_id"), hashes], names=["text_id", "hashes"])
 
     texts = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(sets_of, "text_id long, hashes binary")
-    found = texts.join(needed, "text_id").groupBy("set_id").agg(F.first("hashes").alias("hashes"))
-    found = saved(found, "compared-hashes")
+    # Both joins read the same shuffled hashes.
+    found = texts.groupBy("text_id").agg(F.first("hashes").alias("hashes"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,9 +124,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, threshold: int)
                 alike.append(100 * common >= threshold * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    left = found.select(F.col("set_id").alias("a"), F.col("hashes").alias("_x"))
-    right = found.select(F.col("set_id").alias("b"), F.col("hashes").alias("_y"))
-    return saved(pairs.join(left, "a").join(right, "b").select("a", "b", "_x", "_y").mapInArrow(compare, "a long, b long"), "links")
+    left = found.select(F.col("text_id").alias("text_a"), F.col("hashes").alias("_x"))
+    right = found.select(F.col("text_id").alias("text_b"), F.col("hashes").alias("_y"))
+    return saved(pairs.join(left, "text_a").join(right, "text_b").select("a", "b", "_x", "_y").mapInArrow(compare, "a long, b long"), "links")
 
 
 def _near_size(a: Column, b: Column, threshold: int) -> Column:

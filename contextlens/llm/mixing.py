@@ -87,7 +87,7 @@ def apportioned(shards: DataFrame, block: int) -> DataFrame:
         counts = _seats(shards, tried)
         if (counts == seats).any():
             return shards.withColumn("blocks", given(tried[counts == seats][0]))
-        low, high = max(low, tried[counts > seats].max(initial=0.0)), min(high, tried[counts < seats].min())
+        low, high = max(low, tried[counts > seats].max(initial=0.0)), tried[counts < seats].min(initial=high)
         if high - low <= 1e-14 * high:
             break
         tried = np.linspace(low, high, TRIES + 2)[1:-1]
