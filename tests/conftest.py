@@ -48,16 +48,14 @@ LAUGH = "\U0001f606"  # 😆
 PISTOL = "\U0001f52b"  # 🔫
 
 FIXTURE_TEXTS = [
-    "has no emoji character",
-    f"{SMILE}",
-    f"before {SMILE} after",
-    f"{SMILE} at start of tweet",
-    f"tweet ending in {SMILE}",
-    f"{SMILE} and then two emoji {SMILE}{SMILE}",
-    f"{SMILE} and then two emoji {HEARTS}{HEARTS}",
-    f"has an emoji {SMILE}{LAUGH} after",
-    f"has an emoji before {HEARTS}{SMILE}",
-    f"has an emoji before {HEARTS}{SMILE}{LAUGH} and after",
+    "rain all morning, no symbols",
+    f"{SMILE}{SMILE}",
+    f"coffee {SMILE}",
+    f"{LAUGH} {SMILE} monday again",
+    f"so {HEARTS} much {SMILE}{HEARTS} love",
+    f"late train{SMILE}!",
+    f"{HEARTS}{LAUGH} only others",
+    f"one {SMILE} two {SMILE} three",
 ]
 
 

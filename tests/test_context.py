@@ -12,43 +12,39 @@ from tests.conftest import HEARTS, LAUGH, SMILE
 
 S, H, L = SMILE, HEARTS, LAUGH
 
+#: Post id, word before, target, word after.
 WINDOWS_1 = [
-    (2, "", S, ""),
-    (3, "before", S, "after"),
-    (4, "", S, "at"),
-    (5, "in", S, ""),
-    (6, "", S, "and"),
-    (6, "emoji", S, S),
-    (6, S, S, ""),
-    (7, "", S, "and"),
-    (8, "emoji", S, L),
-    (9, H, S, ""),
-    (10, H, S, L),
+    (2, "", S, S),
+    (2, S, S, ""),
+    (3, "coffee", S, ""),
+    (4, L, S, "monday"),
+    (5, "much", S, H),
+    (6, "train", S, "!"),
+    (8, "one", S, "two"),
+    (8, "two", S, "three"),
 ]
 
+#: The same with two words on each side.
 WINDOWS_2 = [
-    (2, "", "", S, "", ""),
-    (3, "", "before", S, "after", ""),
-    (4, "", "", S, "at", "start"),
-    (5, "ending", "in", S, "", ""),
-    (6, "", "", S, "and", "then"),
-    (6, "two", "emoji", S, S, ""),
-    (6, "emoji", S, S, "", ""),
-    (7, "", "", S, "and", "then"),
-    (8, "an", "emoji", S, L, "after"),
-    (9, "before", H, S, "", ""),
-    (10, "before", H, S, L, "and"),
+    (2, "", "", S, S, ""),
+    (2, "", S, S, "", ""),
+    (3, "", "coffee", S, "", ""),
+    (4, "", L, S, "monday", "again"),
+    (5, H, "much", S, H, "love"),
+    (6, "late", "train", S, "!", ""),
+    (8, "", "one", S, "two", S),
+    (8, S, "two", S, "three", ""),
 ]
 
 
 def test_all_symbol_occurrences(fixture_posts, fixture_symbols):
     got = {r["symbol"]: r["count"] for r in symbol_counts(fixture_posts, fixture_symbols).collect()}
-    assert got == {S: 11, H: 4, L: 2}
+    assert got == {S: 8, H: 3, L: 2}
 
 
 def test_symbol_presence(fixture_posts, fixture_symbols):
     got = {r["symbol"]: r["posts"] for r in symbol_presence_counts(fixture_posts, fixture_symbols).collect()}
-    assert got == {S: 9, H: 3, L: 2}
+    assert got == {S: 6, H: 2, L: 2}
 
 
 def test_windows_1(fixture_posts):
@@ -67,8 +63,8 @@ def test_neighbours_before_after(fixture_posts, fixture_symbols, window):
     windows = context_windows(fixture_posts, S, window)
     before = {r["symbol"]: r["count"] for r in count_symbols(neighbours_at(windows, fixture_symbols, -1, window)).collect()}
     after = {r["symbol"]: r["count"] for r in count_symbols(neighbours_at(windows, fixture_symbols, 1, window)).collect()}
-    assert before == {S: 1, H: 2}
-    assert after == {S: 1, L: 2}
+    assert before == {S: 1, L: 1}
+    assert after == {S: 1, H: 1}
 
 
 def test_bad_position(fixture_posts, fixture_symbols):

@@ -9,21 +9,22 @@ from tests.conftest import HEARTS, LAUGH, SMILE, post_row
 
 def test_summary(fixture_posts, fixture_symbols):
     row = search_summary(fixture_posts, fixture_symbols, SMILE).collect()[0].asDict()
-    assert row == {"total_count": 10, "tweet_count": 9, "match_count": 11, "before_count": 3, "after_count": 3}
+    assert row == {"total_count": 8, "tweet_count": 6, "match_count": 8, "before_count": 2, "after_count": 2}
 
 
 def test_context_search_sections(fixture_posts, fixture_symbols):
     result = context_search(fixture_posts, fixture_symbols, SMILE, window=1, top=15)
     table = {(r["section"], r["item"]): (r["rank"], r["value"]) for r in result.as_table().collect()}
-    assert table[("summary", "match_count")] == (None, 11)
-    assert table[("summary", "total_count")] == (None, 10)
-    assert table[("before", HEARTS)] == (1, 2)
+    assert table[("summary", "match_count")] == (None, 8)
+    assert table[("summary", "total_count")] == (None, 8)
+    assert table[("before", LAUGH)] == (1, 1)
     assert table[("before", SMILE)] == (2, 1)
-    assert table[("after", LAUGH)] == (1, 2)
-    assert table[("all", SMILE)] == (1, 11)
-    assert table[("lang", "en")] == (None, 9)
+    assert table[("after", SMILE)] == (1, 1)
+    assert table[("after", HEARTS)] == (2, 1)
+    assert table[("all", SMILE)] == (1, 8)
+    assert table[("lang", "en")] == (None, 6)
     merged = {r["symbol"]: (r["count_before"], r["count_after"]) for r in result.neighbours().collect()}
-    assert merged == {LAUGH: (None, 2), SMILE: (1, 1), HEARTS: (2, None)}
+    assert merged == {LAUGH: (1, None), SMILE: (1, 1), HEARTS: (None, 1)}
 
 
 def test_edge_rows(spark, fixture_symbols):
