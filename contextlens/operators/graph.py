@@ -92,5 +92,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
         x = chained
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tolerance} after {done} steps")
     total = x.agg(F.sum("x").alias("t")).collect()[0]["t"]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -23,7 +23,10 @@ def run_available(
     output_mode: str = "append",
     name: str | None = None,
 ) -> None:
-    """Process everything available now, in micro-batches, then stop."""
+    """Process everything available now, in micro-batches, then stop.
+
+    Raises an error if rows came after the watermark had passed them, since the results lack these rows.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -31,6 +34,9 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    dropped = sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came later than the watermark allows")
 
 
 def complete_output_to_store(spark: SparkSession, root: str, part: str) -> Callable[[DataFrame, int], None]:
