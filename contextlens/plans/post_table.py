@@ -13,8 +13,9 @@ the stored table.
 A deletion notice is stored as a tombstone row of its id, so a notice that
 arrives before its post still removes the post when it comes, and a touched
 bucket never ends up empty (an empty result would leave its old files in
-place). A merge is idempotent: repeating it after a failure, whether or not
-the first attempt already replaced the buckets, gives the same table.
+place). Repeating a finished merge gives the same table. A merge that is
+stopped while it replaces buckets can lose their stored posts, because the old
+files go before the new ones are in place.
 """
 
 from __future__ import annotations

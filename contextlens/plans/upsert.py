@@ -7,8 +7,9 @@ already merged) and ``quarantine/`` (unparsable lines, per file). A merge
 reads only lines of files not merged before, parses them, lets stored and new
 deliveries of an id compete (greatest capture time, then counts), removes
 deleted ids, and rewrites only the id-range buckets the new records fall in.
-The merged file names are recorded last, so a merge interrupted before that
-is simply repeated; merging the same files again changes nothing.
+The merged file names are recorded last, and merging the same files again
+changes nothing. A merge that is stopped while it replaces buckets can lose
+stored posts.
 """
 
 from __future__ import annotations
