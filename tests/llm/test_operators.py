@@ -55,7 +55,21 @@ def test_repeats_match_brute_force(spark, texts):
         assert sorted(got) == sorted(want)
 
 
-def test_near_duplicates_match_brute_force(spark, texts):
+def family(size, seed):
+    """Copies of one text, each with some words replaced: many link only through others, some with nothing."""
+    random = np.random.default_rng(seed)
+    origin, copies = [f"o{i}" for i in range(150)], []
+    for n in range(size):
+        words = list(origin)
+        for at in random.integers(0, 150, random.integers(1, 5)):
+            words[at] = f"edit{n}x{at}" if n % 3 else f"edit{at}"
+        copies.append(" ".join(words[random.integers(0, 4) :]))
+    return copies
+
+
+@pytest.mark.parametrize("near_copies", [0, 150])
+def test_near_duplicates_match_brute_force(spark, texts, near_copies):
+    texts = texts + family(near_copies, 6)
     sets = []
     for text in texts:
         words = WORD.findall((text or "").lower())
