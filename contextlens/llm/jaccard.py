@@ -11,11 +11,10 @@ on ever fewer things:
 3. Of the groups that share a first shingle, each is compared with the smallest
    one. A family of near copies is linked by this without comparing all pairs.
 4. Where a first shingle still joins sets that are not connected yet, the groups are
-   expanded. Each member is compared with the one that has the fewest shingles of its
-   own, which is the centre of a family of near copies.
+   expanded. Each member is compared with the one that has the fewest first shingles to
+   itself, which is near the centre of a family of near copies.
 5. What is still unconnected is compared pair by pair, but for pairs that differ in too
-   many shingles for certain. Two sets differ at least by the shingles that only one set
-   has, and at least in as many shingles as their parity sketches differ in bits.
+   many shingles for certain: at least as many as their parity sketches differ in bits.
 
 Every comparison is exact, and step 5 leaves no pair out that could connect two
 components. Sets and shingles are known by 64-bit hashes.
@@ -67,8 +66,17 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each cell of hashes a bit that tells whether the set has an odd number of them.
+
+    A bit that differs between two sets stands for at least one shingle that only one of them has.
+    """
+    cells = (shingles % np.uint64(64 * _SKETCH)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=64 * _SKETCH) & 1).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, ranks: Broadcast, threshold: int) -> DataFrame:
-    """For each document its set (``set_id``, ``n``), a hash of its text and the set's first shingles in the common order."""
+    """For each document its set (``set_id``, ``n``), a hash of its text, the set's first shingles in the common order and its parity sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = ranks.value
@@ -85,14 +93,17 @@ def _prefixes(docs: DataFrame, ranks: Broadcast, threshold: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum([len(x) for x in first])]).astype(np.int32)
             prefixes = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first)))
             sizes = pa.array([len(x) for x in sets], pa.int32())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_id"), pa.array(ids), sizes, prefixes], names=["doc_id", "text_id", "set_id", "n", "prefix"])
+            parity = pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))
+            columns = [part.column("doc_id"), part.column("text_id"), pa.array(ids), sizes, prefixes, parity]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_id", "set_id", "n", "prefix", "parity"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
-    return texts.mapInArrow(run, "doc_id long, text_id long, set_id long, n int, prefix array<long>")
+    return texts.mapInArrow(run, "doc_id long, text_id long, set_id long, n int, prefix array<long>, parity array<long>")
 
 
-def _hashes(docs: DataFrame, needed: DataFrame) -> DataFrame:
-    """``text_id, hashes`` (the whole shingle set) of the texts whose ``text_id`` is in ``needed``, and of a few others."""
+def _hashes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``text_id, hashes`` (the whole shingle set) of the texts in ``pairs``, and of a few others."""
+    needed = pairs.select(F.col("text_a").alias("text_id")).union(pairs.select("text_b")).distinct()
     bit = F.pmod("text_id", F.lit(_FILTER_BITS))
     maps = needed.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     wanted = np.zeros((_FILTER_BITS // 32768 + 1, 4096), np.uint8)
@@ -115,14 +126,12 @@ def _hashes(docs: DataFrame, needed: DataFrame) -> DataFrame:
     return texts.groupBy("text_id").agg(F.first("hashes").alias("hashes"))
 
 
-def _with_texts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Of the pairs ``a, b`` of sets those that are similar enough, compared in full."""
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("text_id").alias(f"text_{side}")), side)
-    return saved(pairs, "pairs")
-
-
-def _linked(pairs: DataFrame, hashes: DataFrame, threshold: int) -> DataFrame:
-    """Of the pairs ``a, b`` of sets those that are similar enough, compared in full."""
+    pairs = saved(pairs, "pairs")
+    hashes = _hashes(docs, pairs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,36 +150,6 @@ def _linked(pairs: DataFrame, hashes: DataFrame, threshold: int) -> DataFrame:
     return saved(pairs.join(left, "text_a").join(right, "text_b").select("a", "b", "_x", "_y").mapInArrow(compare, "a long, b long"), "links")
 
 
-def _parities(hashes: DataFrame) -> DataFrame:
-    """``text_id, parity``: for each cell of hashes a bit that tells whether the set has an odd number of them.
-
-    A bit that differs between two sets stands for at least one shingle that only one of them has.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = 64 * _SKETCH
-        for batch in batches:
-            own = [np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(cells) for x in batch.column("hashes")]
-            odd = [np.packbits(np.bincount(x.astype(np.int64), minlength=cells) & 1).view(np.int64) for x in own]
-            yield pa.RecordBatch.from_arrays([batch.column("text_id"), pa.array(odd, pa.list_(pa.int64()))], names=["text_id", "parity"])
-
-    return hashes.mapInArrow(run, "text_id long, parity array<long>")
-
-
-def _single_shingles(hashes: DataFrame, sets: DataFrame) -> DataFrame:
-    """``set_id, single``: how many shingles of each of ``sets`` stand in none of the others; sets without any are left out."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for set_id, own in zip(batch.column("set_id").to_numpy(), batch.column("hashes"), strict=True):
-                found = np.frombuffer(own.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), set_id))], names=["shingle", "set_id"])
-
-    flat = hashes.join(sets.select("set_id", "text_id"), "text_id").select("set_id", "hashes").mapInArrow(spread, "shingle long, set_id long")
-    owners = flat.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("_other"))
-    return owners.where("set_id = _other").groupBy("set_id").agg(F.count("*").alias("single"))
-
-
 def _near_size(a: Column, b: Column, threshold: int) -> Column:
     return (100 * a >= threshold * b) & (100 * b >= threshold * a)
 
@@ -190,7 +169,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     rows = saved(_prefixes(docs, spark.sparkContext.broadcast(steps), threshold), "shingle-sets")
 
     filled = rows.where("n > 0")
-    sets = filled.groupBy("set_id").agg(F.min("text_id").alias("text_id"), F.first("n").alias("n"), F.first(F.xxhash64("prefix")).alias("head"))
+    sets = filled.groupBy("set_id").agg(F.min("text_id").alias("text_id"), F.first("n").alias("n"), F.first(F.xxhash64("prefix")).alias("head"), F.first("parity").alias("parity"))
     leader = F.min("set_id").over(Window.partitionBy("head", "n"))
     sets = saved(sets.withColumn("group_id", leader), "distinct-sets")
 
@@ -204,9 +183,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     near = shared.where((F.col("_first") != F.col("group_id")) & _near_size(F.col("_least"), F.col("n"), threshold))
     members = sets.where("set_id != group_id").select(F.col("group_id").alias("a"), F.col("set_id").alias("b"))
     pairs = near.select(F.col("_first").alias("a"), F.col("group_id").alias("b")).distinct().unionByName(members)
-    pairs = _with_texts(pairs, sets)
-    needed = pairs.select(F.col("text_a").alias("text_id")).union(pairs.select("text_b")).distinct()
-    links = _linked(pairs, _hashes(docs, needed), threshold)
+    links = _linked(pairs, docs, sets, threshold)
     part = connected_components(links)
 
     # What still shares a first shingle without being connected.
@@ -215,40 +192,40 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
         return sets.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
     def unconnected(rows: DataFrame) -> DataFrame:
-        several = rows.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-        return rows.join(several.where("_low != _high").select("token"), "token")
-
+        # Of the shingles that join the same sets one is enough.
+        joined = F.struct(F.count("*"), F.bit_xor(F.xxhash64("set_id"))).alias("_joined")
+        several = rows.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), joined)
+        once = several.where("_low != _high").groupBy("_joined").agg(F.min("token").alias("token"))
+        return saved(rows.join(once.select("token"), "token"), "open-shingles")
+
+    # First shingles that no other set has among its own.
+    alone = F.floor((100 - threshold) * F.col("n") / 100) + 1 - F.count("*").over(Window.partitionBy("group_id"))
     by_group = labelled(part).select("group_id", "set_id", "component")
-    open_ = saved(unconnected(shared.select("token", "group_id", "n").join(by_group, "group_id")), "open-shingles")
-    members = sets.join(open_.select("set_id").distinct(), "set_id")
-    hashes = saved(_hashes(docs, members.select("text_id")), "open-sets")
-    bounds = members.select("set_id", "text_id").join(_parities(hashes), "text_id").drop("text_id")
-    bounds = saved(bounds.join(_single_shingles(hashes, members), "set_id", "left").fillna(0, ["single"]), "bounds")
-    open_ = open_.join(bounds, "set_id")
+    open_ = unconnected(shared.select("token", "group_id", "n", alone.alias("alone")).join(by_group, "group_id"))
+    parities = sets.select("set_id", "parity")
 
     def possible(x: str, y: str) -> Column:
-        n, single = F.col(f"{x}.n") + F.col(f"{y}.n"), F.col(f"{x}.single") + F.col(f"{y}.single")
         parts = [F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(_SKETCH)]
-        enough = (100 - threshold) * n >= (100 + threshold) * F.greatest(single, sum(parts[1:], parts[0]))
+        enough = (100 - threshold) * (F.col(f"{x}.n") + F.col(f"{y}.n")) >= (100 + threshold) * sum(parts[1:], parts[0])
         return enough & _near_size(F.col(f"{x}.n"), F.col(f"{y}.n"), threshold)
 
     # Each set stands in two classes of sizes, so that any two of near size have one in common.
     size = F.floor(F.log("n") / F.log(F.lit(100 / threshold)))
-    classed = open_.withColumn("size", F.explode(F.array(size, size + 1)))
-    centre = F.min(F.struct("single", "set_id", "n", "component", "parity")).alias("c")
+    classed = open_.join(parities, "set_id").withColumn("size", F.explode(F.array(size, size + 1)))
+    centre = F.min(F.struct("alone", "set_id", "n", "component", "parity")).alias("c")
     centres = classed.groupBy("token", "size").agg(centre)
     near = classed.alias("x").join(centres, ["token", "size"]).where((F.col("x.component") != F.col("c.component")) & possible("x", "c"))
-    near = _with_texts(near.select(F.col("c.set_id").alias("a"), F.col("x.set_id").alias("b")).distinct(), sets)
-    links = links.unionByName(_linked(near, hashes, threshold))
+    near = saved(near.select(F.col("c.set_id").alias("a"), F.col("x.set_id").alias("b")).distinct(), "centre-pairs")
+    links = links.unionByName(_linked(near, docs, sets, threshold))
     part = connected_components(links)
 
-    left = saved(unconnected(open_.drop("component").join(labelled(part).select("set_id", "component"), "set_id")), "open-shingles")
+    left = unconnected(open_.drop("component").join(labelled(part).select("set_id", "component"), "set_id")).join(parities, "set_id")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component"))
     rest = left.alias("x").join(left.alias("y"), apart & possible("x", "y"))
     rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    tried = pairs.select("a", "b").unionByName(near.select("a", "b")).select(F.least("a", "b").alias("_a"), F.greatest("a", "b").alias("_b"))
+    tried = pairs.unionByName(near).select(F.least("a", "b").alias("_a"), F.greatest("a", "b").alias("_b"))
     rest = rest.join(tried, (F.least("a", "b") == F.col("_a")) & (F.greatest("a", "b") == F.col("_b")), "left_anti")
-    more = _linked(_with_texts(rest, sets), hashes, threshold)
+    more = _linked(rest, docs, sets, threshold)
     whole = part if more.isEmpty() else connected_components(links.unionByName(more))
 
     smallest = Window.partitionBy("component")
