@@ -1,25 +1,28 @@
 """A stored post table kept in id-range buckets, updated in place by id.
 
-The table lives in ``<root>/rows``, split into buckets ``bucket = id >>
-bucket_bits``. Post ids grow with creation time, so a bucket holds the posts
-of one stretch of time: new posts land in the newest buckets, and a
-re-delivery or a deletion notice touches only the bucket of its id. A merge
-reads only the buckets its ids fall in, combines old and new rows with one
-grouped aggregate (partial maxima are combined before the shuffle by id) and
-replaces exactly those buckets by dynamic partition overwrite, so the work
-of a merge grows with the merged rows and the buckets they touch, not with
-the stored table.
+Rows are split into buckets ``bucket = id >> bucket_bits``. Post ids grow with
+creation time, so a bucket holds the posts of one stretch of time: new posts
+land in the newest buckets, and a re-delivery or a deletion notice touches only
+the bucket of its id. A merge reads only the buckets its ids fall in and combines
+old and new rows with one grouped aggregate, so its work grows with the merged
+rows and the buckets they touch, not with the stored table.
+
+Every merge writes its buckets to a folder of its own, ``<root>/rows/run=<name>``,
+and then adds one file to ``<root>/log`` that says which buckets are now found
+there. Until that file is in place readers see the table as it was, and a merge
+that stops earlier has changed nothing: it can be repeated, and repeating a finished
+merge gives the same table too. Earlier versions of a bucket stay on disk.
+One merge may run at a time.
 
 A deletion notice is stored as a tombstone row of its id, so a notice that
-arrives before its post still removes the post when it comes, and a touched
-bucket never ends up empty (an empty result would leave its old files in
-place). Repeating a finished merge gives the same table. A merge that is
-stopped while it replaces buckets can lose their stored posts, because the old
-files go before the new ones are in place.
+arrives before its post still removes the post when it comes.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -39,23 +42,40 @@ ROW_SCHEMA = StructType(
     [StructField(c, _TYPES.get(c, StringType())) for c in STORED_COLUMNS]
     + [StructField("deleted", BooleanType()), StructField("bucket", LongType())]
 )
-
-
-def _rows_path(root: str) -> str:
-    return f"{root}/rows"
+# ``fresh`` entries start the table anew: what was logged before them no longer counts.
+LOG_SCHEMA = "version long, bucket long, run string, fresh boolean"
 
 
 def ensure_table(spark: SparkSession, root: str) -> None:
-    """Create the (empty) bucketed table folder on first use."""
+    """Create the log of an empty table on first use."""
     try:
-        spark.read.schema(ROW_SCHEMA).parquet(_rows_path(root)).schema
-    except Exception:  # the folder does not exist yet
-        spark.createDataFrame([], ROW_SCHEMA).write.partitionBy("bucket").parquet(_rows_path(root))
+        _log(spark, root)
+    except AnalysisException:  # the folder does not exist yet
+        spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{root}/log")
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
+
+
+def bucket_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Where the current rows of each bucket lie: one entry per stretch of time that the table covers."""
+    log = _log(spark, root)
+    start = log.where("fresh").agg(F.max("version")).first()[0] or 0
+    newest = log.where(F.col("version") >= start).groupBy("bucket").agg(F.max_by("run", "version").alias("run"))
+    return {r["bucket"]: f"{root}/rows/run={r['run']}/bucket={r['bucket']}" for r in newest.collect()}
+
+
+def _read(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], ROW_SCHEMA)
+    rows = spark.read.schema(ROW_SCHEMA).option("basePath", f"{root}/rows").parquet(*folders)
+    return rows.select(*ROW_SCHEMA.names)
 
 
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every stored row, tombstones included, with its ``bucket``."""
-    return spark.read.schema(ROW_SCHEMA).parquet(_rows_path(root))
+    return _read(spark, root, list(bucket_folders(spark, root).values()))
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
@@ -102,9 +122,28 @@ def merged_rows(rows: DataFrame, keep: str = "latest") -> DataFrame:
     return merged.select(*[F.col(f"_r.{c}").alias(c) if c != "id" else F.col("id") for c in STORED_COLUMNS], "_r.deleted", "bucket")
 
 
+def write_buckets(rows: DataFrame, root: str) -> str:
+    """Write merged rows beside the stored ones and return the name of their run; readers don't see them yet."""
+    run = f"m{uuid.uuid4().hex}"
+    rows.write.partitionBy("bucket").parquet(f"{root}/rows/run={run}")
+    return run
+
+
+def commit_buckets(spark: SparkSession, root: str, buckets: list[int], run: str, fresh: bool = False) -> None:
+    """Make a run's ``buckets`` the current ones, by one new file in the log."""
+    version = (_log(spark, root).agg(F.max("version")).first()[0] or 0) + 1
+    entries = spark.createDataFrame([(version, b, run, fresh) for b in buckets], LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+
+def _buckets(rows: DataFrame) -> list[int]:
+    return [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+
+
 def write_table(spark: SparkSession, root: str, rows: DataFrame, keep: str = "latest") -> None:
     """Replace the whole table by the merged ``rows`` (table rows with ``bucket``)."""
-    merged_rows(rows, keep).write.mode("overwrite").partitionBy("bucket").parquet(_rows_path(root))
+    ensure_table(spark, root)
+    commit_buckets(spark, root, _buckets(rows), write_buckets(merged_rows(rows, keep), root), fresh=True)
 
 
 def merge_into_buckets(spark: SparkSession, root: str, incoming: DataFrame, keep: str = "latest") -> None:
@@ -113,9 +152,10 @@ def merge_into_buckets(spark: SparkSession, root: str, incoming: DataFrame, keep
     The touched bucket numbers are gathered on the Spark driver: at most one
     per stretch of time the merged rows cover.
     """
-    buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not buckets:
+    touched = _buckets(incoming)
+    if not touched:
         return
-    stored = stored_rows(spark, root).where(F.col("bucket").isin(buckets))
-    out = merged_rows(stored.unionByName(incoming), keep)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(_rows_path(root))
+    folders = bucket_folders(spark, root)
+    stored = _read(spark, root, [folders[b] for b in touched if b in folders])
+    run = write_buckets(merged_rows(stored.unionByName(incoming), keep), root)
+    commit_buckets(spark, root, touched, run)

@@ -8,8 +8,7 @@ reads only lines of files not merged before, parses them, lets stored and new
 deliveries of an id compete (greatest capture time, then counts), removes
 deleted ids, and rewrites only the id-range buckets the new records fall in.
 The merged file names are recorded last, and merging the same files again
-changes nothing. A merge that is stopped while it replaces buckets can lose
-stored posts.
+changes nothing, so a merge that was stopped is simply repeated.
 """
 
 from __future__ import annotations
@@ -49,7 +48,7 @@ def merge_files(spark: SparkSession, root: str, lines: DataFrame) -> int:
     if new_files.isEmpty():
         return done.distinct().count()
     status = line_status(new_lines)
-    bad = status.where(F.col("status").isin("malformed", "bad_type")).select("file_name", "line_no", "line", "reason")
+    bad = status.where(F.col("status") == "malformed").select("file_name", "line_no", "line", "reason")
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{root}/quarantine")
     records = parse_post_lines(new_lines, keep=("file_name",))
     merge_into_buckets(spark, root, incoming_rows(records, with_notices=True))

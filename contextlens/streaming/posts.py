@@ -2,9 +2,9 @@
 
 Each micro-batch is merged into a bucketed post table
 (:mod:`contextlens.plans.post_table`): only the buckets its ids fall in are
-read and replaced, so a batch costs what its rows touch. Replaying a finished
-batch gives the same table; one that is stopped while it replaces buckets can
-lose stored posts.
+read and replaced, so a batch costs what its rows touch. A batch that was
+stopped half-way has changed nothing, and replaying a finished one gives the
+same table.
 """
 
 from __future__ import annotations

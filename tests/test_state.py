@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from contextlens.operators.dedup import apply_deletions, earliest_by_id, latest_by_id
 from contextlens.operators.symbols import symbol_counts
+from contextlens.plans import post_table
 from contextlens.plans.search import neighbour_table
-from contextlens.plans.post_table import BUCKET_BITS
 from contextlens.plans.upsert import merge_files, read_store, start_store
 from contextlens.sources.lexicon import lexicon_from_pairs, read_lexicon_json, resolve_names, resolve_symbol, symbol_set
 from contextlens.sources.posts import POST_SCHEMA
@@ -112,6 +112,30 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(root, "quarantine")).count() == 1
 
 
+@pytest.mark.parametrize("keep", ["latest", "first"])
+def test_interrupted_merge_is_repeated(spark, scratch_dir, monkeypatch, keep):
+    rows = lambda *posts: post_table.incoming_rows(_posts(spark, list(posts)), with_notices=True)
+    stored = rows(post_row(id=1, text="a", timestamp_ms="5"), post_row(id=2, text="b", timestamp_ms="5"))
+    new = rows(post_row(id=2, text="b", retweet_count=3, timestamp_ms="9"), post_row(id=3, text="c", timestamp_ms="1"))
+    read = lambda root: sorted(map(tuple, post_table.current_table(spark, root).collect()), key=repr)
+    whole, stopped = (os.path.join(scratch_dir, n) for n in ("whole", "stopped"))
+    for root in (whole, stopped):
+        post_table.write_table(spark, root, stored, keep)
+    before = read(stopped)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(post_table, "commit_buckets", stop)
+        with pytest.raises(RuntimeError):
+            post_table.merge_into_buckets(spark, stopped, new, keep)
+    assert read(stopped) == before
+    for root in (whole, stopped):
+        post_table.merge_into_buckets(spark, root, new, keep)
+    assert read(stopped) == read(whole) != before
+
+
 def test_incremental_counts_equal_full_recount(spark, scratch_dir):
     lexicon = lexicon_from_pairs(spark, [(SMILE, "s"), (HEARTS, "h"), (LAUGH, "l")])
     symbols = symbol_set(lexicon)
@@ -192,13 +216,13 @@ def test_stream_only_touched_buckets_are_rewritten(spark, scratch_dir):
     ]
     run = lambda s, r, c: post_streams.maintain_current_posts(spark, s, r, c)
     source, root, checkpoint = (os.path.join(scratch_dir, n) for n in ("src", "store", "cp"))
-    far_bucket = os.path.join(root, "rows", f"bucket={far >> BUCKET_BITS}")
     _posts(spark, chunks[0]).write.mode("append").parquet(source)
     run(spark.readStream.schema(POST_SCHEMA).parquet(source), root, checkpoint)
-    before = sorted(os.listdir(far_bucket))
+    before = post_table.bucket_folders(spark, root)
     _posts(spark, chunks[1]).write.mode("append").parquet(source)
     current = run(spark.readStream.schema(POST_SCHEMA).parquet(source), root, checkpoint)
-    assert sorted(os.listdir(far_bucket)) == before
+    after = post_table.bucket_folders(spark, root)
+    assert {b for b in after if after[b] != before.get(b)} == {0}
     assert {r["id"] for r in current.collect()} == {1, 2, far}
 
 
