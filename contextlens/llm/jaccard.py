@@ -170,15 +170,18 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
 
     filled = rows.where("n > 0")
     sets = filled.groupBy("set_id").agg(F.min("text_id").alias("text_id"), F.first("n").alias("n"), F.first(F.xxhash64("prefix")).alias("head"), F.first("parity").alias("parity"))
-    leader = F.min("set_id").over(Window.partitionBy("head", "n"))
-    sets = saved(sets.withColumn("group_id", leader), "distinct-sets")
-
-    leaders = sets.where("set_id = group_id").select("set_id")
-    prefixes = filled.select("set_id", "n", "prefix").join(leaders, "set_id").groupBy("set_id").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    tokens = prefixes.select(F.col("set_id").alias("group_id"), "n", F.explode("prefix").alias("token"))
+    alike = Window.partitionBy("head", "n")
+    sets = saved(sets.select("*", F.min("set_id").over(alike).alias("group_id"), (F.count("*").over(alike) > 1).alias("several")), "distinct-sets")
+
+    leaders = sets.where("set_id = group_id").select("set_id", "several")
+    prefixes = filled.select("set_id", "n", "prefix").join(leaders, "set_id").groupBy("set_id", "several").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    # Members that are unlike their leader can be alike: one shingle of each group of several joins them in any case.
+    within = F.col("several") & (F.col("token") == F.col("prefix")[0])
+    tokens = prefixes.select(F.col("set_id").alias("group_id"), "n", "several", "prefix", F.explode("prefix").alias("token"))
+    tokens = tokens.select("group_id", "n", "token", within.alias("within"))
     bucket = Window.partitionBy("token").orderBy("n", "group_id")
     tokens = tokens.select("*", F.first("group_id").over(bucket).alias("_first"), F.first("n").over(bucket).alias("_least"), F.lead("n").over(bucket).alias("_more"))
-    shared = saved(tokens.where("_first != group_id or _more is not null"), "shared-shingles")
+    shared = saved(tokens.where("_first != group_id or _more is not null or within"), "shared-shingles")
 
     near = shared.where((F.col("_first") != F.col("group_id")) & _near_size(F.col("_least"), F.col("n"), threshold))
     members = sets.where("set_id != group_id").select(F.col("group_id").alias("a"), F.col("set_id").alias("b"))

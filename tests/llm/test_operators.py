@@ -67,9 +67,8 @@ def family(size, seed):
     return copies
 
 
-@pytest.mark.parametrize("near_copies", [0, 150])
-def test_near_duplicates_match_brute_force(spark, texts, near_copies):
-    texts = texts + family(near_copies, 6)
+def components(texts):
+    """For each text its number of shingles and the first text that links reach, by comparing all pairs."""
     sets = []
     for text in texts:
         words = WORD.findall((text or "").lower())
@@ -79,10 +78,30 @@ def test_near_duplicates_match_brute_force(spark, texts, near_copies):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return {(i, len(sets[i]), group[i]) for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("near_copies", [0, 150])
+def test_near_duplicates_match_brute_force(spark, texts, near_copies):
+    texts = texts + family(near_copies, 6)
+    want = components(texts)
     found = jaccard.near_duplicates(documents(spark, texts)).collect()
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), group[i]) for i in range(len(texts))}
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == want
     kept = jaccard.one_of_each_group(documents(spark, texts))
-    assert {r.doc_id for r in kept.collect()} == set(group)
+    assert {r.doc_id for r in kept.collect()} == {first for _, _, first in want}
+
+
+def test_near_duplicates_unlike_their_group_leader(spark, monkeypatch):
+    # With equal counts only the hashes order the shingles, so unlike sets often have the same first ones.
+    monkeypatch.setattr(jaccard, "shingle_counts", lambda docs: np.zeros(jaccard.CELLS))
+    random, texts = np.random.default_rng(8), []
+    for n in range(300):
+        words = [f"f{n}w{i}" for i in range(random.integers(13, 21))]
+        for copy in range(3):
+            at = random.choice([0, 1, len(words) - 2, len(words) - 1])
+            texts.append(" ".join([*words[:at], f"f{n}c{copy}", *words[at + 1 :]]))
+    found = jaccard.near_duplicates(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == components(texts)
 
 
 def test_packing_keeps_every_token(spark, texts):
