@@ -3,9 +3,10 @@
 A page becomes a small tree of block elements; a run of alike neighbours counts as
 one. The commonest tree of a host is its wrapper. Simple tree matching aligns
 every other tree with it, so that the same slot can be compared across all pages:
-slots whose text stays the same belong to the template, slots whose text varies can
-hold content. Slots that name themselves as navigation, adverts, forms, comments or
-the like are never content, and text inside an article is never template.
+slots and passages that stay the same belong to the template, slots whose text varies can
+hold content. Elements that name themselves as navigation, adverts, forms, comments or
+the like are no content. Article and main elements
+only count where the host's pages don't show whether a slot varies.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import html
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,7 +34,7 @@ INLINE = frozenset(
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never belong to the main text.
-ASIDE = frozenset("nav footer aside form menu dialog".split())
+ASIDE = frozenset("nav footer aside menu dialog".split())
 #: Words in class, id or role that mark such parts.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header menu modal nav navbar navigation newsletter notice popup promo promotion related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -147,40 +149,71 @@ def aligned(page: str, wrapper: str) -> dict[int, int]:
 
 
 @lru_cache(maxsize=20_000)
-def _set_aside(line: str) -> bool:
-    steps = [step.partition(".") for step in line.split("\t")]
-    in_article = any(tag in ("article", "main") for tag, _, _ in steps)
-    return any(
-        tag in ASIDE or tag == "header" and not in_article or not ASIDE_NAMES.isdisjoint(re.findall(r"[a-z]+", names))
-        for tag, _, names in steps
-        if tag not in ("html", "body")
-    )
+def _kind(step: str) -> str:
+    """Why an element may be no content: its ``tag``, its ``name``, being a ``header``; else empty."""
+    tag, _, names = step.partition(".")
+    words = ASIDE_NAMES.intersection(re.findall(r"[a-z]+", names))
+    if tag in ("html", "body"):
+        return ""
+    if tag in ASIDE:
+        return "tag"
+    if tag == "form" or words - {"header"}:
+        return "name"
+    return "header" if tag == "header" or words else ""
 
 
-def main_text(page: str | None, wrapper: str, template: frozenset[int]) -> str:
-    """The blocks of a page that are neither set apart by name nor template, joined by line feeds.
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(step.partition(".")[0] in ("article", "main") for step in path)
 
-    If the page has an article or main element, only text in there counts.
+
+def _set_aside(sizes: dict[tuple[str, ...], int]) -> set[tuple[str, ...]]:
+    """The elements that are no content, given the length of the text that isn't template by path.
+
+    A header stays if it is part of an article.
+    """
+    marks = {path: [path[:k] for k in range(1, len(path) + 1) if _kind(path[k - 1])] for path in sizes}
+    aside = {element for elements in marks.values() for element in elements}
+    for element in sorted(aside, key=len, reverse=True):
+        if _kind(element[-1]) == "header" and _in_article(element):
+            aside.discard(element)
+    return aside
+
+
+def _text_id(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(page: str | None, wrapper: str, slots: dict[int, bool], repeated: frozenset[tuple[int, int]]) -> str:
+    """The blocks of a page that are neither set aside nor template, joined by line feeds.
+
+    ``slots`` tells of the wrapper's known slots whether they vary; ``repeated`` has the slots and hashes of
+    texts that most pages have there. Blocks in unknown slots are left out if they stand beside an
+    article or main element that has most of the text.
     """
     found = blocks(page)
     lines, _ = shape(found)
     match = aligned(lines, wrapper)
     number = {line: i for i, line in enumerate(lines.split("\n"))}
-    paths = ["\t".join(path) for path, _ in found]
-    articles = [bool(re.search(r"(^|\t)(article|main)([.\t]|$)", p)) for p in paths]
-    kept = [
-        text
-        for (_, text), path, inside in zip(found, paths, articles, strict=True)
-        if not _set_aside(path) and (inside if any(articles) else match.get(number[path]) not in template)
-    ]
-    return "\n".join(kept)
+    own = []
+    for path, text in found:
+        slot = match.get(number["\t".join(path)], -1)
+        if slots.get(slot, True) and (slot, _text_id(text)) not in repeated:
+            own.append((path, text, slot in slots))
+    sizes: dict[tuple[str, ...], int] = {}
+    for path, text, _ in own:
+        sizes[path] = sizes.get(path, 0) + len(text)
+    aside = _set_aside(sizes)
+    own = [(path, text, known) for path, text, known in own if not any(path[:k] in aside for k in range(1, len(path) + 1))]
+    inside = sum(len(text) for path, text, _ in own if _in_article(path))
+    hint = 2 * inside > sum(len(text) for _, text, _ in own)
+    return "\n".join(text for path, text, known in own if known or not hint or _in_article(path))
 
 
 def extract(pages: DataFrame, constant: float = 0.5, least_pages: int = 4) -> DataFrame:
     """``page_id, url, text, n_chars`` for every page.
 
     A slot is template if one and the same text fills it on more than ``constant`` of the host's
-    pages, given at least ``least_pages`` of them. A null or empty page has an empty text; pages
+    pages, given at least ``least_pages`` of them; so is a single block that as many pages have there. A null or empty page has an empty text; pages
     without a host share one wrapper. Repeated rows stay. Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
@@ -192,11 +225,11 @@ def extract(pages: DataFrame, constant: float = 0.5, least_pages: int = 4) -> Da
             for page in batch.column("html").to_pylist():
                 lines, texts = shape(blocks(page))
                 trees.append(lines)
-                slots.append(["\n".join(texts[i]) for i in range(len(texts))])
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string()), pa.array(slots, pa.list_(pa.string()))], names=["host", "tree", "slots"])
+                slots.append([[_text_id("\n".join(texts[i])), *{_text_id(t) for t in texts[i]}] for i in range(len(texts))])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string()), pa.array(slots, pa.list_(pa.list_(pa.int64())))], names=["host", "tree", "slots"])
 
-    seen = rows.select("host", "html").mapInArrow(shapes, "host string, tree string, slots array<string>")
-    seen = saved(seen.select("host", "tree", F.transform("slots", lambda t: F.xxhash64(t)).alias("slots")), "page-shapes")
+    # For each slot the hash of its whole text, then those of its blocks.
+    seen = saved(rows.select("host", "html").mapInArrow(shapes, "host string, tree string, slots array<array<long>>"), "page-shapes")
     counts = seen.groupBy("host", "tree").agg(F.count("*").alias("n"))
     first = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("n"), "tree"))
     wrappers = counts.withColumn("_first", first).where("_first = 1").select("host", F.col("tree").alias("wrapper"))
@@ -204,23 +237,28 @@ def extract(pages: DataFrame, constant: float = 0.5, least_pages: int = 4) -> Da
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("tree", "wrapper", "slots")]
-            slots = [[{"slot": w, "text": s[p]} for p, w in aligned(t, x).items()] for t, x, s in zip(*columns, strict=True)]
-            kind = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.int64())]))
+            slots = [[{"slot": w, "whole": not i, "text": x} for p, w in aligned(t, y).items() for i, x in enumerate(s[p])] for t, y, s in zip(*columns, strict=True)]
+            kind = pa.list_(pa.struct([("slot", pa.int32()), ("whole", pa.bool_()), ("text", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(slots, kind)], names=["host", "slots"])
 
-    filled = seen.join(wrappers, "host").mapInArrow(align, "host string, slots array<struct<slot:int,text:long>>")
-    filled = filled.select("host", F.inline("slots")).groupBy("host", "slot", "text").agg(F.count("*").alias("n"))
-    slots = filled.groupBy("host", "slot").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-    still = slots.where((F.col("n") >= least_pages) & (F.col("most") > constant * F.col("n")))
-    template = still.groupBy("host").agg(F.sort_array(F.collect_set("slot")).alias("template"))
-    wrappers = wrappers.join(template, "host", "left")
+    filled = seen.join(wrappers, "host").mapInArrow(align, "host string, slots array<struct<slot:int,whole:boolean,text:long>>")
+    filled = filled.select("host", F.inline("slots")).groupBy("host", "slot", "whole", "text").agg(F.count("*").alias("n"))
+    slots = filled.where("whole").groupBy("host", "slot").agg(F.sum("n").alias("pages"), F.max("n").alias("most")).where(F.col("pages") >= least_pages)
+    varies = F.col("most") <= constant * F.col("pages")
+    common = filled.where(~F.col("whole") & (F.col("n") > constant * least_pages)).join(slots, ["host", "slot"]).where(F.col("n") > constant * F.col("pages"))
+    known = slots.groupBy("host").agg(F.collect_list(F.struct("slot", varies.alias("varies"))).alias("slots"))
+    repeated = common.groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("repeated"))
+    wrappers = wrappers.join(known, "host", "left").join(repeated, "host", "left")
 
     schema = "page_id long, url string, text string, n_chars long"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("html", "wrapper", "template")]
-            texts = [main_text(h, w, frozenset(t or ())) for h, w, t in zip(*columns, strict=True)]
+            columns = [batch.column(c).to_pylist() for c in ("html", "wrapper", "slots", "repeated")]
+            texts = [
+                main_text(h, w, {x["slot"]: x["varies"] for x in s or ()}, frozenset((x["slot"], x["text"]) for x in r or ()))
+                for h, w, s, r in zip(*columns, strict=True)
+            ]
             arrays = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(arrays, names=["page_id", "url", "text", "n_chars"])
 

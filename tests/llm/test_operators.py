@@ -183,6 +183,25 @@ def test_page_text_leaves_out_menus(spark):
     assert found == {i: f"Title {i}\nText & more {i}" for i in range(6)} | {9: ""}
 
 
+STORY = "<h1>Title {0}</h1><p>Story {0} about the old harbour and its many boats.</p><p>It goes on {0} for another line.</p>"
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div class='post'>" + STORY + "</div><section class='comments'><article>Reader {0} says hello</article></section>",
+        "<article>" + STORY + "<div>Read our terms</div><p>All rights reserved</p></article>",
+    ],
+    ids=["comments-in-articles", "constant-notices"],
+)
+def test_page_text_follows_varying_slots(spark, body):
+    page = "<html><body><header><h1>The Site</h1></header>" + body + "<div>Imprint</div></body></html>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(6)]
+    found = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "Title {0}\nStory {0} about the old harbour and its many boats.\nIt goes on {0} for another line."
+    assert found == {i: story.format(i) for i in range(6)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
