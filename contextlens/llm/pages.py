@@ -5,7 +5,7 @@ one. The commonest tree of a host is its wrapper. Simple tree matching aligns
 every other tree with it, so that the same slot can be compared across all pages:
 slots and passages that stay the same belong to the template, slots whose text varies can
 hold content. Elements that name themselves as navigation, adverts, forms, comments or
-the like are no content. Article and main elements
+the like are no content, unless they hold the page's main text. Article and main elements
 only count where the host's pages don't show whether a slot varies.
 """
 
@@ -35,6 +35,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never belong to the main text.
 ASIDE = frozenset("nav footer aside menu dialog".split())
+#: An element set aside for its name holds the main text if its text is this many times as long as what is left beside it.
+MAIN_SHARE = 10
 #: Words in class, id or role that mark such parts.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header menu modal nav navbar navigation newsletter notice popup promo promotion related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -166,16 +168,28 @@ def _in_article(path: tuple[str, ...]) -> bool:
     return any(step.partition(".")[0] in ("article", "main") for step in path)
 
 
-def _set_aside(sizes: dict[tuple[str, ...], int]) -> set[tuple[str, ...]]:
+def _set_aside(sizes: dict[tuple[str, ...], int], titles: set[tuple[str, ...]]) -> set[tuple[str, ...]]:
     """The elements that are no content, given the length of the text that isn't template by path.
 
-    A header stays if it is part of an article.
+    A header stays if it is part of an article or holds one of ``titles``. An element set aside for its
+    name stays if it holds nearly all text, as a form or a named wrapper around the whole page does.
     """
     marks = {path: [path[:k] for k in range(1, len(path) + 1) if _kind(path[k - 1])] for path in sizes}
     aside = {element for elements in marks.values() for element in elements}
     for element in sorted(aside, key=len, reverse=True):
-        if _kind(element[-1]) == "header" and _in_article(element):
+        k, kind = len(element), _kind(element[-1])
+        if kind == "header" and (_in_article(element) or any(t[:k] == element for t in titles)):
             aside.discard(element)
+        elif kind == "name":
+            within = beside = 0
+            for path, size in sizes.items():
+                against = [m for m in marks[path] if m in aside]
+                if path[:k] == element:
+                    within += size if len(path) > k and against[-1] == element else 0
+                elif all(element[: len(m)] == m for m in against):
+                    beside += size
+            if within > MAIN_SHARE * beside:
+                aside.discard(element)
     return aside
 
 
@@ -202,7 +216,7 @@ def main_text(page: str | None, wrapper: str, slots: dict[int, bool], repeated:
     sizes: dict[tuple[str, ...], int] = {}
     for path, text, _ in own:
         sizes[path] = sizes.get(path, 0) + len(text)
-    aside = _set_aside(sizes)
+    aside = _set_aside(sizes, {path for path, _, known in own if known and re.match(r"h[1-6]\b", path[-1])} if own else set())
     own = [(path, text, known) for path, text, known in own if not any(path[:k] in aside for k in range(1, len(path) + 1))]
     inside = sum(len(text) for path, text, _ in own if _in_article(path))
     hint = 2 * inside > sum(len(text) for _, text, _ in own)

@@ -191,8 +191,12 @@ STORY = "<h1>Title {0}</h1><p>Story {0} about the old harbour and its many boats
     [
         "<div class='post'>" + STORY + "</div><section class='comments'><article>Reader {0} says hello</article></section>",
         "<article>" + STORY + "<div>Read our terms</div><p>All rights reserved</p></article>",
+        "<form><div class='menu'>Menu {0}</div><div>" + STORY + "</div></form>",
+        "<div class='site has-sidebar'><div class='sidebar'>Latest {0}</div><div>" + STORY + "</div></div>",
+        "<div>" + STORY.replace("<h1>", "<header class='entry-header'><h1>").replace("</h1>", "</h1></header>") + "</div>",
+        "<article>" + STORY.replace("<h1>", "<div class='entry-header'><h1>").replace("</h1>", "</h1></div>") + "</article>",
     ],
-    ids=["comments-in-articles", "constant-notices"],
+    ids=["comments-in-articles", "constant-notices", "whole-page-form", "has-sidebar", "entry-header", "entry-header-in-article"],
 )
 def test_page_text_follows_varying_slots(spark, body):
     page = "<html><body><header><h1>The Site</h1></header>" + body + "<div>Imprint</div></body></html>"
