@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words as a regular expression, the same rule as ``words``.
@@ -124,3 +124,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def shipped(spark: SparkSession, content: bytes, name: str) -> str:
+    """Write one file in the shared work folder and give every executor a copy, also those that join later.
+
+    Returns the name by which tasks find it with ``SparkFiles.get``.
+    """
+    from contextlens.session import work_folder
+
+    path = work_folder(spark, name)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    out.write(content)
+    out.close()
+    spark.sparkContext.addFile(path)
+    return path.rpartition("/")[2]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contextlens.llm import fingerprints as prints
-from contextlens.llm import jaccard, language, mixing, neighbours, packing, pages, quality, repeats, toxicity
+from contextlens.llm import encoding, jaccard, language, mixing, neighbours, packing, pages, quality, repeats, toxicity
 from contextlens.llm.blocks import saved
 
 
@@ -72,3 +72,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return jaccard.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    vocabulary = encoding.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    decoded = encoding.decode(encoding.encode(_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
