@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contextlens.llm import fingerprints as prints
-from contextlens.llm import encoding, jaccard, language, mixing, neighbours, packing, pages, quality, repeats, toxicity
+from contextlens.llm import encoding, jaccard, language, manifest, mixing, neighbours, packing, pages, quality, repeats, toxicity
 from contextlens.llm.blocks import saved
 
 
@@ -84,3 +85,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree of the table, checked with a third of the texts put into lower case."""
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return manifest.verify(_table(spark, data_dir, "documents"), tampered, lowered)
