@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contextlens.llm import fingerprints as prints
-from contextlens.llm import encoding, jaccard, language, manifest, mixing, neighbours, packing, pages, quality, repeats, toxicity
+from contextlens.llm import alignment, encoding, jaccard, language, manifest, mixing, neighbours, packing, pages, quality, repeats, toxicity
 from contextlens.llm.blocks import saved
 
 
@@ -92,3 +92,9 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     return manifest.verify(_table(spark, data_dir, "documents"), tampered, lowered)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer line up in every document."""
+    left, right = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align(_table(spark, data_dir, "documents"), left, right)
