@@ -14,11 +14,11 @@ group of rows grows with the corpus.
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contextlens.llm.blocks import saved, text_slices
-from contextlens.llm.encoding import Vocabulary
+from contextlens.llm.encoding import Encoder, Vocabulary, character_kinds
+from contextlens.llm.transducer import Transducer
 
 #: Documents and bytes of text in a container.
 DOCUMENTS, BYTES = 1 << 16, 8 << 20
 #: From one blank that follows a word to the next. No token of either tokenizer crosses from one chunk to another.
 CHUNK = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?| \s*\Z")
 #: Chunks whose ids a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 #: Between two ids of a side, between the sides, and between groups.
 SIGNS = ",|;"
 
@@ -42,37 +43,44 @@ SIGNS = ",|;"
 class Tokenizers:
     """Both tokenizers, with the bytes of their tokens: ``left`` a byte-level BPE file, ``right`` a sentencepiece model."""
 
-    def __init__(self, left: str, right: str) -> None:
+    def __init__(self, left: str, right: str, kinds: np.ndarray) -> None:
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self.left, self.right = Tokenizer.from_file(left), SentencePieceProcessor(model_file=right)
-        self.left.encode_special_tokens = True
-        self.left_bytes = Vocabulary.read(left).token_bytes
+        vocabulary = Vocabulary.read(left)
+        self.left_bytes = vocabulary.token_bytes
+        self.left = Encoder(Vocabulary(vocabulary.tokens, {}), Transducer.of({}), kinds)
+        self.right = SentencePieceProcessor(model_file=right)
         pieces = [self.right.id_to_piece(k) for k in range(self.right.get_piece_size())]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError(f"{right} has pieces that go on after a blank")
         self.right_bytes = [bytes([int(p[1:-1], 16)]) if self.right.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
-        self._memory: dict[str, tuple[list[int], list[int]] | None] = {}
-
-    def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
-        """Both tokenizers' ids of each text with a blank before it; none where the tokens don't spell the text."""
+        #: The ids of each chunk as 32-bit numbers.
+        self._left_ids: dict[str, bytes] = {}
+        self._right_ids: dict[str, bytes] = {}
+        self._unspelled: set[str] = set()
+
+    def _learn(self, chunks: list[str]) -> None:
+        ids, places = self.left.encode(pa.array(chunks, pa.string()))
+        packed = ids.astype(np.int32).tobytes()
+        self._left_ids.update(zip(chunks, (packed[4 * a : 4 * b] for a, b in pairwise(places.tolist())), strict=True))
+        found = self.right.encode([chunk[1:] for chunk in chunks], num_threads=1)  # it puts a blank before each
+        self._right_ids.update(zip(chunks, (array("i", ids).tobytes() for ids in found), strict=True))
+        # No character grows when a token stands for another one, so differences can't cancel out.
+        if b"".join(map(self.right_bytes.__getitem__, chain.from_iterable(found))) != "".join(chunks).encode():
+            self._unspelled.update(c for c, ids in zip(chunks, found, strict=True) if b"".join(map(self.right_bytes.__getitem__, ids)) != c.encode())
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Both tokenizers' ids (32-bit) of each text with a blank before it; none where the tokens don't spell the text."""
         chunks = [CHUNK.findall(f" {text}") if text else [] for text in texts]
-        if len(self._memory) > REMEMBERED:
-            self._memory.clear()
-        fresh = list(set(chain.from_iterable(chunks)).difference(self._memory))
-        left = self.left.encode_batch_fast(fresh, add_special_tokens=False)
-        right = self.right.encode([chunk[1:] for chunk in fresh], num_threads=1)
-        for chunk, one, two in zip(fresh, left, right, strict=True):
-            spelled = b"".join(map(self.left_bytes.__getitem__, one.ids)), b"".join(map(self.right_bytes.__getitem__, two))
-            self._memory[chunk] = (one.ids, two) if spelled == (chunk.encode(),) * 2 else None
-        found = []
-        for own in chunks:
-            parts = list(map(self._memory.__getitem__, own))
-            parts = [] if None in parts else parts
-            found.append(([i for part in parts for i in part[0]], [i for part in parts for i in part[1]]))
-        return found
+        if len(self._left_ids) > REMEMBERED:
+            for memory in (self._left_ids, self._right_ids, self._unspelled):
+                memory.clear()
+        fresh = set(chain.from_iterable(chunks)).difference(self._left_ids)
+        if fresh:
+            self._learn(list(fresh))
+        if self._unspelled:
+            chunks = [own if self._unspelled.isdisjoint(own) else [] for own in chunks]
+        return [(b"".join(map(self._left_ids.__getitem__, own)), b"".join(map(self._right_ids.__getitem__, own))) for own in chunks]
 
 
 def aligned(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +151,10 @@ def _rows(**columns: object) -> pa.RecordBatch:
 def index(docs: DataFrame, left: str, right: str) -> DataFrame:
     """The inverted index of all documents, in containers, with a row for every document and for every pair."""
 
+    shared = docs.sparkSession.sparkContext.broadcast(character_kinds())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = Tokenizers(left, right)
+        both = Tokenizers(left, right, shared.value)
         left_sizes, right_sizes = (np.array([len(t) for t in own]) for own in (both.left_bytes, both.right_bytes))
         texts = [f"{k}{sign}" for k in range(max(len(left_sizes), len(right_sizes))) for sign in SIGNS]
         container, size, room = TaskContext.get().partitionId() << 32, 0, BYTES
@@ -168,18 +178,18 @@ def index(docs: DataFrame, left: str, right: str) -> DataFrame:
                 container, size, room = container + 1, 0, BYTES
                 rows, pairs, places = [], [], []
             encoded = both.encode(part.column("text").to_pylist())
-            one, two = (np.fromiter(chain.from_iterable(own), np.int64) for own in zip(*encoded, strict=True))
+            one, two = (np.frombuffer(b"".join(own), np.int32).astype(np.int64) for own in zip(*encoded, strict=True))
             last_one, last_two = aligned(one, two, left_sizes, right_sizes)
             signed = groups_in_order(one, two, last_one, last_two)
-            ends_one = np.cumsum([len(a) for a, _ in encoded])
+            ends_one = np.cumsum([len(a) // 4 for a, _ in encoded])
             n_groups = np.diff(np.searchsorted(last_one, ends_one), prepend=0)
             pairs.append(one[last_one] << 24 | two[last_two])
             places.append(np.repeat(np.arange(size, size + len(part)), n_groups))
             start = 0
             for doc_id, (a, b), n in zip(part.column("doc_id").to_pylist(), encoded, n_groups.tolist(), strict=True):
-                end = start + len(a) + len(b)
+                end = start + (len(a) + len(b)) // 4
                 spelled = "".join(map(texts.__getitem__, signed[start:end].tolist()))[:-1]
-                rows.append((doc_id, len(a), len(b), n, sha256(spelled.encode()).hexdigest() if spelled else ""))
+                rows.append((doc_id, len(a) // 4, len(b) // 4, n, sha256(spelled.encode()).hexdigest() if spelled else ""))
                 start = end
             size, room = size + len(part), room - part.column("text").nbytes
         yield from close()

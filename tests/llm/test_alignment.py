@@ -10,17 +10,19 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from contextlens.llm import alignment
+from contextlens.llm.encoding import character_kinds
 from tests.llm.test_encoding import PIECES
 from tests.llm.test_operators import documents
 
 LEFT, RIGHT = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
 
-def groups(text, both):
+def groups(text, both, library):
     """The groups of a text as (left ids, right ids), each tokenizer encoding it whole; none if it isn't spelled."""
-    left, right = both.left.encode(f" {text}", add_special_tokens=False).ids, both.right.encode(text)
+    left, right = library.encode(f" {text}", add_special_tokens=False).ids, both.right.encode(text)
     spelled = b"".join(both.left_bytes[i] for i in left), b"".join(both.right_bytes[i] for i in right)
     if spelled != (f" {text}".encode(),) * 2:
         return []
@@ -41,8 +43,9 @@ def test_alignment_matches_a_direct_count(spark, monkeypatch, size):
     texts = [" ".join(random.choices(words, k=random.randint(1, 40))) for _ in range(300)]
     texts += ["".join(random.choices([*PIECES, "▁", "<s>", "</s>", "<unk>", "<0x0A>"], k=random.randint(1, 14))) for _ in range(1500)]
     texts += [None, "", " ", "   ", "\n", " lead", "trail ", "trail \n ", "so " * 9000, " " * 50_000, "\n" * 50_000, texts[0], texts[0]]
-    both = alignment.Tokenizers(LEFT, RIGHT)
-    found = [groups(text, both) if text else [] for text in texts]
+    both, library = alignment.Tokenizers(LEFT, RIGHT, character_kinds()), Tokenizer.from_file(LEFT)
+    library.encode_special_tokens = True
+    found = [groups(text, both, library) if text else [] for text in texts]
     links = [[(a[-1], b[-1]) for a, b in own] for own in found]
     counts, best = Counter(link for own in links for link in own), {}
     for (_, b), n in counts.items():
