@@ -14,6 +14,11 @@ that stops earlier has changed nothing: it can be repeated, and repeating a fini
 merge gives the same table too. Earlier versions of a bucket stay on disk.
 One merge may run at a time.
 
+Results that are kept for the table, such as counts, can be brought up to date by
+the same merge: a function gets the rows that the merge replaces and the new
+ones, writes its result under the name of the run, and the one new file in the log
+makes posts and result current together.
+
 A deletion notice is stored as a tombstone row of its id, so a notice that
 arrives before its post still removes the post when it comes.
 """
@@ -21,6 +26,7 @@ arrives before its post still removes the post when it comes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +51,9 @@ ROW_SCHEMA = StructType(
 # ``fresh`` entries start the table anew: what was logged before them no longer counts.
 LOG_SCHEMA = "version long, bucket long, run string, fresh boolean"
 
+#: Gets the replaced rows, the new rows and the name of the run, before the merge becomes current.
+Derived = Callable[[DataFrame, DataFrame, str], None]
+
 
 def ensure_table(spark: SparkSession, root: str) -> None:
     """Create the log of an empty table on first use."""
@@ -66,6 +75,11 @@ def bucket_folders(spark: SparkSession, root: str) -> dict[int, str]:
     return {r["bucket"]: f"{root}/rows/run={r['run']}/bucket={r['bucket']}" for r in newest.collect()}
 
 
+def current_run(spark: SparkSession, root: str) -> str | None:
+    """The name of the last merge that became current."""
+    return _log(spark, root).agg(F.max_by("run", "version")).first()[0]
+
+
 def _read(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], ROW_SCHEMA)
@@ -110,7 +124,7 @@ def merged_rows(rows: DataFrame, keep: str = "latest") -> DataFrame:
     ts = F.col("timestamp_ms").cast("bigint").alias("_ts")
     rest = [c for c in STORED_COLUMNS if c not in ("id", "retweet_count", "favorite_count", "timestamp_ms")]
     if keep == "latest":
-        best = F.max(F.struct("deleted", ts, "retweet_count", "favorite_count", "timestamp_ms", *rest))
+        best = F.max(F.struct("deleted", ts, "retweet_count", "favorite_count", *rest, "timestamp_ms"))
     elif keep == "first":
         best = F.min(F.struct(ts, "timestamp_ms", "retweet_count", "favorite_count", *rest, "deleted"))
     else:
@@ -140,13 +154,22 @@ def _buckets(rows: DataFrame) -> list[int]:
     return [r["bucket"] for r in rows.select("bucket").distinct().collect()]
 
 
-def write_table(spark: SparkSession, root: str, rows: DataFrame, keep: str = "latest") -> None:
+def _written(spark: SparkSession, root: str, run: str, buckets: list[int]) -> DataFrame:
+    return _read(spark, root, [f"{root}/rows/run={run}/bucket={b}" for b in buckets])
+
+
+def write_table(spark: SparkSession, root: str, rows: DataFrame, keep: str = "latest", derived: Derived | None = None) -> None:
     """Replace the whole table by the merged ``rows`` (table rows with ``bucket``)."""
     ensure_table(spark, root)
-    commit_buckets(spark, root, _buckets(rows), write_buckets(merged_rows(rows, keep), root), fresh=True)
+    buckets, run = _buckets(rows), write_buckets(merged_rows(rows, keep), root)
+    if derived:
+        derived(stored_rows(spark, root), _written(spark, root, run, buckets), run)
+    commit_buckets(spark, root, buckets, run, fresh=True)
 
 
-def merge_into_buckets(spark: SparkSession, root: str, incoming: DataFrame, keep: str = "latest") -> None:
+def merge_into_buckets(
+    spark: SparkSession, root: str, incoming: DataFrame, keep: str = "latest", derived: Derived | None = None
+) -> None:
     """Merge table rows into the buckets they fall in and replace only those buckets.
 
     The touched bucket numbers are gathered on the Spark driver: at most one
@@ -158,4 +181,6 @@ def merge_into_buckets(spark: SparkSession, root: str, incoming: DataFrame, keep
     folders = bucket_folders(spark, root)
     stored = _read(spark, root, [folders[b] for b in touched if b in folders])
     run = write_buckets(merged_rows(stored.unionByName(incoming), keep), root)
+    if derived:
+        derived(stored, _written(spark, root, run, touched), run)
     commit_buckets(spark, root, touched, run)

@@ -331,3 +331,11 @@ ranked as (
 select id, text, lang, retweet_count, favorite_count, created_at, user_id, timestamp_ms from ranked
 where rn = 1 and id not in (select id from gone where id is not null)
 """
+
+PAIR_COUNTS_REFRESH_SQL = f"""
+with {_SYM}, upserted as ({ARCHIVE_UPSERT_SQL}),
+tok as (select regexp_extract_all(text, '{_PAT}', 0) as toks from upserted),
+ix as (select toks, unnest(generate_series(1, len(toks) - 1)) as i from tok where len(toks) >= 2)
+select toks[i] as first, toks[i + 1] as second, count(*) as count from ix
+where toks[i] in (select symbol from sym) and toks[i + 1] in (select symbol from sym) group by 1, 2
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,17 +16,23 @@ from contextlens.plans.tables import load_live_posts, load_symbols
 def _symbol_tokens(posts: DataFrame, symbols: DataFrame) -> DataFrame:
     """``_row, pos, token, next`` for every token that is a lexicon symbol (``next`` is the following token)."""
     rows = posts.select(F.monotonically_increasing_id().alias("_row"), tokenize("text").alias("_t"))
-    exploded = rows.select("_row", F.posexplode("_t").alias("pos", "token"), "_t")
+    exploded = rows.select("_row", F.posexplode_outer("_t").alias("pos", "token"), "_t")  # the inner one tokenizes again in filters
     with_next = exploded.select("_row", "pos", "token", F.get(F.col("_t"), F.col("pos") + 1).alias("next"))
     return with_next.join(symbols.select(F.col("symbol").alias("token")), "token", "left_semi")
 
 
+def adjacent_pairs(posts: DataFrame, symbols: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep..., first, second`` for every place where two consecutive tokens of a text are lexicon symbols."""
+    tokens = posts.select(*keep, tokenize("text").alias("_t")).select(*keep, "_t", F.posexplode_outer("_t").alias("_pos", "first"))
+    first = tokens.join(symbols.select(F.col("symbol").alias("first")), "first", "left_semi")
+    pairs = first.select(*keep, "first", F.get("_t", F.col("_pos") + 1).alias("second"))
+    return pairs.join(symbols.select(F.col("symbol").alias("second")), "second", "left_semi").select(*keep, "first", "second")
+
+
 def symbol_adjacency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs of lexicon symbols standing as consecutive tokens, with counts."""
-    symbols = load_symbols(spark, data_dir)
-    toks = _symbol_tokens(load_live_posts(spark, data_dir), symbols)
-    pairs = toks.join(symbols.select(F.col("symbol").alias("next")), "next", "left_semi")
-    return pairs.groupBy(F.col("token").alias("first"), F.col("next").alias("second")).agg(F.count(F.lit(1)).alias("count"))
+    pairs = adjacent_pairs(load_live_posts(spark, data_dir), load_symbols(spark, data_dir))
+    return pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("count"))
 
 
 def symbol_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contextlens.plans.post_table import STORED_COLUMNS, current_table, incoming_rows, merge_into_buckets, write_table
+from contextlens.plans.post_table import STORED_COLUMNS, Derived, current_table, incoming_rows, merge_into_buckets, write_table
 from contextlens.sources.archive import line_status, parse_post_lines
 
 __all__ = ["STORED_COLUMNS", "merge_files", "read_store", "start_store"]
@@ -26,9 +26,9 @@ def _files_path(root: str) -> str:
     return f"{root}/files"
 
 
-def start_store(spark: SparkSession, root: str, posts: DataFrame) -> None:
+def start_store(spark: SparkSession, root: str, posts: DataFrame, derived: Derived | None = None) -> None:
     """Create (or replace) the stored table from a post table, deletions applied, with no file merged yet."""
-    write_table(spark, root, incoming_rows(posts, with_notices=True))
+    write_table(spark, root, incoming_rows(posts, with_notices=True), derived=derived)
     spark.createDataFrame([], "file_name string").write.mode("overwrite").parquet(_files_path(root))
 
 
@@ -37,8 +37,8 @@ def merged_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("file_name string").parquet(_files_path(root))
 
 
-def merge_files(spark: SparkSession, root: str, lines: DataFrame) -> int:
-    """Merge archive lines (``file_name, line_no, line``) of files not merged yet.
+def merge_files(spark: SparkSession, root: str, lines: DataFrame, derived: Derived | None = None) -> int:
+    """Merge archive lines (``file_name, line_no, line``) of files not merged yet, and what is ``derived`` from the posts.
 
     Returns the number of files merged into the store so far.
     """
@@ -51,7 +51,7 @@ def merge_files(spark: SparkSession, root: str, lines: DataFrame) -> int:
     bad = status.where(F.col("status") == "malformed").select("file_name", "line_no", "line", "reason")
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{root}/quarantine")
     records = parse_post_lines(new_lines, keep=("file_name",))
-    merge_into_buckets(spark, root, incoming_rows(records, with_notices=True))
+    merge_into_buckets(spark, root, incoming_rows(records, with_notices=True), derived=derived)
     new_files.write.mode("append").parquet(_files_path(root))
     return merged_files(spark, root).distinct().count()
 
