@@ -18,6 +18,8 @@ glue emoji sequences together.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,31 @@ def code_points(text: Column | str) -> Column:
     """Array of the code points of ``text`` (a surrogate pair stays one element)."""
     col = F.col(text) if isinstance(text, str) else text
     return F.split(col, "")
+
+
+def _any_of(endings: Iterable[str]) -> str:
+    """A pattern for the longest of the endings that a text goes on with; an empty one makes the rest optional."""
+    rests: dict[str, set[str]] = {}
+    for ending in endings:
+        if ending:
+            rests.setdefault(ending[0], set()).add(ending[1:])
+    code = {first: f"\\x{{{ord(first):X}}}" for first in rests}
+    longer = [code[first] + _any_of(rest) for first, rest in sorted(rests.items()) if rest != {""}]
+    single = "".join(code[first] for first, rest in sorted(rests.items()) if rest == {""})
+    return "(?:" + "|".join([*longer, *([f"[{single}]"] if single else [])]) + ")" + "?" * ("" in endings)
+
+
+def whole_symbol_pattern(symbols: Iterable[str]) -> str:
+    """``TOKEN_PATTERN`` that first takes the longest of the given symbols where one begins.
+
+    Symbols that begin alike share the beginning of their pattern. Plain words are tried before them, as long
+    as no symbol begins with the same ASCII character.
+    """
+    symbols = {s for s in symbols if s}
+    if not symbols:
+        return TOKEN_PATTERN
+    starts = {s[0] for s in symbols}
+    letters = "".join(c for c in "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_" if c not in starts)
+    before = "".join(c for c in "'#@" if c not in starts)
+    plain = (f"[{before}]?" if before else "") + f"[{letters}]" + r"[\p{L}\p{N}_'-]*|" if letters else ""
+    return plain + _any_of(symbols) + "|" + TOKEN_PATTERN
