@@ -19,6 +19,7 @@ glue emoji sequences together.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from unicodedata import category
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,14 +65,15 @@ def _any_of(endings: Iterable[str]) -> str:
 def whole_symbol_pattern(symbols: Iterable[str]) -> str:
     """``TOKEN_PATTERN`` that first takes the longest of the given symbols where one begins.
 
-    Symbols that begin alike share the beginning of their pattern. Plain words are tried before them, as long
-    as no symbol begins with the same ASCII character.
+    Symbols that begin alike share the beginning of their pattern. Words are tried before them, unless a symbol
+    begins with the same character.
     """
     symbols = {s for s in symbols if s}
     if not symbols:
         return TOKEN_PATTERN
-    starts = {s[0] for s in symbols}
-    letters = "".join(c for c in "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_" if c not in starts)
-    before = "".join(c for c in "'#@" if c not in starts)
-    plain = (f"[{before}]?" if before else "") + f"[{letters}]" + r"[\p{L}\p{N}_'-]*|" if letters else ""
-    return plain + _any_of(symbols) + "|" + TOKEN_PATTERN
+    word_like = sorted({s[0] for s in symbols if s[0] in "_'#@" or category(s[0])[0] in "LNC"})
+    others = "&&[^" + "".join(f"\\x{{{ord(c):X}}}" for c in word_like) + "]" if word_like else ""
+    before = "".join(c for c in "'#@" if c not in word_like)
+    plain = (f"[{before}]?" if before else "") + r"[\p{L}\p{N}_" + others + r"][\p{L}\p{N}_'-]*|"
+    ascii_starts = "".join(f"\\x{{{ord(c):X}}}" for c in sorted({s[0] for s in symbols}) if c.isascii())
+    return plain + rf"(?=[{ascii_starts}\x{{80}}-\x{{10FFFF}}])" + _any_of(symbols) + "|" + TOKEN_PATTERN

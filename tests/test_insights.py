@@ -70,7 +70,8 @@ def test_whole_symbol_search(spark):
 def test_whole_symbols_without_a_lexicon(spark):
     lexicon = lexicon_from_pairs(spark, [(SMILE, ":s:")]).limit(0)
     assert whole_symbols.symbol_contexts(posts(spark, [SMILE]), lexicon).count() == 0
-    assert whole_symbol_pattern(["ab", "a"]).startswith("['#@]?[bcde")
+    table = posts(spark, ["abc bab 'ab"]).select(F.regexp_extract_all("text", F.lit(whole_symbol_pattern(["ab", "a", "'"])), 0))
+    assert table.first()[0] == ["ab", "c", "bab", "'", "ab"]
 
 
 @pytest.mark.parametrize("rows", [600, 601])
