@@ -303,6 +303,13 @@ def archive_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_with_inferred_schema(load(spark, data_dir, "archive_lines"), keep=("file_name", "line_no"))
 
 
+def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the archive's records with its value types, how many lines have it, and in which files."""
+    from contextlens.sources.records import field_profile
+
+    return field_profile(load(spark, data_dir, "archive_lines"))
+
+
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive line routed to posts, deletions or quarantine; the routed tables are written too."""
     from contextlens.session import work_folder

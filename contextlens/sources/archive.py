@@ -1,111 +1,30 @@
 """Raw archive lines: parsing JSON records with exact type rules, and routing lines.
 
-Each line is parsed once into Spark's VARIANT type (``try_parse_json``); fields
-are then read by path with their JSON type checked (``schema_of_variant``), so
-the rules are exact: an integer field is set only for a JSON integer in range,
-a string field keeps a non-string JSON value as its JSON text, and a line that
-is not one JSON object yields an all-null record. Parsing stays inside the JVM
-and runs per line, so it scales with the number of input splits.
+Every line is read once (:mod:`contextlens.sources.records`): an integer field is
+set only for a JSON integer in range, a string field keeps a non-string JSON value
+as its JSON text, and a line that is not one JSON object yields an all-null record.
+Parsing runs per line, so it scales with the number of input splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contextlens.functions.tokens import WHITESPACE_CLASS
 from contextlens.sources.posts import POST_SCHEMA
-
-_V = "_v"
-
-
-def _field(path: str) -> Column:
-    return F.try_variant_get(F.col(_V), path, "variant")
-
-
-def json_type(path: str) -> Column:
-    """JSON type of the value at ``path``: 'BIGINT', 'STRING', 'OBJECT<...>', 'ARRAY<...>', 'VOID', ... or null."""
-    return F.schema_of_variant(_field(path))
-
-
-def _int(path: str) -> Column:
-    return F.when(json_type(path) == "BIGINT", F.try_variant_get(F.col(_V), path, "bigint"))
-
-
-def _str(path: str) -> Column:
-    return F.try_variant_get(F.col(_V), path, "string")
-
-
-def _number(path: str) -> Column:
-    is_number = json_type(path).rlike(r"^(BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$")
-    return F.when(is_number, F.try_variant_get(F.col(_V), path, "double"))
-
-
-def is_blank(line: Column) -> Column:
-    """True for an empty line or one made of white space only."""
-    return line.rlike("^[" + WHITESPACE_CLASS + "]*$")
-
-
-def with_variant(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed line as ``_v`` (null unless the line is one JSON object)."""
-    v = F.try_parse_json(F.col(line_col))
-    return lines.withColumn(_V, F.when(F.schema_of_variant(v).startswith("OBJECT"), v))
+from contextlens.sources.records import json_text, read_object, whole_text, with_records, with_values
 
 
 def parse_post_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse non-blank lines into records with the fixed post schema (plus ``keep`` columns).
 
     Blank lines give no record; unparsable lines give an all-null record. A
-    deletion notice carries only ``delete``; its other fields are null.
+    deletion notice carries only ``delete`` and its time; its other fields are null.
     """
-    parsed = with_variant(lines.where(~is_blank(F.col(line_col))), line_col)
-    notice = F.coalesce(json_type("$.delete").startswith("OBJECT"), F.lit(False))
-
-    def post(c: Column) -> Column:
-        return F.when(~notice, c)
-
-    coordinates = F.when(
-        json_type("$.geo.coordinates").startswith("ARRAY"),
-        F.array(_number("$.geo.coordinates[0]"), _number("$.geo.coordinates[1]")),
-    )
-    geo = F.when(
-        json_type("$.geo").startswith("OBJECT"),
-        F.struct(coordinates.alias("coordinates"), _str("$.geo.type").alias("type")),
-    )
-    delete = F.when(
-        notice,
-        F.struct(
-            F.struct(
-                _int("$.delete.status.id").alias("id"),
-                _str("$.delete.status.id_str").alias("id_str"),
-                _int("$.delete.status.user_id").alias("user_id"),
-                _str("$.delete.status.user_id_str").alias("user_id_str"),
-            ).alias("status")
-        ),
-    )
-    user = F.when(
-        json_type("$.user").startswith("OBJECT"),
-        F.struct(
-            _int("$.user.id").alias("id"),
-            _str("$.user.screen_name").alias("screen_name"),
-            _str("$.user.location").alias("location"),
-        ),
-    )
-    timestamp = F.when(notice, _str("$.delete.timestamp_ms")).otherwise(_str("$.timestamp_ms"))
-    out = parsed.select(
-        *keep,
-        post(_int("$.id")).alias("id"),
-        post(_str("$.text")).alias("text"),
-        post(_str("$.lang")).alias("lang"),
-        post(_int("$.retweet_count")).alias("retweet_count"),
-        post(_int("$.favorite_count")).alias("favorite_count"),
-        post(_str("$.created_at")).alias("created_at"),
-        post(geo).alias("geo"),
-        delete.alias("delete"),
-        post(user).alias("user"),
-        F.coalesce(timestamp, _str("$.timestamp_ms")).alias("timestamp_ms"),
-    )
-    return out.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in POST_SCHEMA.fields])
+    parsed = with_records(lines.select(*keep, F.col(line_col).alias("line"))).where("status != 'blank'")
+    return parsed.select(*keep, *[F.col("record")[f.name].alias(f.name) for f in POST_SCHEMA.fields])
 
 
 def scan_table(records: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -126,19 +45,6 @@ def scan_table(records: DataFrame, keep: tuple[str, ...] = ("file_name", "line_n
     )
 
 
-# Expected JSON type of each checked post field (a present, non-null value of
-# another type makes the line 'bad_type').
-INTEGER_FIELDS = ["id", "retweet_count", "favorite_count"]
-STRING_FIELDS = ["id_str", "text", "lang", "created_at", "timestamp_ms"]
-OBJECT_FIELDS = ["geo", "user"]
-NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|VOID)>$"
-
-
-def _present(path: str) -> Column:
-    t = json_type(path)
-    return t.isNotNull() & (t != "VOID")
-
-
 def line_status(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Route every line: ``keep..., status, reason, post_id, line``.
 
@@ -149,54 +55,21 @@ def line_status(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     ``post_id`` is the post id ('post') or the named id ('deletion') when it is
     a JSON integer.
     """
-    parsed = with_variant(lines, line_col)
-    wrong = []
-    for name in INTEGER_FIELDS:
-        wrong.append(F.when(_present(f"$.{name}") & (json_type(f"$.{name}") != "BIGINT"), F.lit(name)))
-    for name in STRING_FIELDS:
-        wrong.append(F.when(_present(f"$.{name}") & (json_type(f"$.{name}") != "STRING"), F.lit(name)))
-    for name in OBJECT_FIELDS:
-        wrong.append(F.when(_present(f"$.{name}") & ~json_type(f"$.{name}").startswith("OBJECT"), F.lit(name)))
-    coords = "$.geo.coordinates"
-    wrong.append(F.when(_present(coords) & ~json_type(coords).rlike(NUMBER_ARRAY), F.lit("geo.coordinates")))
-    bad_field = F.coalesce(*wrong)
-    blank = is_blank(F.col(line_col))
-    status = (
-        F.when(blank, "blank")
-        .when(F.col(_V).isNull(), "malformed")
-        .when(json_type("$.delete").startswith("OBJECT"), "deletion")
-        .when(bad_field.isNotNull(), "bad_type")
-        .otherwise("post")
-    )
-    routed = parsed.select(*keep, F.col(line_col), F.col(_V), status.alias("status"), bad_field.alias("_bad"))
-    return routed.select(
-        *keep,
-        "status",
-        F.when(F.col("status") == "bad_type", F.concat(F.lit("wrong type: "), F.col("_bad")))
-        .when(F.col("status").isin("blank", "malformed"), F.col("status"))
-        .alias("reason"),
-        F.when(F.col("status") == "post", _int("$.id"))
-        .when(F.col("status") == "deletion", _int("$.delete.status.id"))
-        .alias("post_id"),
-        F.col(line_col).alias("line"),
-    )
+    return with_records(lines.select(*keep, F.col(line_col).alias("line"))).select(*keep, "status", "reason", "post_id", "line")
 
 
 def route_lines(lines: DataFrame, out_dir: str, line_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Write valid posts, deletion notices and quarantined lines to three tables under ``out_dir``.
 
     ``posts/`` and ``deletions/`` hold parsed records; ``quarantine/`` holds
-    file, line number, line and reason of 'malformed' and 'bad_type' lines.
-    Returns the status table read back from ``out_dir/status``.
+    file, line number, line and reason of 'malformed' and 'bad_type' lines. Lines are parsed
+    once, into ``out_dir/status``. Returns the status of every line.
     """
-    status = line_status(lines, line_col, keep)
-    status.write.mode("overwrite").parquet(f"{out_dir}/status")
     spark = lines.sparkSession
+    with_records(lines.select(*keep, F.col(line_col).alias("line"))).write.mode("overwrite").parquet(f"{out_dir}/status")
     stored = spark.read.parquet(f"{out_dir}/status")
-    good = stored.where(F.col("status").isin("post", "deletion")).select(*keep, "status", "line")
-    records = parse_post_lines(good, "line", keep=(*keep, "status"))
-    records.where(F.col("status") == "post").drop("status").write.mode("overwrite").parquet(f"{out_dir}/posts")
-    records.where(F.col("status") == "deletion").drop("status").write.mode("overwrite").parquet(f"{out_dir}/deletions")
+    for status, name in (("post", "posts"), ("deletion", "deletions")):
+        stored.where(F.col("status") == status).select(*keep, "record.*").write.mode("overwrite").parquet(f"{out_dir}/{name}")
     stored.where(F.col("status").isin("malformed", "bad_type")).select(*keep, "line", "reason").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/quarantine")
@@ -214,20 +87,28 @@ def read_archive_posts(spark: SparkSession, path: str) -> DataFrame:
     return parse_post_lines(read_archive_files(spark, path), keep=("file_name",))
 
 
+#: Type words of a variant schema: what is neither a quoted name nor a name before a colon.
+_TYPE_WORD = re.compile(r"`(?:[^`]|``)*`|\b(?:OBJECT|VOID|VARIANT)\b(?!:)")
+_STRUCT_WORDS = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
+
+
 def parse_with_inferred_schema(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse lines with a schema inferred from the data itself.
 
     The schema is merged over all parsed lines by the ``schema_of_variant_agg``
     aggregate (a partial/final aggregate whose state is one schema, not the
-    data); fields whose type differs between lines become VARIANT. Each line is
-    then cast to that schema; unparsable lines give null fields.
+    data). A field seen only as null, or with different types, is kept as text. Each line is
+    then cast to that schema; unparsable lines give null fields, blank lines no row.
     """
-    parsed = with_variant(lines.where(~is_blank(F.col(line_col))), line_col)
-    schema = parsed.agg(F.schema_of_variant_agg(F.col(_V)).alias("s")).collect()[0]["s"]
+
+    def one_object(line: str | None) -> dict:
+        found = read_object(line)
+        return {"_json": None if found is None else whole_text(json_text(found)), "_blank": not (line or "").strip()}
+
+    objects = with_values(lines.select(*keep, F.col(line_col).alias("_line")), "_line", one_object, "_json string, _blank boolean")
+    parsed = objects.where("not _blank").select(*keep, F.try_parse_json("_json").alias("_v"))
+    schema = parsed.agg(F.schema_of_variant_agg("_v").alias("s")).first()["s"]
     if schema is None or not schema.startswith("OBJECT"):
         return parsed.select(*keep)
-    # A field seen only as JSON null (VOID) or with conflicting types (VARIANT)
-    # is kept as text, as Spark's JSON schema inference does.
-    ddl = schema.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING").replace("VARIANT", "STRING")
-    typed = parsed.select(*keep, F.expr(f"try_variant_get({_V}, '$', '{ddl}')").alias("_r"))
-    return typed.select(*keep, "_r.*")
+    ddl = _TYPE_WORD.sub(lambda word: _STRUCT_WORDS.get(word[0], word[0]), schema)
+    return parsed.select(*keep, F.try_variant_get("_v", "$", ddl).alias("_r")).select(*keep, "_r.*")

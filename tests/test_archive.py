@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from contextlens.plans.job import run_archive_job
 from contextlens.sources.archive import line_status, parse_post_lines, parse_with_inferred_schema, read_archive_posts, scan_table
 from contextlens.sources.lexicon import lexicon_from_pairs
 from contextlens.sources.posts import POST_SCHEMA, live_posts, read_posts_json
+from contextlens.sources.records import field_profile
 from contextlens.sources.sinks import read_csv, write_posts_json
 from tests.conftest import HEARTS, SMILE, post_row
 
@@ -75,6 +77,69 @@ def test_inferred_schema(lines):
     assert df.count() == 10
 
 
+# Made-up lines that parsers often read differently, with the status, id and text that each must give.
+UNUSUAL = {
+    '{"id":8} tail': ("malformed", None, None),
+    '{"id":8}{"id":9}': ("malformed", None, None),
+    "{'id':8}": ("malformed", None, None),
+    '{"id":NaN}': ("malformed", None, None),
+    "[1]": ("malformed", None, None),
+    ' {"id":1,"id":2,"text":"a","text":"b"} ': ("post", 2, "b"),
+    '{"id":1,"text":1.50}': ("bad_type", None, "1.50"),
+    '{"id":1,"text":1E3}': ("bad_type", None, "1E3"),
+    '{"id":1,"text":{"b":1,"a":[true,null,"é"]}}': ("bad_type", None, '{"b":1,"a":[true,null,"é"]}'),
+    '{"id":1.0}': ("bad_type", None, None),
+    '{"id":-9223372036854775808,"text":""}': ("post", -(1 << 63), ""),
+    '{"id":1,"geo":{"coordinates":[null,null]}}': ("bad_type", None, None),
+    '{"id":1,"geo":{"coordinates":[]},"user":null}': ("post", 1, None),
+    '{"id":1,"text":"half \\ud83d pair"}': ("post", 1, "half \ufffd pair"),
+    '{"delete":{"status":{"id":"5"}},"text":"x"}': ("deletion", None, None),
+    '{"delete":null,"id":3}': ("post", 3, None),
+    '{"id":1,"deep":' + "[" * 100_000 + "]" * 100_000 + "}": ("malformed", None, None),
+}
+
+
+def test_unusual_lines(spark):
+    lines = spark.createDataFrame([("f", k, line) for k, line in enumerate(UNUSUAL)], "file_name string, line_no bigint, line string")
+    status = {r["line_no"]: (r["status"], r["post_id"]) for r in line_status(lines).collect()}
+    texts = {r["line_no"]: r["text"] for r in parse_post_lines(lines, keep=("line_no",)).collect()}
+    assert {line: (*status[k], texts[k]) for k, line in enumerate(UNUSUAL)} == UNUSUAL
+
+
+def test_inferred_schema_takes_any_name(spark):
+    # Made-up records whose names look like types or need quoting.
+    record = {"it's": 1, "VOIDED": 2, "VOID": None, "a b": [{"OBJECT": 1.5}], "x`y": "z"}
+    lines = spark.createDataFrame([(json.dumps(record),), ("{} tail",), (" ",)], "line string")
+    rows = parse_with_inferred_schema(lines).collect()
+    assert sorted(map(str, (r["it's"] for r in rows))) == ["1", "None"]
+    first = next(r for r in rows if r["it's"])
+    assert (first["VOIDED"], first["VOID"], first["x`y"], float(first["a b"][0]["OBJECT"])) == (2, None, "z", 1.5)
+
+
+def test_field_profile(spark):
+    # Made-up records; the last two lines aren't one object and don't count.
+    lines = [
+        ("b", '{"id":1,"geo":{"coordinates":[1,2.0]},"empty":[],"":{"":null}}'),
+        ("a", '{"id":1.0,"id":1e2,"geo":{"coordinates":[1.5]},"ID":true}'),
+        ("a", '{"id":2}'),
+        ("c", '{"id":3} x'),
+        ("c", ""),
+    ]
+    table = spark.createDataFrame([(file, k, line) for k, (file, line) in enumerate(lines)], "file_name string, line_no bigint, line string")
+    assert {tuple(r) for r in field_profile(table).collect()} == {
+        ("id", "integer", 2, "a", "b"),
+        ("id", "decimal", 1, "a", "a"),
+        ("ID", "boolean", 1, "a", "a"),
+        ("geo", "object", 2, "a", "b"),
+        ("geo.coordinates", "array", 2, "a", "b"),
+        ("geo.coordinates[]", "integer", 1, "b", "b"),
+        ("geo.coordinates[]", "decimal", 2, "a", "b"),
+        ("empty", "array", 1, "b", "b"),
+        ("", "object", 1, "b", "b"),
+        (".", "null", 1, "b", "b"),
+    }
+
+
 def test_archive_job(spark, lines, scratch_dir):
     archive = os.path.join(scratch_dir, "archive")
     lines.select("line").coalesce(1).write.text(archive)
