@@ -2,14 +2,13 @@
 
 Steps: resolve the symbol name against the lexicon (an unknown name fails
 before anything is read or written); read every file of the archive folder
-and parse its lines with the fixed post schema; drop deletion notices; run the
-context search; write the neighbour, language and all-symbol tables as headed
+and parse its lines with the fixed post schema; drop deletion notices; count
+everything in one pass; write the neighbour, language and all-symbol tables as headed
 CSV folders; return the one-row summary.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from contextlens.plans.search import context_search
@@ -32,11 +31,7 @@ def run_archive_job(
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
     target = resolve_symbol(lexicon, name)
-    posts = live_posts(read_archive_posts(spark, archive_dir)).select("text", "lang").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = context_search(posts, symbol_set(lexicon), target, window, top)
-        write_results(result.neighbours(), result.languages, result.all_top, output_dir)
-        summary = result.summary.collect()
-        return spark.createDataFrame(summary, result.summary.schema)
-    finally:
-        posts.unpersist()
+    posts = live_posts(read_archive_posts(spark, archive_dir)).select("text", "lang")
+    result = context_search(posts, symbol_set(lexicon), target, window, top)
+    write_results(result.neighbours(), result.languages, result.all_top, output_dir)
+    return result.summary

@@ -25,9 +25,10 @@ WORD_START = r"^['#@]?[\p{L}\p{N}_]"
 
 def _occurrences_and_posts(posts: DataFrame, tokens, keep=()) -> DataFrame:
     """Rows ``keep..., token, occ, pres``: one per token occurrence (occ=1) and one per distinct token of a row (pres=1)."""
-    occ = F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("pres")))
-    pres = F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("pres")))
-    return posts.select(*keep, F.inline(F.concat(occ, pres)))
+    rows = posts.select(*keep, tokens.alias("_t"))
+    occ = F.transform("_t", lambda t: F.struct(t.alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("pres")))
+    pres = F.transform(F.array_distinct("_t"), lambda t: F.struct(t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("pres")))
+    return rows.select(*keep, F.inline_outer(F.concat(occ, pres))).where(F.col("token").isNotNull())
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

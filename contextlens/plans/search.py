@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contextlens.operators.context import count_symbols, hit_counts, neighbour_sides, target_hits
-from contextlens.operators.symbols import symbol_counts, top_k
+from contextlens.functions.tokens import tokenize
+from contextlens.operators.context import count_symbols, neighbour_counts, neighbour_sides, target_hits
+from contextlens.operators.symbols import candidate_points, symbol_counts, top_k
+from contextlens.session import work_folder
 from contextlens.sources.posts import posts_containing
-from contextlens.operators.totals import with_totals
 
 DEFAULT_TOP = 15
 
@@ -38,13 +39,45 @@ def post_counts(posts: DataFrame, target: str) -> DataFrame:
     )
 
 
+EVENTS = "array<struct<kind: string, item: string>>"
+
+
+def _event(kind: str, item: Column | None = None) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), (F.lit(None) if item is None else item).cast("string").alias("item"))
+
+
+def search_counts(posts: DataFrame, symbols: DataFrame, target: str, with_all: bool = True) -> DataFrame:
+    """Everything that a search counts, as ``kind, item, count``, from one scan that tokenizes each text once.
+
+    Kinds: 'post' (live rows), 'tweet' (those that contain the target) and 'lang' (the same by language),
+    'match' (tokens equal to the target), 'before' and 'after' (lexicon symbols next to them), and 'all' (every lexicon
+    symbol of every text, left out without ``with_all``). Only counts are shuffled.
+    """
+    found = F.coalesce(F.col("text").contains(target), F.lit(False))
+    points = candidate_points("text", symbols) if with_all else F.lit(None).cast("array<string>")
+    rows = posts.select("lang", found.alias("_found"), F.when(found, tokenize("text")).alias("_t"), points.alias("_c"))
+    places = F.filter(F.sequence(F.lit(0), F.size("_t") - 1), lambda i: F.get("_t", i) == target)
+    hits = F.transform(places, lambda i: F.array(_event("match"), _event("before", F.get("_t", i - 1)), _event("after", F.get("_t", i + 1))))
+    none = F.array().cast(EVENTS)
+    events = F.concat(
+        F.array(_event("post")),
+        F.when(F.col("_found"), F.concat(F.array(_event("tweet"), _event("lang", F.col("lang"))), F.flatten(hits))).otherwise(none),
+        F.coalesce(F.transform("_c", lambda c: _event("all", c)), none),
+    )
+    counts = rows.select(F.inline_outer(events)).groupBy("kind", "item").agg(F.count(F.lit(1)).alias("count"))
+    known = symbols.select(F.col("symbol").alias("item"), F.lit(True).alias("_known"))
+    needs_symbol = F.col("kind").isin("before", "after", "all")
+    return counts.join(known, "item", "left").where(~needs_symbol | F.col("_known")).select("kind", "item", "count")
+
+
+def _summary(counts: DataFrame) -> DataFrame:
+    kinds = {"total_count": "post", "tweet_count": "tweet", "match_count": "match", "before_count": "before", "after_count": "after"}
+    return counts.agg(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0)).alias(name) for name, kind in kinds.items()])
+
+
 def search_summary(posts: DataFrame, symbols: DataFrame, target: str) -> DataFrame:
     """One row of the five summary counts."""
-    hits = target_hits(posts, target, offsets=(-1, 1), keep=())
-    counts = hit_counts(hits, symbols)
-    return with_totals(post_counts(posts, target), counts).select(
-        "total_count", "tweet_count", "match_count", "before_count", "after_count"
-    )
+    return _summary(search_counts(posts, symbols, target, with_all=False))
 
 
 def side_counts(posts: DataFrame, symbols: DataFrame, target: str, side: str) -> DataFrame:
@@ -54,14 +87,6 @@ def side_counts(posts: DataFrame, symbols: DataFrame, target: str, side: str) ->
     return count_symbols(sides)
 
 
-def neighbour_counts_table(posts: DataFrame, symbols: DataFrame, target: str) -> DataFrame:
-    """``symbol, count_before, count_after`` over all hits (no top-k cut)."""
-    from contextlens.operators.context import neighbour_counts
-
-    hits = target_hits(posts, target, offsets=(-1, 1), keep=())
-    return neighbour_counts(hits, symbols)
-
-
 def neighbour_table(before_top: DataFrame, after_top: DataFrame) -> DataFrame:
     """Full outer merge of two top-k lists by symbol; the missing side is null.
 
@@ -73,10 +98,16 @@ def neighbour_table(before_top: DataFrame, after_top: DataFrame) -> DataFrame:
 
 
 def top_neighbour_table(posts: DataFrame, symbols: DataFrame, target: str, k: int = DEFAULT_TOP) -> DataFrame:
-    """The neighbour table for ``target``: top ``k`` before and after, each cut first, then merged."""
-    before = top_k(side_counts(posts, symbols, target, "before"), k)
-    after = top_k(side_counts(posts, symbols, target, "after"), k)
-    return neighbour_table(before, after)
+    """The neighbour table for ``target``: the top ``k`` before and after, each side cut on its own.
+
+    Both sides are counted at once; the ranks are taken over at most one row for each lexicon symbol.
+    """
+    counts = neighbour_counts(target_hits(posts, target, offsets=(-1, 1), keep=()), symbols)
+    cut = {}
+    for side in ("count_before", "count_after"):
+        rank = F.row_number().over(Window.orderBy(F.desc(side), "symbol"))
+        cut[side] = F.when((F.col(side) > 0) & (rank <= k), F.col(side))
+    return counts.select("symbol", *[cell.alias(side) for side, cell in cut.items()]).where("count_before > 0 or count_after > 0").orderBy("symbol")
 
 
 def language_counts(posts: DataFrame, target: str, by: str = "lang") -> DataFrame:
@@ -125,39 +156,20 @@ class SearchResult:
         )
 
 
-def context_search(posts: DataFrame, symbols: DataFrame, target: str, window: int = 1, top: int = DEFAULT_TOP) -> SearchResult:
-    """Run the whole search for one target over live posts.
+def search_result(counts: DataFrame, top: int = DEFAULT_TOP) -> SearchResult:
+    """The parts of a search from its ``search_counts``, which are read several times and should be a stored table."""
+    of = lambda kind: counts.where(F.col("kind") == kind)
+    best = {kind: top_k(of(kind).select(F.col("item").alias("symbol"), "count"), top) for kind in ("before", "after", "all")}
+    return SearchResult(_summary(counts), best["before"], best["after"], best["all"], of("lang").select(F.col("item").alias("lang"), "count"))
 
-    The neighbour side counts and the hit counts are derived from one small
-    aggregate keyed by (side, symbol), so the posts are tokenized in a single
-    scan: Spark reuses the shuffle of that aggregate for every section.
-    """
+
+def context_search(posts: DataFrame, symbols: DataFrame, target: str, window: int = 1, top: int = DEFAULT_TOP) -> SearchResult:
+    """Run the whole search for one target over live posts, in one scan; only its counts are stored."""
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
-    hits = target_hits(posts, target, offsets=(-1, 1), keep=())
-    flagged = hits.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("match").alias("side"), F.lit(None).cast("string").alias("symbol")),
-                F.struct(F.lit("before").alias("side"), F.col("tok_m1").alias("symbol")),
-                F.struct(F.lit("after").alias("side"), F.col("tok_p1").alias("symbol")),
-            )
-        )
-    )
-    known = flagged.join(symbols, "symbol", "left_semi")
-    matches = flagged.where(F.col("side") == "match")
-    per_side = known.unionByName(matches).groupBy("side", "symbol").agg(F.count(F.lit(1)).alias("count"))
-
-    hit_summary = per_side.agg(
-        F.sum(F.when(F.col("side") == "match", F.col("count")).otherwise(0)).cast("bigint").alias("match_count"),
-        F.sum(F.when(F.col("side") == "before", F.col("count")).otherwise(0)).cast("bigint").alias("before_count"),
-        F.sum(F.when(F.col("side") == "after", F.col("count")).otherwise(0)).cast("bigint").alias("after_count"),
-    )
-    summary = with_totals(post_counts(posts, target), hit_summary)
-    before = top_k(per_side.where(F.col("side") == "before").select("symbol", "count"), top)
-    after = top_k(per_side.where(F.col("side") == "after").select("symbol", "count"), top)
-    all_top = top_k(symbol_counts(posts, symbols), top)
-    return SearchResult(summary, before, after, all_top, language_counts(posts, target))
+    folder = work_folder(posts.sparkSession, "search-counts")
+    search_counts(posts, symbols, target).write.parquet(folder)
+    return search_result(posts.sparkSession.read.schema("kind string, item string, count long").parquet(folder), top)
 
 
 _SECTION = "section string, item string, rank int, value bigint"

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
+from contextlens.plans import profiles, reports, symbol_graph
 from contextlens.plans.search import context_search, search_summary
 from contextlens.sources.posts import POST_SCHEMA, live_posts
-from tests.conftest import HEARTS, LAUGH, SMILE, post_row
+from tests.conftest import HEARTS, LAUGH, SMILE, data_dir, post_row
 
 
 def test_summary(fixture_posts, fixture_symbols):
@@ -79,3 +82,11 @@ def test_context_search_table_without_hits(spark, fixture_symbols):
         ("summary", "before_count"): 0,
         ("summary", "after_count"): 0,
     }
+
+
+@pytest.mark.parametrize(
+    "report", [reports.search_summary, reports.neighbour_table, symbol_graph.symbol_adjacency_pairs, symbol_graph.symbol_sequences, profiles.token_counts]
+)
+def test_texts_are_tokenized_once(spark, report):
+    plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
