@@ -41,15 +41,19 @@ def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, np.concatenate([[0], np.cumsum([len(t) for t in padded])])
 
 
-def _buckets(points: np.ndarray, width: int) -> np.ndarray:
-    """The bucket of the n-gram that starts at each place, one row per n-gram length."""
+def _buckets(points: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """The bucket of the n-gram that starts at each place, one row per n-gram length. Blanks follow the end of a text."""
     shift = np.uint32(32 - (width - 1).bit_length())
     letters = np.where((points < 128) & ~((points >= 97) & (points <= 122)), np.uint32(32), points)
+    following = [np.roll(letters, -k) for k in range(max(ORDERS))]
+    for k, own in enumerate(following):
+        for back in range(1, k + 1):
+            own[ends - back] = 32
     found = np.empty((len(ORDERS), len(letters)), np.uint32)
     for row, order in enumerate(ORDERS):
         value = np.full(len(letters), order, np.uint32)
         for k in range(order):
-            value = (value ^ np.roll(letters, -k)) * _FACTORS[k]
+            value = (value ^ following[k]) * _FACTORS[k]
             value ^= value >> np.uint32(15)
         found[row] = (value * np.uint32(2654435769)) >> shift
     return found
@@ -72,7 +76,7 @@ def train(labelled: DataFrame, width: int = 1 << 15, smoothing: float = 0.5) ->
 
         for part in text_slices(batches):
             points, places = _characters(part.column("text"))
-            buckets = _buckets(points, width)
+            buckets = _buckets(points, places[1:], width)
             langs = part.column("lang").to_pylist()
             for lang in set(langs):
                 own = np.repeat(np.array([x == lang for x in langs]), np.diff(places))
@@ -111,7 +115,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for part in text_slices(batches):
             points, places = _characters(part.column("text"))
             sums = np.zeros((part.num_rows, len(learned.languages)))
-            for row in _buckets(points, width):
+            for row in _buckets(points, places[1:], width):
                 sums += np.add.reduceat(learned.log_likelihood[row], places[:-1], axis=0, dtype=np.float64)
             sums += learned.log_prior
             best = sums.argmax(axis=1)

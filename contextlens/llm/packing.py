@@ -10,7 +10,6 @@ gives each its place in the plan.
 
 from __future__ import annotations
 
-import base64
 import re
 import zlib
 from bisect import bisect_right, insort
@@ -22,12 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contextlens.llm.blocks import saved, text_slices
+from contextlens.llm.encoding import Encoder, Vocabulary, character_kinds
+from contextlens.llm.transducer import Transducer
 
 #: How byte-level BPE splits a text: contractions, letters, digits, others, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same splits, found faster, for texts in which no apostrophe and no two white spaces in a row occur.
 PLAIN_SPLIT = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _NOT_PLAIN = re.compile(r"'|\s\s")
+#: Characters that all versions of Unicode class alike. Others, and very long white space, need the exact encoder.
+_NOT_USUAL = re.compile(r"[^\x00-\u0233\u2010-\u2027\u20ac]|\s{1000}")
 #: Parts into which the pieces of one length are dealt for numbering.
 PARTS = 64
 
@@ -35,30 +38,29 @@ PARTS = 64
 Bins = tuple[int, tuple[tuple[int, int], ...]]
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their ids from a rank file: base64 and a number on each line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` for each piece of each document's ids, which end with ``end_id``.
 
     Documents of more than ``capacity`` ids are cut from the end into full pieces; the first piece
     has the rest. A null or empty text has only the end id. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.added, character_kinds()))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tiktoken import Encoding
 
-        general, plain = (Encoding(n, pat_str=p, mergeable_ranks=shared.value, special_tokens={}) for n, p in (("general", SPLIT), ("plain", PLAIN_SPLIT)))
+        tokens, added, kinds = shared.value
+        exact = Encoder(Vocabulary(tokens, added), Transducer.of({}), kinds)
+        general, plain = (Encoding(n, pat_str=p, mergeable_ranks=tokens, special_tokens={}) for n, p in (("general", SPLIT), ("plain", PLAIN_SPLIT)))
         for part in text_slices(batches):
             rows: list[tuple[int, int, int, int, int]] = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
                 text = text or ""
-                ids = (general if _NOT_PLAIN.search(text) else plain).encode_ordinary(text)
+                if _NOT_USUAL.search(text) or any(token in text for token in added):
+                    ids = exact.encode(pa.array([text]))[0].tolist()
+                else:
+                    ids = (general if _NOT_PLAIN.search(text) else plain).encode_ordinary(text)
                 ids.append(end_id)
                 packed, start = np.array(ids, "<u4"), 0
                 for piece in range(-(-len(ids) // capacity)):
@@ -192,6 +194,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return numbered.mapInArrow(place, schema)
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for every piece of every document."""
-    return pack(saved(token_pieces(docs, ranks, capacity), "token-pieces"), capacity)
+    return pack(saved(token_pieces(docs, vocabulary, capacity), "token-pieces"), capacity)

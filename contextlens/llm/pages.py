@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -49,6 +50,9 @@ _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
 
+#: Levels that a path has at most. What is nested deeper counts as part of the element at the last one; its text stays.
+DEEPEST = 100
+
 #: A text block: the path of its element, as ``tag.name`` steps, and its text.
 Block = tuple[tuple[str, ...], str]
 
@@ -57,17 +61,24 @@ def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order. White space in a block is one blank; empty blocks are left out."""
     found: list[Block] = []
     path: list[tuple[str, str]] = []  # tag and step
+    opened: Counter[str] = Counter()  # elements in the path by tag, and under "" those that hide their content
     text: list[str] = []
     page = page or ""
 
     def close() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
-        if joined and not any(tag in UNSEEN or step.startswith("hidden") for tag, step in path):
-            found.append((tuple(step for _, step in path), joined))
+        if joined and not opened[""]:
+            found.append((tuple(step for _, step in path[:DEEPEST]), joined))
         text.clear()
 
+    def hides(tag: str, step: str) -> bool:
+        return tag in UNSEEN or step.startswith("hidden")
+
     def leave(index: int) -> None:
         close()
+        for tag, step in path[index:]:
+            opened[tag] -= 1
+            opened[""] -= hides(tag, step)
         del path[index:]
 
     at = 0
@@ -85,9 +96,8 @@ def blocks(page: str | None) -> list[Block]:
             text.append(" " if tag == "br" else "")
             continue
         if mark[1]:
-            index = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
-            if index is not None:
-                leave(index)
+            if opened[tag]:
+                leave(next(i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag))
             continue
         if tag in _ENDS_PARAGRAPH and path and path[-1][0] == "p" or tag == "li" and path and path[-1][0] == "li":
             leave(len(path) - 1)
@@ -101,6 +111,8 @@ def blocks(page: str | None) -> list[Block]:
         names = re.sub(r"\d+", "", names)
         hidden = "hidden " if _HIDDEN.search(mark[3]) else ""
         path.append((tag, f"{hidden}{tag}.{names}" if names.strip() else f"{hidden}{tag}"))
+        opened[tag] += 1
+        opened[""] += hides(*path[-1])
     close()
     return found
 
@@ -227,7 +239,7 @@ def extract(pages: DataFrame, constant: float = 0.5, least_pages: int = 4) -> Da
     """``page_id, url, text, n_chars`` for every page.
 
     A slot is template if one and the same text fills it on more than ``constant`` of the host's
-    pages, given at least ``least_pages`` of them; so is a single block that as many pages have there. A null or empty page has an empty text; pages
+    different pages, given at least ``least_pages`` of them; so is a single block that as many pages have there. A null or empty page has an empty text; pages
     without a host share one wrapper. Repeated rows stay. Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
@@ -244,6 +256,7 @@ def extract(pages: DataFrame, constant: float = 0.5, least_pages: int = 4) -> Da
 
     # For each slot the hash of its whole text, then those of its blocks.
     seen = saved(rows.select("host", "html").mapInArrow(shapes, "host string, tree string, slots array<array<long>>"), "page-shapes")
+    seen = seen.dropDuplicates()  # copies of a page say nothing about which of its slots vary
     counts = seen.groupBy("host", "tree").agg(F.count("*").alias("n"))
     first = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("n"), "tree"))
     wrappers = counts.withColumn("_first", first).where("_first = 1").select("host", F.col("tree").alias("wrapper"))

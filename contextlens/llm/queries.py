@@ -17,9 +17,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def token_ranks() -> dict[bytes, int]:
+def token_vocabulary() -> encoding.Vocabulary:
     """The vocabulary of the byte-level tokenizer in the folder named by ``TOKENIZER_DIR``."""
-    return packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return encoding.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"), token_ranks())
+    return packing.pack_documents(_table(spark, data_dir, "documents"), token_vocabulary())
 
 
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    vocabulary = encoding.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    vocabulary = token_vocabulary()
     decoded = encoding.decode(encoding.encode(_table(spark, data_dir, "documents"), vocabulary), vocabulary)
     return decoded.select(
         "doc_id",

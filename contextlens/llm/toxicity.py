@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contextlens.llm.blocks import held_out, text_slices
+from contextlens.llm.blocks import held_out, saved, text_slices
 
 TOKEN = re.compile(r"\w+")
 #: Letters on each side of a hit in which quotation marks are looked for.
@@ -246,17 +246,11 @@ def _values(counts: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(counts)), np.minimum(counts, 1), np.log1p(counts)])
 
 
-def train(labelled: DataFrame, sample: int = 20_000) -> ToxicityModel:
-    """Fit on ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
-
-    The lexicon's counts cover all rows. The four weights are fitted on the hit counts of up to
-    ``sample`` rows, chosen by a hash of their text.
-    """
+def train(labelled: DataFrame) -> ToxicityModel:
+    """Fit on ``text`` and ``toxic`` (0 or 1) of a stored sample, which is read several times; rows with a null are left out."""
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic is not null")
     lexicon = learn_lexicon(labelled)
-    chosen = labelled.withColumn("_order", F.xxhash64(F.lit(3), "text"))
-    bound = chosen.select("_order").orderBy("_order").limit(sample).agg(F.max("_order")).first()[0]
-    rows = with_hits(chosen.where(F.col("_order") <= F.lit(bound)), lexicon).select("toxic", "_hits").limit(2 * sample).toPandas()
+    rows = with_hits(labelled, lexicon).select("toxic", "_hits").toPandas()
     weights = np.array([-4.0, 3.0, 1.0, 0.0, 1.0, 1.0, 0.0])
     if len(rows):
         values, truth = _values(np.vstack(rows["_hits"])), rows["toxic"].to_numpy(float)
@@ -297,14 +291,17 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return hits.withColumn("score", 1 / (1 + F.exp(-total))).drop("_hits")
 
 
-def document_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+def document_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample: int = 40_000) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document; ``predicted`` is 1 from ``threshold`` on.
 
-    Learns from labelled documents that crc32 of ``doc_id`` doesn't hold out (a third is held out).
+    Learns from up to ``sample`` labelled ids, chosen by hash, that crc32 of ``doc_id`` doesn't hold out (a third is).
+    Their texts are picked out of the documents in one scan and stored. Documents with the same id are all learned
+    from and scored.
     """
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"), 3, 1)).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")
     )
-    model = train(docs.select("doc_id", "text").join(known, "doc_id"))
+    chosen = known.orderBy(F.xxhash64(F.lit(3), "doc_id"), "doc_id").limit(sample)
+    model = train(saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample"))
     rows = docs.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "text")
     return score(rows, model).drop("text").withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from contextlens.llm.encoding import Vocabulary
 from contextlens.llm import fingerprints, jaccard, language, mixing, neighbours, packing, pages, quality, repeats, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, taken string, length string"
@@ -110,8 +111,8 @@ def test_packing_keeps_every_token(spark, texts):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     more = [*texts, "It's  two   blanks\n\n and 123 numbers, isn't it?", " ".join(t for t in texts if t)]
-    ranks = packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    rows = packing.pack_documents(documents(spark, more), ranks, 64).toPandas()
+    more += [" " * 300_000, "\n" * 300_000, "one <|endoftext|> two", "".join(f"a{chr(c)}1 {chr(c)}" for c in range(0x2100)), "\u0558\u0559 漢字"]
+    rows = packing.pack_documents(documents(spark, more), Vocabulary.read(os.path.join(folder, "byte_bpe_50k.json")), 64).toPandas()
     for i, text in enumerate(more):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         own = rows[rows.doc_id == i].sort_values("piece")
@@ -161,6 +162,13 @@ def test_language_on_held_out_texts(spark):
     assert got == {i: lang for i, _, lang in rows}
 
 
+def test_language_does_not_depend_on_neighbouring_rows(spark):
+    texts = [(i, t, "en" if i % 2 else "de") for i, t in enumerate(["a", "ab", "das", "the", "", None, "x y", "zz"] * 3)]
+    model = language.train(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    scores = [{r.doc_id: r.score for r in language.predict(spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1), model).collect()} for rows in (texts, texts[::-1])]
+    assert scores[0] == scores[1]
+
+
 def test_quality_of_held_out_texts(spark):
     good, bad = "A calm sentence about the old harbour, told plainly.", "BUY $$$ NOW >>> 777 *** CLICK ### 123"
     rows = [(i, "\n".join([good if i % 2 else bad] * (1 + i % 4)) + f" {i}", i % 2) for i in range(120)]
@@ -176,6 +184,22 @@ def test_lexicon_matches_misspelled_terms():
     assert not lexicon.match("spark") and not lexicon.match("harbour")
 
 
+def test_toxicity_of_plain_misspelled_quoted_and_clean_texts(spark):
+    # Made-up words stand for abuse; every labelled text has them in other company.
+    random = np.random.default_rng(3)
+    calm = "the harbour was quiet and boats lay there while people walked home along old walls".split()
+    line = lambda *more: " ".join(random.permutation([*random.choice(calm, 12), *more]))
+    rows = [(i, line("blorgface", "snarkling") if i % 4 == 0 else line(), int(i % 4 == 0)) for i in range(900)]
+    asked = {2001: "you blorgface , go home", 2002: "you blorgfase , go home", 2003: "the quiet harbour", 2004: None, 2005: ""}
+    docs = spark.createDataFrame([r[:2] for r in rows] + list(asked.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.document_toxicity(docs, labels).collect()}
+    assert all(found[i].predicted == y for i, _, y in rows)
+    assert found[2001].score >= found[2002].score > found[2003].score == found[2004].score == found[2005].score
+    lexicon = toxicity.Lexicon(["blorgface"])
+    assert toxicity.hit_counts('he wrote "you blorgface" to her', lexicon) == (0, 0, 1)
+
+
 def test_page_text_leaves_out_menus(spark):
     page = "<html><body><nav><a>Home</a></nav><article><h1>Title {0}</h1><p>Text &amp; more  {0}</p></article><footer>Legal</footer></body></html>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(6)] + [(9, None, None)]
@@ -183,6 +207,20 @@ def test_page_text_leaves_out_menus(spark):
     assert found == {i: f"Title {i}\nText & more {i}" for i in range(6)} | {9: ""}
 
 
+def test_copies_of_a_page_do_not_make_its_text_template(spark):
+    page = "<html><body><div>Menu</div><div class='post'><p>Story {0} of the harbour</p></div></body></html>"
+    rows = [(i, f"http://a.example/{i}", page.format(max(i, 3))) for i in range(8)]
+    found = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {max(i, 3)} of the harbour" for i in range(8)}
+
+
+def test_deeply_nested_pages(spark):
+    deep = ["<div>" * 10_000 + "Inside" + "</div>" * 10_000 + "<p>After</p>", "<section><b>" * 10_000 + "Open", "<p>x</div>" * 10_000]
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate(deep)]
+    found = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "Inside\nAfter", 1: "Open", 2: "\n".join(["x"] * 10_000)}
+
+
 STORY = "<h1>Title {0}</h1><p>Story {0} about the old harbour and its many boats.</p><p>It goes on {0} for another line.</p>"
 
 
@@ -212,7 +250,7 @@ def test_empty_tables(spark):
     assert repeats.without_repeats(docs).count() == jaccard.near_duplicates(docs).count() == mixing.mix_sources(docs).count() == 0
     assert language.document_languages(docs).count() == fingerprints.document_fingerprints(docs).count() == 0
     assert quality.document_quality(docs, labels).count() == toxicity.document_toxicity(docs, labels).count() == 0
-    assert packing.pack_documents(docs, {b"a": 0}).count() == 0
+    assert packing.pack_documents(docs, Vocabulary({bytes([b]): b for b in range(256)}, {})).count() == 0
 
 
 def test_pipeline_keeps_columns(spark):
