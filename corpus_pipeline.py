@@ -35,7 +35,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2048."""
-    return packing.pack_documents(docs, queries.token_ranks())
+    return packing.pack_documents(docs, queries.token_vocabulary())
 
 
 STAGES = [
