@@ -5,8 +5,8 @@ in toxic documents far more often than chance allows. They form a trie.
 Levenshtein automata run along the trie, so a word of a text matches a term
 that it misspells by an edit (two in long terms). The joint states are built as
 texts need them, which makes a lookup one step per letter. Words known from
-clean documents are no misspellings. A window around each hit tells whether it
-stands in quotation marks; quoted and plain hits count apart in the final
+clean documents are no misspellings. The quotation marks of a line tell whether a hit
+stands between them; quoted and plain hits count apart in the final
 logistic score.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,9 +26,10 @@ from pyspark.sql import functions as F
 from contextlens.llm.blocks import held_out, saved, text_slices
 
 TOKEN = re.compile(r"\w+")
-#: Letters on each side of a hit in which quotation marks are looked for.
-WINDOW = 60
+#: Words with signs in place of letters.
+MASKED = re.compile(r"\w+(?:[*@$#!%+]+\w+)+")
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
+_MARKS = re.compile(f"[{OPENING}{CLOSING}\n]")
 #: Words whose match is remembered in a task before the memory is emptied.
 REMEMBERED = 400_000
 #: Lengths of word beginnings that can be lexicon entries.
@@ -210,26 +212,37 @@ def _seen_apart(labelled: DataFrame, candidates: set[str], purity: float, limit:
     return sorted(r["word"] for r in counts.where(kept).select("word").collect())
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where quotations begin and end: from an opening mark to the next closing one in the same line."""
+    found, opened = [], None
+    for mark in _MARKS.finditer(text):
+        if mark[0] == "\n":
+            opened = None
+        elif opened is not None and mark[0] in CLOSING:
+            found.append((opened, mark.start()))
+            opened = None
+        elif opened is None and mark[0] in OPENING:
+            opened = mark.start()
+    return found
+
+
 def hit_counts(text: str | None, lexicon: Lexicon) -> tuple[int, int, int]:
-    """Plain hits, misspelled hits and quoted hits in a text."""
+    """Plain hits, misspelled hits and quoted hits in a text. A masked word is one misspelled word, if its parts are no hits."""
     lowered = (text or "").lower()
     hits = {w: m for w in set(TOKEN.findall(lowered)) if (m := lexicon.match(w))}
-    plain = misspelled = quoted = 0
-    if hits:
-        for found in TOKEN.finditer(lowered):
-            match = hits.get(found[0])
-            if not match:
-                continue
-            before = lowered[max(0, found.start() - WINDOW) : found.start()].rpartition("\n")[2]
-            after = lowered[found.end() : found.end() + WINDOW].partition("\n")[0]
-            opened = sum(map(before.count, set(OPENING))) % 2 == 1
-            if opened and any(c in after for c in CLOSING):
-                quoted += 1
-            elif match[1]:
-                misspelled += 1
-            else:
-                plain += 1
-    return plain, misspelled, quoted
+    places = [(found.start(), hits[found[0]][1]) for found in TOKEN.finditer(lowered) if found[0] in hits] if hits else []
+    places += [(m.start(), 1) for m in MASKED.finditer(lowered) if hits.keys().isdisjoint(TOKEN.findall(m[0])) and lexicon.match(m[0])]
+    quoted = quotations(lowered) if places else []
+    plain = misspelled = inside = 0
+    for start, edits in places:
+        at = bisect(quoted, (start, 0)) - 1
+        if at >= 0 and start < quoted[at][1]:
+            inside += 1
+        elif edits:
+            misspelled += 1
+        else:
+            plain += 1
+    return plain, misspelled, inside
 
 
 @dataclass(frozen=True)

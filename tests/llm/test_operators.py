@@ -197,7 +197,10 @@ def test_toxicity_of_plain_misspelled_quoted_and_clean_texts(spark):
     assert all(found[i].predicted == y for i, _, y in rows)
     assert found[2001].score >= found[2002].score > found[2003].score == found[2004].score == found[2005].score
     lexicon = toxicity.Lexicon(["blorgface"])
-    assert toxicity.hit_counts('he wrote "you blorgface" to her', lexicon) == (0, 0, 1)
+    far = " and more" * 40
+    assert toxicity.hit_counts(f'he wrote "you{far} blorgface{far}" to her', lexicon) == (0, 0, 1)
+    assert toxicity.hit_counts(f'a "long{far} quotation", blorgface, and "another" one', lexicon) == (1, 0, 0)
+    assert toxicity.hit_counts('bl*rgface, blorg-face, an open " mark\nblorgface "', lexicon) == (1, 1, 0)
 
 
 def test_page_text_leaves_out_menus(spark):
