@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -138,6 +139,10 @@ def test_fingerprints_estimate_likeness(spark, texts):
     rows = {r.doc_id: r for r in fingerprints.document_fingerprints(documents(spark, texts)).collect()}
     assert len(rows) == len(texts) and rows[0].fingerprint == rows[40].fingerprint != rows[1].fingerprint
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in rows.values())
+    for i, text in enumerate(texts):  # the last third gives way to the beginning of the next text, from the greatest id down
+        text, other = text or "", texts[i - 1] or ""
+        edited = text[: len(text) - len(text) // 3] + other[: len(text) // 3]
+        assert rows[i].edited_sha256 == sha256(edited.encode()).hexdigest() and rows[i].n_chars == len(text)
 
 
 def test_neighbours_find_nearly_all(spark):
