@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contextlens.functions.text import capture_time, normalize_text, parse_created_at
+from contextlens.functions.text import normalize_text, parse_created_at, utc_day
 from contextlens.functions.tokens import tokenize
 from contextlens.operators.context import neighbour_counts, target_hits
 from contextlens.operators.symbols import symbol_counts as count_symbols_by, top_k, top_k_per_group
@@ -119,7 +119,7 @@ def capture_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     capture_ms = F.col("timestamp_ms").cast("bigint")
     created_s = F.unix_timestamp(parse_created_at("created_at"))
     delay = F.floor((capture_ms - created_s * 1000) / 1000).cast("bigint")
-    rows = posts.select(F.to_date(capture_time("timestamp_ms")).alias("day"), delay.alias("delay"))
+    rows = posts.select(utc_day(capture_ms / 1000).alias("day"), delay.alias("delay"))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(F.col("delay") > 600).alias("late"),
@@ -131,14 +131,14 @@ def capture_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_target_posts(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Live rows containing ``target`` per creation hour (UTC); unparsed times form the null hour."""
     posts = posts_containing(load_live_posts(spark, data_dir), target)
-    hour = F.date_trunc("hour", parse_created_at("created_at"))
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp(parse_created_at("created_at")) / 3600) * 3600)
     return posts.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("posts"))
 
 
 def daily_symbol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon symbol occurrences per creation day (late posts count on their creation day)."""
     posts = load_live_posts(spark, data_dir)
-    day = F.to_date(parse_created_at("created_at")).alias("day")
+    day = utc_day(F.unix_timestamp(parse_created_at("created_at"))).alias("day")
     return count_symbols_by(posts, load_symbols(spark, data_dir), by=[day])
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime, timezone
+
 import pytest
+from pyspark.sql import functions as F
 
 from contextlens.plans import estimates, profiles, profiles_sql, reports, symbol_graph
 from tests.conftest import data_dir
@@ -59,3 +63,19 @@ def test_current_posts_keys(spark, folder, name):
     df = fn(spark, folder).select("id", "timestamp_ms", "retweet_count", "favorite_count")
     got, want = compare(df, duck(folder), sql)
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["capture_delay_stats", "daily_symbol_counts", "hourly_target_posts"])
+def test_days_do_not_depend_on_the_session_time_zone(spark, name):
+    fn, sql = CASES[name]
+    want = compare(fn(spark, data_dir("sf0.001")), duck(data_dir("sf0.001")), sql)[1]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        stamp = lambda c: F.unix_timestamp(c) if c == "hour" else F.col(c)
+        table = fn(spark, data_dir("sf0.001"))
+        got = Counter(tuple(r) for r in table.select(*[stamp(c).alias(c) for c in table.columns]).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    epoch = lambda v: int(v.replace(tzinfo=timezone.utc).timestamp()) if isinstance(v, datetime) else v
+    assert got == Counter({tuple(map(epoch, row)): n for row, n in want.items()})
