@@ -14,7 +14,6 @@ through the siblings above, and shares all other nodes with the old one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
