@@ -6,6 +6,10 @@ leaf of each tree. A query walks all trees at once: one priority queue holds
 the branches not taken yet, nearest boundary first. The leaves it reaches give
 its candidates, whose inner products are worked out exactly.
 
+A vector is stored once per tree, whatever the number of queries: a task reads a
+leaf's vectors first and then streams the queries that visit it. Equal queries
+are answered once.
+
 How many leaves a query visits is settled on the sample itself: the smallest
 share that finds nearly all true neighbours of sample queries.
 """
@@ -15,14 +19,19 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Queries that meet a leaf in one group; more are dealt into several groups.
-QUERY_GROUP = 4096
+from contextlens.llm.blocks import saved
+
+#: Queries compared with a leaf at once.
+QUERY_BLOCK = 256
+#: Matrix products of equal vectors can differ by this much, relative to the vectors' lengths.
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -108,6 +117,46 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def _best(ids: np.ndarray, own: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the ids and inner products of its ``k`` nearest vectors, nearest first, ties by place in ``ids``."""
+    longest = np.sqrt((own**2).sum(axis=1).max())
+    for first in range(0, len(queries), QUERY_BLOCK):
+        block = queries[first : first + QUERY_BLOCK]
+        for query, rough in zip(block, block @ own.T, strict=True):
+            least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
+            near = np.flatnonzero(rough >= least - ROUNDING * longest * np.linalg.norm(query))
+            score = (own[near] * query).sum(axis=1)
+            order = np.argsort(-score, kind="stable")[:k]
+            yield ids[near[order]], score[order]
+
+
+def _meet(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Answer queries within each leaf. Rows come leaf by leaf, the vectors (``asks`` 0) before the queries."""
+    cell: tuple[int, int] | None = None
+    indexed: list[pa.RecordBatch] = []
+    own: tuple[np.ndarray, np.ndarray] | None = None
+    for batch in batches:
+        keys = np.stack([batch.column(name).to_numpy() for name in ("tree", "leaf", "asks")])
+        changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for first, last in pairwise([0, *changes, batch.num_rows] if batch.num_rows else []):
+            part = batch.slice(first, last - first)
+            tree, leaf, asks = keys[:, first]
+            if cell != (tree, leaf):
+                cell, indexed, own = (tree, leaf), [], None
+            if not asks:
+                indexed.append(part)
+            elif indexed:
+                if own is None:
+                    own = np.concatenate([x.column("vec_id").to_numpy() for x in indexed]), np.concatenate([_matrix(x.column("embedding")) for x in indexed])
+                near, score = zip(*_best(*own, _matrix(part.column("embedding")), k), strict=True)
+                lists = [pa.array(near, pa.list_(pa.int64())), pa.array(score, pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays([part.column("vec_id"), *lists], names=["asked", "near", "score"])
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 3, leaf: int = 4096, sample: int = 16_000, recall: float = 0.96
 ) -> DataFrame:
@@ -117,71 +166,50 @@ def nearest(
     vectors; every vector is indexed and every query answered. Equal scores go to the smaller id. Of
     equal vectors only the ``k + 1`` smallest ids can be among the nearest, so only those go on.
     """
-    schema = "query_id long, rank int, vec_id long, score double"
     spark = vectors.sparkSession
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    kept = vectors.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1).drop("_n")
+    kept = vectors.select("vec_id", "embedding", F.row_number().over(same).alias("_n")).where(F.col("_n") <= k + 1)
+    kept = saved(kept.drop("_n"), "indexed-vectors")
     count = kept.count()
-    drawn = kept.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()["embedding"]
     if not count:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    drawn = kept.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()["embedding"]
     depth = max(0, int(np.ceil(np.log2(count / leaf))))
     shared = spark.sparkContext.broadcast(grow(np.stack(drawn.to_list()), depth, trees, k, recall))
-    groups = max(1, -(-queries.count() // QUERY_GROUP))
-
-    def matrix(column: pa.Array) -> np.ndarray:
-        flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-        return flat.reshape(len(column), -1)
-
-    cell = "tree int, leaf int, part int, vec_id long, embedding array<double>"
+    cell = "tree int, leaf int, asks int, vec_id long, embedding array<double>"
 
-    def cells(batch: pa.RecordBatch, tree: np.ndarray, leaf_: np.ndarray, part: np.ndarray, row: np.ndarray) -> pa.RecordBatch:
+    def cells(batch: pa.RecordBatch, tree: np.ndarray, leaf_: np.ndarray, row: np.ndarray, asks: int) -> pa.RecordBatch:
         rows = batch.select(["vec_id", "embedding"]).take(pa.array(row))
-        keys = [pa.array(x.astype(np.int32)) for x in (tree, leaf_, part)]
-        return pa.RecordBatch.from_arrays([*keys, *rows.columns], names=["tree", "leaf", "part", "vec_id", "embedding"])
+        keys = [pa.array(x, pa.int32()) for x in (tree, leaf_, np.full(len(row), asks))]
+        return pa.RecordBatch.from_arrays([*keys, *rows.columns], names=["tree", "leaf", "asks", "vec_id", "embedding"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = shared.value.leaves(matrix(batch.column("embedding")))
-            for part in range(groups):
-                row, tree = map(np.ravel, np.indices(leaves.shape))
-                yield cells(batch, tree, leaves.ravel(), np.full(len(row), part), row)
+            leaves = shared.value.leaves(_matrix(batch.column("embedding")))
+            row, tree = map(np.ravel, np.indices(leaves.shape))
+            yield cells(batch, tree, leaves.ravel(), row, 0)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("vec_id").to_numpy()
-            visits = [(t, n, i % groups, r) for r, (i, v) in enumerate(zip(ids, matrix(batch.column("embedding")), strict=True)) for t, n in shared.value.search(v)]
-            if visits:
-                yield cells(batch, *np.array(visits, np.int64).T)
-
-    def meet(found: pa.Table, asked: pa.Table) -> pa.Table:
-        rows: list[tuple[int, np.ndarray, np.ndarray]] = []
-        if found.num_rows and asked.num_rows:
-            found = found.sort_by("vec_id")
-            ids, own = found["vec_id"].to_numpy(), matrix(found["embedding"].combine_chunks())
-            asking, theirs = asked["vec_id"].to_numpy(), matrix(asked["embedding"].combine_chunks())
-            for first in range(0, len(asking), 256):
-                scores = theirs[first : first + 256] @ own.T
-                for query, score in zip(asking[first : first + 256], scores, strict=True):
-                    score[ids == query] = -np.inf
-                    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
-                    near = np.flatnonzero((score >= least) & (score > -np.inf))
-                    near = near[np.argsort(-score[near], kind="stable")][:k]
-                    rows.append((query, ids[near], score[near]))
-        query, near, score = zip(*rows, strict=True) if rows else ((), (), ())
-        lists = [pa.array(list(near), pa.list_(pa.int64())), pa.array(list(score), pa.list_(pa.float64()))]
-        return pa.Table.from_arrays([pa.array(query, pa.int64()), *lists], names=["query_id", "near", "score"])
+            for first in range(0, batch.num_rows, QUERY_BLOCK):
+                part = batch.slice(first, QUERY_BLOCK)
+                visits = [(tree, own, row) for row, v in enumerate(_matrix(part.column("embedding"))) for tree, own in shared.value.search(v)]
+                yield cells(part, *np.array(visits, np.int64).T, 1)
 
     def merge(parts: pa.Table) -> pa.Table:
         ids, score = (parts[c].combine_chunks().flatten().to_numpy() for c in ("near", "score"))
         ids, first = np.unique(ids, return_index=True)
-        order = np.argsort(-score[first], kind="stable")[:k]
-        query = np.full(len(order), parts["query_id"][0].as_py())
-        arrays = [pa.array(query, pa.int64()), pa.array(np.arange(1, len(order) + 1), pa.int32()), pa.array(ids[order]), pa.array(score[first][order])]
-        return pa.Table.from_arrays(arrays, names=["query_id", "rank", "vec_id", "score"])
-
-    keys = ("tree", "leaf", "part")
-    indexed = kept.select("vec_id", "embedding").mapInArrow(index, cell).groupBy(*keys)
-    asked = queries.select("vec_id", "embedding").mapInArrow(ask, cell).groupBy(*keys)
-    parts = indexed.cogroup(asked).applyInArrow(meet, "query_id long, near array<long>, score array<double>")
-    return parts.groupBy("query_id").applyInArrow(merge, schema)
+        order = np.argsort(-score[first], kind="stable")[: k + 1]
+        return pa.table({"asked": parts["asked"][:1], "near": [ids[order]], "score": [score[first][order]]})
+
+    distinct = queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "embedding")
+    met = kept.mapInArrow(index, cell).unionByName(distinct.mapInArrow(ask, cell)).repartition("tree", "leaf")
+    found = "asked long, near array<long>, score array<double>"
+    parts = met.sortWithinPartitions("tree", "leaf", "asks", "vec_id").mapInArrow(lambda batches: _meet(batches, k + 1), found)
+    answers = parts.groupBy("asked").applyInArrow(merge, found)
+
+    # Each query gets the answer to its vector, without itself.
+    asked = queries.select(F.col("vec_id").alias("query_id"), "embedding").join(distinct.withColumnRenamed("vec_id", "asked"), "embedding")
+    others = F.filter(F.arrays_zip("near", "score"), lambda x: x["near"] != F.col("query_id"))
+    ranked = asked.select("query_id", "asked").join(answers, "asked").select("query_id", F.posexplode(F.slice(others, 1, k)).alias("_place", "_found"))
+    return ranked.select("query_id", (F.col("_place") + 1).alias("rank"), F.col("_found.near").alias("vec_id"), F.col("_found.score").alias("score"))

@@ -157,6 +157,25 @@ def test_neighbours_find_nearly_all(spark):
     assert len(found) == 150 and len(want & set(zip(found.query_id, found.vec_id, strict=True))) >= 0.9 * 150
 
 
+def test_nearest_vectors_with_copies_and_odd_rows(spark):
+    random = np.random.default_rng(4)
+    vectors = random.standard_normal((300, 6))
+    vectors[100:200] = vectors[100]  # a third of all rows are one vector
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    odd = [(1000, None), (1001, []), (1002, [0.0] * 6), (1003, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (1004, [float("nan")] * 6), (None, [1.0] * 6), (7, rows[7][1])]
+    usable = neighbours.usable(spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>"))
+    found = neighbours.nearest(usable, usable.where("vec_id % 20 = 0"), k=5, leaf=512).toPandas()
+    want = []
+    for query in range(0, 300, 20):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        near = [i for i in np.argsort(-scores, kind="stable") if i != query][:5]
+        want += [(query, rank, i, scores[i]) for rank, i in enumerate(near, 1)]
+    assert sorted(found.itertuples(index=False, name=None)) == want
+    few = usable.where("vec_id < 3")
+    assert neighbours.nearest(few, few).count() == 6
+    assert neighbours.nearest(few.limit(0), few.limit(0)).columns == ["query_id", "rank", "vec_id", "score"]
+
+
 def test_language_on_held_out_texts(spark):
     random = np.random.default_rng(1)
     words = {"en": "the house and water with this that have".split(), "de": "das haus und wasser mit dieser nicht haben".split()}
