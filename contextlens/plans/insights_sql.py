@@ -1,8 +1,9 @@
-"""Reference SQL (DuckDB dialect) for collocates, rising items and changes of neighbours, with their default parameters."""
+"""Reference SQL (DuckDB dialect) for collocates, trends, indexed searches and account reports, with their default parameters."""
 
 from __future__ import annotations
 
-from contextlens.plans.profiles_sql import _CREATED, _LIVE, _PAT, _SYM, _TOK, _WS
+from contextlens.plans.profiles_sql import _CREATED, _CURRENT, _K, _LIVE, _PAT, _SYM, _TOK, _WS, ARCHIVE_UPSERT_SQL
+from contextlens.plans.reports_sql import _REQUESTS
 
 SYMBOL_COLLOCATES_SQL = f"""
 with {_LIVE}, {_SYM},
@@ -44,3 +45,60 @@ select symbol, u1 as uses_1, u2 as uses_2, sum(abs(rise)) / (2.0 * u1 * u2)::dou
        case when sum(abs(rise)) > 0 then max(other) filter (where k = 1) end as gained
 from best group by symbol, u1, u2
 """
+
+INDEXED_SEARCH_SQL = f"""
+with {_SYM}, {_REQUESTS}, upserted as ({ARCHIVE_UPSERT_SQL}),
+ok as (select request_id, symbol as target, "window" as w, coalesce(top, {_K}) as k from req where status = 'ok'),
+tok as (select regexp_extract_all(text, '{_PAT}', 0) as toks from upserted),
+ix as (select toks, unnest(generate_series(1, len(toks))) as i from tok),
+reach as (select target, max(w) as w from ok group by 1),
+hit as (select toks, i, target, w from ix join reach on toks[i] = target),
+near as (select target, toks, i, unnest(generate_series(greatest(1, i - w), least(len(toks), i + w))) as j from hit),
+n as (select target, (j - i)::int as position, toks[j] as symbol, count(*) as count from near
+      where i <> j and toks[j] in (select symbol from sym) group by 1, 2, 3),
+ranked as (select *, row_number() over (partition by target, position order by count desc, symbol)::int as rank from n)
+select request_id, position, rank, symbol, count from ok join ranked using (target) where abs(position) <= w and rank <= k
+"""
+
+
+def _cells(level: int, rows: str) -> str:
+    kept = ", ".join(["symbol", "lang", "day"][:level])
+    return f"select {kept}{',' * bool(level)} count(*) as uses, count(distinct user_id) as authors from {rows} {'group by ' * bool(level)}{kept}"
+
+
+USAGE_RELEASE_SQL = f"""
+with {_CURRENT}, {_SYM},
+p as (select "user".id as user_id, lang, epoch_ms(timestamp_ms::bigint)::date as day, regexp_extract_all(text, '(?s).', 0) as points from cur
+      where id not in (select delete.status.id from posts where delete is not null and delete.status.id is not null)),
+u as (select user_id, lang, day, unnest(points) as symbol from p),
+r3 as (select * from u where symbol in (select symbol from sym)),
+c3 as ({_cells(3, "r3")}),
+r2 as (select r3.* from r3 join c3 on r3.symbol = c3.symbol and r3.lang is not distinct from c3.lang and r3.day = c3.day where authors < 10),
+c2 as ({_cells(2, "r2")}),
+r1 as (select r2.* from r2 join c2 on r2.symbol = c2.symbol and r2.lang is not distinct from c2.lang where authors < 10),
+c1 as ({_cells(1, "r1")}),
+r0 as (select r1.* from r1 join c1 using (symbol) where authors < 10),
+c0 as ({_cells(0, "r0")})
+select 3 as level, symbol, lang, day, uses, authors from c3 where authors >= 10
+union all select 2, symbol, lang, null, uses, authors from c2 where authors >= 10
+union all select 1, symbol, null, null, uses, authors from c1 where authors >= 10
+union all select 0, null, null, null, uses, authors from c0 where authors >= 10
+"""
+
+SYMBOL_SPREAD_SQL = f"""
+with {_LIVE}, {_TOK}, {_SYM},
+r as (select lower("user".screen_name) as account, timestamp_ms::bigint as t, toks, regexp_extract_all(text, '(?s).', 0) as points
+      from tok where "user".screen_name <> ''),
+u as (select account, t, unnest(points) as symbol from r),
+f as (select account, symbol, min(t) as t from u where symbol in (select symbol from sym) group by 1, 2),
+w as (select account, t, lower(unnest(toks)) as token from r),
+m as (select distinct account, t, substr(token, 2) as source from w where token like '@_%'),
+e as (select distinct f.symbol, m.source, m.account, own.t is not null as adopts
+      from m join f on f.account = m.source and m.t > f.t left join f own on own.account = m.account and own.symbol = f.symbol
+      where own.t is null or m.t < own.t),
+s as (select symbol, source, count(*) as n from e where adopts group by 1, 2),
+best as (select symbol, source, row_number() over (partition by symbol order by n desc, source) as k from s)
+select e.symbol, count(distinct account) as exposed, count(distinct account) filter (where adopts) as adopted,
+       (select source from best where best.symbol = e.symbol and k = 1) as top_source
+from e group by e.symbol
+"""

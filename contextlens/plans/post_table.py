@@ -67,12 +67,16 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
 
 
-def bucket_folders(spark: SparkSession, root: str) -> dict[int, str]:
-    """Where the current rows of each bucket lie: one entry per stretch of time that the table covers."""
+def current_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """``bucket, run``: which merge wrote the current rows of each bucket."""
     log = _log(spark, root)
     start = log.where("fresh").agg(F.max("version")).first()[0] or 0
-    newest = log.where(F.col("version") >= start).groupBy("bucket").agg(F.max_by("run", "version").alias("run"))
-    return {r["bucket"]: f"{root}/rows/run={r['run']}/bucket={r['bucket']}" for r in newest.collect()}
+    return log.where(F.col("version") >= start).groupBy("bucket").agg(F.max_by("run", "version").alias("run"))
+
+
+def bucket_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Where the current rows of each bucket lie: one entry per stretch of time that the table covers."""
+    return {r["bucket"]: f"{root}/rows/run={r['run']}/bucket={r['bucket']}" for r in current_buckets(spark, root).collect()}
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:

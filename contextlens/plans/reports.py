@@ -185,7 +185,8 @@ def presence_search(spark: SparkSession, data_dir: str, target: str = DEFAULT_TA
     return top_k(counts, k, value="posts")
 
 
-def _requests_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search requests with their resolved ``symbol``, and whether they can be answered."""
     requests = load(spark, data_dir, "search_requests")
     resolved = resolve_names(requests, load_lexicon(spark, data_dir))
     status = (
@@ -213,7 +214,7 @@ def multi_target_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     posts = load_live_posts(spark, data_dir)
     symbols = load_symbols(spark, data_dir)
-    requests = _requests_with_status(spark, data_dir)
+    requests = requests_with_status(spark, data_dir)
     targets = _target_frame(requests)
     rows = multi_target_rows(posts, targets)
     is_hit = F.col("kind") == "match"
@@ -253,7 +254,7 @@ def multi_target_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     posts = load_live_posts(spark, data_dir)
     symbols = load_symbols(spark, data_dir)
-    requests = _requests_with_status(spark, data_dir).where(F.col("status") == "ok")
+    requests = requests_with_status(spark, data_dir).where(F.col("status") == "ok")
     requests = requests.select("request_id", F.col("symbol").alias("target"), F.coalesce("top", F.lit(DEFAULT_TOP)).alias("k"))
     targets = _target_frame(requests.select(F.col("target").alias("symbol"), F.lit("ok").alias("status")))
     hits = multi_target_rows(posts, targets).where(F.col("kind") == "match")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contextlens.functions.text import simple_lower
 from contextlens.functions.tokens import whole_symbol_pattern
-from contextlens.plans import collocates, insights_sql, samples, symbol_sets, trends, whole_symbols
+from contextlens.plans import accounts, collocates, insights_sql, samples, symbol_sets, trends, whole_symbols
 from contextlens.sources.lexicon import lexicon_from_pairs, symbol_set
 from contextlens.sources.posts import POST_SCHEMA
 from tests.conftest import HEARTS, LAUGH, PISTOL, SMILE, data_dir, post_row
@@ -21,6 +21,8 @@ from tests.oracle import compare, duck
 SQL = {
     "collocates": (collocates.symbol_collocates, insights_sql.SYMBOL_COLLOCATES_SQL),
     "trends": (trends.trending_items, insights_sql.TRENDING_ITEMS_SQL),
+    "release": (accounts.usage_release, insights_sql.USAGE_RELEASE_SQL),
+    "spread": (accounts.symbol_spread, insights_sql.SYMBOL_SPREAD_SQL),
     "changes": (trends.context_shift, insights_sql.CONTEXT_SHIFT_SQL),
 }
 
@@ -115,3 +117,23 @@ def test_annotation_sample(spark):
 def test_simple_lower_keeps_code_points(spark):
     row = spark.createDataFrame([("İSTANBUL ΟΔΟΣ Straẞe",)], "text string").select(simple_lower("text")).first()
     assert row[0] == "istanbul οδοσ straße"
+
+
+def test_usage_is_merged_until_enough_people_share_it(spark):
+    day = 86_400_000
+    made = [(1, "en", 0), (2, "en", 0), (1, "en", 1), (3, "en", 2), (4, "de", 0), (5, None, 0), (None, "en", 0)]
+    rows = [(f"{SMILE}{SMILE}", lang, str(d * day), user) for user, lang, d in made] + [(HEARTS, "en", "0", 1), (LAUGH, "en", "0", 1)]
+    table = spark.createDataFrame(rows, "text string, lang string, timestamp_ms string, user_id long")
+    symbols = spark.createDataFrame([(SMILE,), (HEARTS,), (LAUGH,)], "symbol string")
+    found = {(r.level, r.symbol, r.lang, r.day and str(r.day), r.uses, r.authors) for r in accounts.safe_usage(table, symbols, k=2).collect()}
+    # The two other symbols have the same single author, so they are left out.
+    assert found == {(3, SMILE, "en", "1970-01-01", 6, 2), (2, SMILE, "en", None, 4, 2), (1, SMILE, None, None, 4, 2)}
+
+
+def test_symbols_pass_to_those_who_mention_a_user(spark):
+    made = [("Ann", 1, SMILE), ("bob", 2, "hi @ANN"), ("bob", 3, SMILE), ("cy", 1, "@ann"), ("di", 4, "@ann @Bob"), ("di", 4, SMILE), ("ed", 5, "@bob"), ("", 6, "@ann"), (None, 6, "@ann")]
+    rows = [post_row(id=i, text=text, timestamp_ms=str(time), user={"screen_name": name}) for i, (name, time, text) in enumerate(made)]
+    symbols = spark.createDataFrame([(SMILE,), (HEARTS,)], "symbol string")
+    found = accounts.passed_on(spark.createDataFrame(rows, POST_SCHEMA), symbols).collect()
+    # Equal times do not count: cy mentions ann at her first use, di mentions both when taking the symbol up.
+    assert [tuple(r) for r in found] == [(SMILE, 2, 1, "ann")]
