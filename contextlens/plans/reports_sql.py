@@ -387,15 +387,19 @@ RESULT_CSV_EXPORT_SQL = f"select symbol as emoji, count_before, count_after from
 
 _ARCHIVE_RECORDS = f"rec as ({ARCHIVE_SCAN_SQL})"
 
+# The symbol named tatryfleack, or the one that has the first name of a lexicon without it.
 ARCHIVE_CONTEXT_SEARCH_SQL = f"""
 with {_ARCHIVE_RECORDS},
 live as (select * from rec where delete_id is null),
-tok as (select text, regexp_extract_all(text, '{_PAT}', 0) as toks from live where contains(text, '{_T}')),
-ix as (select toks, unnest(generate_series(1, len(toks))) as i from tok),
-hits as (select case when i > 1 then toks[i - 1] else '' end as m1, coalesce(toks[i + 1], '') as p1 from ix where toks[i] = '{_T}'),
+lx as (select symbol, en, row_number() over () as ord from lexicon),
+named as (select en from lx where en like ':_%:' order by en <> ':tatryfleack:', ord limit 1),
+tg as (select max_by(symbol, ord) as t from lx where en = (select en from named)),
+tok as (select t, regexp_extract_all(text, '{_PAT}', 0) as toks from live, tg where contains(text, t)),
+ix as (select t, toks, unnest(generate_series(1, len(toks))) as i from tok),
+hits as (select case when i > 1 then toks[i - 1] else '' end as m1, coalesce(toks[i + 1], '') as p1 from ix where toks[i] = t),
 sym as (select distinct symbol from lexicon where symbol is not null)
 select (select count(*) from live) as total_count,
-       (select count(*) from live where contains(text, '{_T}')) as tweet_count,
+       (select count(*) from live, tg where contains(text, t)) as tweet_count,
        count(*) as match_count,
        count(*) filter (where m1 in (select symbol from sym)) as before_count,
        count(*) filter (where p1 in (select symbol from sym)) as after_count
