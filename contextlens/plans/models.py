@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from contextlens.functions.tokens import WHITESPACE_CLASS, tokenize
 from contextlens.operators.dedup import latest_by_id
 from contextlens.plans.tables import load_live_posts, load_symbols
+from contextlens.session import stored
 
 NUM_FEATURES = 1 << 18
 # The symbol model has one row of weights per lexicon symbol, so it hashes words into fewer buckets.
@@ -69,6 +70,11 @@ def current_posts(posts: DataFrame) -> DataFrame:
     return latest_by_id(posts.withColumn("user_id", F.col("user.id")))
 
 
+def _stored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, text, lang`` of the current posts, stored because training goes through them several times."""
+    return stored(current_posts(load_live_posts(spark, data_dir)).select("id", "text", "lang"), "current-texts")
+
+
 def language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every held-out post (id divisible by 10), trained on the others' labels."""
     posts = current_posts(load_live_posts(spark, data_dir))
@@ -83,7 +89,7 @@ def missing_lang_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: ``id, lang, lang_filled, predicted`` (one row per post id, latest delivery).
     """
-    posts = current_posts(load_live_posts(spark, data_dir))
+    posts = _stored_texts(spark, data_dir)
     unknown = F.col("lang").isNull() | (F.col("lang") == "und")
     model = train_language_model(posts.where(~unknown))
     scored = predict_language(model, posts.where(unknown).select("id", "text", "lang"))

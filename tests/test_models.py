@@ -50,3 +50,8 @@ def test_emoji_prediction_beats_majority_symbol(spark):
     accuracy = held.where(F.col("symbol") == F.col("symbol_pred")).count() / held.count()
     baseline = held.where(F.col("symbol") == majority).count() / held.count()
     assert accuracy > baseline
+
+
+@pytest.mark.parametrize("query", [missing_lang_fill])
+def test_current_posts_are_found_once(spark, query):
+    assert not any("posts.parquet" in file for file in query(spark, data_dir("sf0.001")).inputFiles())
