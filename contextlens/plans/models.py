@@ -110,7 +110,7 @@ def emoji_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from contextlens.operators.symbols import symbol_occurrences
 
-    posts = current_posts(load_live_posts(spark, data_dir))
+    posts = _stored_texts(spark, data_dir)
     symbols = load_symbols(spark, data_dir)
     occ = symbol_occurrences(posts.select("id", "text"), symbols, keep=["id"])
     # the greatest count wins; among equal counts the smaller symbol
@@ -118,7 +118,7 @@ def emoji_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("symbol", F.struct(F.negative("n"), F.col("symbol"))).alias("symbol")
     )
     words = F.filter(tokenize("text"), lambda t: t.rlike(r"^['#@]?[\p{L}\p{N}_]"))
-    data = posts.join(label, "id").select("id", "symbol", F.transform(words, lambda w: F.lower(w)).alias("_words"))
+    data = stored(posts.join(label, "id").select("id", "symbol", F.transform(words, lambda w: F.lower(w)).alias("_words")), "labelled-words")
     held_out = F.pmod(F.col("id"), F.lit(HELD_OUT_MODULUS)) == 0
     train = data.where(~held_out)
     indexer = StringIndexer(inputCol="symbol", outputCol="label").fit(train)
