@@ -48,8 +48,8 @@ def symbol_contexts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
             )
         ),
     )
-    own, beside = F.col("kind").isin("hit", "post"), symbols.select(F.col("symbol").alias("other"))
-    counted = found.where(own).unionByName(found.where(~own).join(beside, "other", "left_semi").select("symbol", "kind", "other"))
+    beside = symbols.select(F.col("symbol").alias("other"), F.lit(True).alias("_known"))
+    counted = found.join(beside, "other", "left").where(F.col("kind").isin("hit", "post") | F.col("_known"))
     counts = counted.groupBy("symbol", "kind", "other").agg(F.count(F.lit(1)).alias("n"))
 
     def total(kind: str) -> Column:

@@ -69,6 +69,11 @@ def test_whole_symbol_search(spark):
     assert set(map(tuple, whole_symbols.symbol_contexts(table, lexicon).collect())) == want
 
 
+def test_texts_are_split_into_whole_symbols_once(spark, fixture_lexicon, capsys):
+    whole_symbols.symbol_contexts(posts(spark, [SMILE]), fixture_lexicon).explain("simple")
+    assert capsys.readouterr().out.count("Generate explode") == 1
+
+
 def test_whole_symbols_without_a_lexicon(spark):
     lexicon = lexicon_from_pairs(spark, [(SMILE, ":s:")]).limit(0)
     assert whole_symbols.symbol_contexts(posts(spark, [SMILE]), lexicon).count() == 0
