@@ -52,6 +52,6 @@ def test_emoji_prediction_beats_majority_symbol(spark):
     assert accuracy > baseline
 
 
-@pytest.mark.parametrize("query", [missing_lang_fill, emoji_prediction])
+@pytest.mark.parametrize("query", [language_classifier, missing_lang_fill, emoji_prediction])
 def test_current_posts_are_found_once(spark, query):
     assert not any("posts.parquet" in file for file in query(spark, data_dir("sf0.001")).inputFiles())
