@@ -3,13 +3,15 @@
 Rows are split into buckets ``bucket = id >> bucket_bits``. Post ids grow with
 creation time, so a bucket holds the posts of one stretch of time: new posts
 land in the newest buckets, and a re-delivery or a deletion notice touches only
-the bucket of its id. A merge reads only the buckets its ids fall in and combines
-old and new rows with one grouped aggregate, so its work grows with the merged
-rows and the buckets they touch, not with the stored table.
+the bucket of its id. A merge reads only the folders of the buckets its ids fall in,
+and combines and rewrites the rows of these buckets with one grouped aggregate, so its
+work grows with the merged rows and what they touch, not with the stored table.
 
 Every merge writes its buckets to a folder of its own, ``<root>/rows/run=<name>``,
 and then adds one file to ``<root>/log`` that says which buckets are now found
-there. Until that file is in place readers see the table as it was, and a merge
+there. A folder holds the rows of many buckets (``span = bucket >> span_bits``), since
+deletion notices name posts of any age: a folder for each of their buckets would mean
+thousands of files with a row or two. Until the log's file is in place readers see the table as it was, and a merge
 that stops earlier has changed nothing: it can be repeated, and repeating a finished
 merge gives the same table too. Earlier versions of a bucket stay on disk.
 One merge may run at a time.
@@ -29,7 +31,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -37,6 +39,8 @@ STORED_COLUMNS = ["id", "text", "lang", "retweet_count", "favorite_count", "crea
 
 # 2**44 ids: about 70 minutes of creation time per bucket for time-ordered (snowflake) post ids.
 BUCKET_BITS = 44
+# 2**8 buckets, or 12 days of posts, per folder.
+SPAN_BITS = 8
 
 _TYPES = {
     "id": LongType(),
@@ -74,9 +78,13 @@ def current_buckets(spark: SparkSession, root: str) -> DataFrame:
     return log.where(F.col("version") >= start).groupBy("bucket").agg(F.max_by("run", "version").alias("run"))
 
 
+def _folder(root: str) -> Column:
+    return F.concat(F.lit(f"{root}/rows/run="), "run", F.lit("/span="), F.shiftright("bucket", SPAN_BITS).cast("string"))
+
+
 def bucket_folders(spark: SparkSession, root: str) -> dict[int, str]:
     """Where the current rows of each bucket lie: one entry per stretch of time that the table covers."""
-    return {r["bucket"]: f"{root}/rows/run={r['run']}/bucket={r['bucket']}" for r in current_buckets(spark, root).collect()}
+    return {r["bucket"]: r["folder"] for r in current_buckets(spark, root).select("bucket", _folder(root).alias("folder")).collect()}
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
@@ -84,16 +92,21 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     return _log(spark, root).agg(F.max_by("run", "version")).first()[0]
 
 
-def _read(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+def _rows(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    return spark.read.schema(StructType([*ROW_SCHEMA, StructField("run", StringType())])).option("basePath", f"{root}/rows").parquet(*folders)
+
+
+def _read(spark: SparkSession, root: str, buckets: DataFrame) -> DataFrame:
+    """The stored rows of some current ``buckets`` (``bucket, run``), at most one per stretch of time."""
+    folders = [r["folder"] for r in buckets.select(_folder(root).alias("folder")).distinct().collect()]
     if not folders:
         return spark.createDataFrame([], ROW_SCHEMA)
-    rows = spark.read.schema(ROW_SCHEMA).option("basePath", f"{root}/rows").parquet(*folders)
-    return rows.select(*ROW_SCHEMA.names)
+    return _rows(spark, root, folders).join(F.broadcast(buckets), ["bucket", "run"], "left_semi").select(*ROW_SCHEMA.names)
 
 
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every stored row, tombstones included, with its ``bucket``."""
-    return _read(spark, root, list(bucket_folders(spark, root).values()))
+    return _read(spark, root, current_buckets(spark, root))
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
@@ -133,9 +146,9 @@ def merged_rows(rows: DataFrame, keep: str = "latest") -> DataFrame:
         best = F.min(F.struct(ts, "timestamp_ms", "retweet_count", "favorite_count", *rest, "deleted"))
     else:
         raise ValueError(f"keep must be 'latest' or 'first', got {keep!r}")
-    # Range partitioning on (bucket, id) gives each task a contiguous stretch of one or two
-    # buckets (a hot bucket is split by id), so a bucket is written by few tasks, not all of
-    # them; the aggregate by (bucket, id) reuses this partitioning.
+    # Range partitioning on (bucket, id) gives each task a contiguous stretch of buckets (a hot
+    # bucket is split by id), so a folder is written by few tasks, not all of them; the aggregate
+    # by (bucket, id) reuses this partitioning.
     merged = rows.repartitionByRange("bucket", "id").groupBy("bucket", "id").agg(best.alias("_r"))
     return merged.select(*[F.col(f"_r.{c}").alias(c) if c != "id" else F.col("id") for c in STORED_COLUMNS], "_r.deleted", "bucket")
 
@@ -143,7 +156,8 @@ def merged_rows(rows: DataFrame, keep: str = "latest") -> DataFrame:
 def write_buckets(rows: DataFrame, root: str) -> str:
     """Write merged rows beside the stored ones and return the name of their run; readers don't see them yet."""
     run = f"m{uuid.uuid4().hex}"
-    rows.write.partitionBy("bucket").parquet(f"{root}/rows/run={run}")
+    spans = rows.withColumn("span", F.shiftright("bucket", SPAN_BITS)).sortWithinPartitions("span", "bucket", "id")
+    spans.write.partitionBy("span").parquet(f"{root}/rows/run={run}")
     return run
 
 
@@ -158,8 +172,8 @@ def _buckets(rows: DataFrame) -> list[int]:
     return [r["bucket"] for r in rows.select("bucket").distinct().collect()]
 
 
-def _written(spark: SparkSession, root: str, run: str, buckets: list[int]) -> DataFrame:
-    return _read(spark, root, [f"{root}/rows/run={run}/bucket={b}" for b in buckets])
+def _written(spark: SparkSession, root: str, run: str) -> DataFrame:
+    return _rows(spark, root, [f"{root}/rows/run={run}"]).select(*ROW_SCHEMA.names)
 
 
 def write_table(spark: SparkSession, root: str, rows: DataFrame, keep: str = "latest", derived: Derived | None = None) -> None:
@@ -167,7 +181,7 @@ def write_table(spark: SparkSession, root: str, rows: DataFrame, keep: str = "la
     ensure_table(spark, root)
     buckets, run = _buckets(rows), write_buckets(merged_rows(rows, keep), root)
     if derived:
-        derived(stored_rows(spark, root), _written(spark, root, run, buckets), run)
+        derived(stored_rows(spark, root), _written(spark, root, run), run)
     commit_buckets(spark, root, buckets, run, fresh=True)
 
 
@@ -182,9 +196,9 @@ def merge_into_buckets(
     touched = _buckets(incoming)
     if not touched:
         return
-    folders = bucket_folders(spark, root)
-    stored = _read(spark, root, [folders[b] for b in touched if b in folders])
+    replaced = current_buckets(spark, root).join(F.broadcast(spark.createDataFrame([(b,) for b in touched], "bucket long")), "bucket", "left_semi")
+    stored = _read(spark, root, replaced)
     run = write_buckets(merged_rows(stored.unionByName(incoming), keep), root)
     if derived:
-        derived(stored, _written(spark, root, run, touched), run)
+        derived(stored, _written(spark, root, run), run)
     commit_buckets(spark, root, touched, run)

@@ -226,6 +226,21 @@ def test_stream_only_touched_buckets_are_rewritten(spark, scratch_dir):
     assert {r["id"] for r in current.collect()} == {1, 2, far}
 
 
+def test_notices_of_old_posts_share_folders(spark, scratch_dir):
+    # Made-up notices, each of another stretch of time, and one post that came before its notice.
+    chunks = [
+        [post_row(id=5, text="a", timestamp_ms="1"), post_row(id=(3 << 44) + 1, text="b", timestamp_ms="1")],
+        [_notice((i << 44) + 1, "2") for i in range(1, 200)],
+        [post_row(id=(7 << 44) + 1, text="late", timestamp_ms="3"), post_row(id=6, text="c", timestamp_ms="3")],
+    ]
+    run = lambda s, r, c: post_streams.maintain_current_posts(spark, s, r, c)
+    current, root = _stream_chunks(spark, chunks, run, scratch_dir)
+    assert {(r["id"], r["text"]) for r in current.collect()} == {(5, "a"), (6, "c")}
+    assert len(post_table.bucket_folders(spark, root)) == 200
+    written = [f for _, _, files in os.walk(os.path.join(root, "rows")) for f in files if f.endswith(".parquet")]
+    assert len(written) < 50
+
+
 def test_stream_first_deliveries_match_brute_force(spark, scratch_dir):
     rows = [
         post_row(id=1, text="first", retweet_count=0, timestamp_ms="5"),
