@@ -18,6 +18,7 @@ from contextlens.plans.reports import DEFAULT_TOP, requests_with_status
 from contextlens.plans.tables import load, load_symbols
 from contextlens.plans.upsert import merge_files, start_store
 from contextlens.session import work_folder
+from contextlens.sources.lexicon import broadcast_if, lexicon_is_small
 
 INDEX_SCHEMA = "bucket long, id long, places array<struct<place:int,symbol:string>>, run string"
 
@@ -44,18 +45,30 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
     return index.join(current_buckets(spark, root), ["bucket", "run"], "left_semi").select("id", "places")
 
 
+def near_symbols(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """``target, position, found``: the symbols around every use of a requested ``symbol``, within its widest ``window``.
+
+    The requested symbols go to the index, since an index entry that is copied for each of its symbols grows with the
+    square of their number. They are at most as many as the lexicon has.
+    """
+    targets = requests.groupBy(F.col("symbol").alias("target")).agg(F.max("window").alias("reach"))
+    targets = broadcast_if(targets, lexicon_is_small(targets))
+    hits = index.select("places", F.posexplode("places").alias("_entry", "_hit")).join(targets, F.col("_hit.symbol") == F.col("target"))
+    # Places are in text order, so a symbol within reach is at most as many entries away.
+    most = F.greatest(F.lit(0), F.least("reach", F.size("places"))).cast("int")
+    first = F.greatest(F.lit(1), F.col("_entry") + 1 - most)
+    near = hits.select("target", "reach", F.col("_hit.place").alias("_at"), F.explode(F.slice("places", first, 2 * most + 1)).alias("_near"))
+    offset = F.col("_near.place") - F.col("_at")
+    return near.where((offset != 0) & (F.abs(offset) <= F.col("reach"))).select("target", offset.alias("position"), F.col("_near.symbol").alias("found"))
+
+
 def search_index(index: DataFrame, requests: DataFrame) -> DataFrame:
     """``request_id, position, rank, symbol, count``: the ``top`` symbols at each position around each request's ``symbol``.
 
     Positions run from ``-window`` to ``window``. Equal targets are searched once, within their widest window. Equal
     counts go to the first symbol in code point order. A null ``top`` stands for the default number of rows.
     """
-    targets = requests.groupBy(F.col("symbol").alias("target")).agg(F.max("window").alias("reach"))
-    placed = index.select("places", F.explode("places").alias("_hit")).select("places", F.col("_hit.place").alias("_at"), F.col("_hit.symbol").alias("target"))
-    offset = F.col("_near.place") - F.col("_at")
-    near = placed.join(targets, "target").select("target", "reach", "_at", F.explode("places").alias("_near"))
-    near = near.where((offset != 0) & (F.abs(offset) <= F.col("reach"))).select("target", offset.alias("position"), F.col("_near.symbol").alias("found"))
-    counts = near.groupBy("target", "position", "found").agg(F.count(F.lit(1)).alias("count"))
+    counts = near_symbols(index, requests).groupBy("target", "position", "found").agg(F.count(F.lit(1)).alias("count"))
     best = Window.partitionBy("target", "position").orderBy(F.desc("count"), "found")  # at most as many rows as the lexicon has symbols
     ranked = counts.withColumn("rank", F.row_number().over(best))
     asked = requests.select("request_id", F.col("symbol").alias("target"), "window", F.coalesce("top", F.lit(DEFAULT_TOP)).alias("k"))

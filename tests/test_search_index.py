@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from contextlens.plans import insights_sql
-from contextlens.plans.search_index import indexed_places, indexed_search, read_index, search_index
+from contextlens.plans.search_index import indexed_places, indexed_search, near_symbols, read_index, search_index
 from contextlens.plans.upsert import merge_files, start_store
 from tests.conftest import HEARTS, LAUGH, SMILE, data_dir
 from tests.oracle import compare, duck
@@ -45,6 +45,22 @@ def test_index_follows_the_archive(spark, fixture_symbols, scratch_dir):
         assert answer() == sorted(searched(stored + arriving, asked))
 
 
+def test_search_does_not_shuffle_copies_of_the_index(spark):
+    places = [(i * 2, (SMILE, HEARTS, LAUGH)[i % 3]) for i in range(300)]
+    index = spark.createDataFrame([(1, places)], "id long, places array<struct<place:int,symbol:string>>")
+    requests = spark.createDataFrame([(1, SMILE, 2, 5), (2, SMILE, 3, 5), (3, LAUGH, 0, 5)], "request_id long, symbol string, window int, top int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the requests' size were not known
+    try:
+        near = near_symbols(index, requests)
+        plan = near._jdf.queryExecution().executedPlan().toString()
+        found = Counter(tuple(r) for r in near.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found == {(SMILE, -2, LAUGH): 99, (SMILE, 2, HEARTS): 100}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_indexed_search_matches_sql(spark, folder):
     got, want = compare(indexed_search(spark, data_dir(folder)), duck(data_dir(folder)), insights_sql.INDEXED_SEARCH_SQL)
