@@ -142,3 +142,25 @@ def test_symbols_pass_to_those_who_mention_a_user(spark):
     found = accounts.passed_on(spark.createDataFrame(rows, POST_SCHEMA), symbols).collect()
     # Equal times do not count: cy mentions ann at her first use, di mentions both when taking the symbol up.
     assert [tuple(r) for r in found] == [(SMILE, 2, 1, "ann")]
+
+
+def test_exposures_to_many_symbols_share_rows(spark):
+    # Made-up accounts: "ann" uses 130 symbols, one at a time; the others mention her and take some of them up.
+    points = [chr(0x1F300 + i) for i in range(130)]
+    symbols = spark.createDataFrame([(p,) for p in points], "symbol string")
+    bits = {r["symbol"]: (r["block"], r["bit"]) for r in accounts.numbered_symbols(symbols).collect()}
+    assert len(set(bits.values())) == 130
+    uses = {k: [(i, bits[p][1]) for i, p in enumerate(points) if bits[p][0] == k] for k in range(3)}
+    used = spark.createDataFrame([("ann", uses)], "account string, uses map<long,array<struct<first:long,bit:long>>>")
+    mentions = spark.createDataFrame([("bob", 200, "ann"), ("bob", 201, "ann"), ("cy", 10, "ann")], "account string, time long, source string")
+    met = accounts.exposures(mentions, used).collect()
+    assert sorted((r["account"], r["block"], (r["exposed"] % (1 << 64)).bit_count(), r["adopted"]) for r in met) == [
+        ("bob", 0, 64, 0), ("bob", 1, 64, 0), ("bob", 2, 2, 0), ("cy", 0, 10, 0)
+    ]
+
+    made = [("ann", i, p) for i, p in enumerate(points)] + [("bob", 100, "@ann"), ("cy", 140, "@Ann")]
+    made += [("bob", 99 + i % 3, p) for i, p in enumerate(points)] + [("cy", 150, p) for p in points[::2]]
+    rows = [post_row(id=i, text=text, timestamp_ms=str(time), user={"screen_name": name}) for i, (name, time, text) in enumerate(made)]
+    found = {tuple(r) for r in accounts.passed_on(spark.createDataFrame(rows, POST_SCHEMA), symbols).collect()}
+    bob = [i < 100 and i % 3 == 2 for i in range(130)]  # he mentions her at 100 and uses a third of the symbols at 101
+    assert found == {(p, 1 + bob[i], bob[i] + (i % 2 == 0), "ann" if bob[i] or i % 2 == 0 else None) for i, p in enumerate(points)}
